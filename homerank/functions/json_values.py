@@ -3,9 +3,11 @@
 The source distinguishes a *missing* key (use a default) from an explicit
 ``null`` (reject the listing), and accepts numbers written as JSON strings.
 ``from_json`` into typed fields cannot tell these cases apart, so each listing
-is kept as a VARIANT (``parse_json``) and every field is read with the three
-questions asked separately: is the key present, is it JSON null, and what JSON
-type does it hold.  All of it is native Spark SQL.
+stays a VARIANT (``parse_json``).  It is cast once to a struct holding one
+VARIANT per key (:func:`fields`); a missing key is then SQL NULL, an explicit
+``null`` a variant null, and every helper below asks its question of that
+small per-key value: is it present, is it JSON null, what JSON type is it,
+what is its value.  All of it is native Spark SQL.
 """
 
 from __future__ import annotations
@@ -22,85 +24,82 @@ DIGITS = r"^[0-9]+$"
 SIGNED_DIGITS_PADDED = f"^{WHITE_SPACE_CLASS}*[+-]?[0-9]+{WHITE_SPACE_CLASS}*$"
 
 
-def path(key: str) -> str:
-    """JSON path of a top-level key, quoted so any key text is allowed."""
-    return '$["' + key.replace("\\", "\\\\").replace('"', '\\"') + '"]'
+def fields(v: Column, keys: list[str]) -> Column:
+    """STRUCT with one VARIANT per key: NULL when the key is missing (or
+    ``v`` is not an object), variant null when it is JSON ``null``."""
+    struct_type = "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">"
+    return F.try_variant_get(v, "$", struct_type)
 
 
-def get(v: Column, key: str) -> Column:
-    """The field as VARIANT: SQL NULL when missing, variant null when JSON null."""
-    return F.variant_get(v, path(key), "variant")
+def present(f: Column) -> Column:
+    return f.isNotNull()
 
 
-def present(v: Column, key: str) -> Column:
-    return get(v, key).isNotNull()
-
-
-def is_null(v: Column, key: str) -> Column:
+def is_null(f: Column) -> Column:
     """True when the key is present with an explicit JSON ``null``."""
-    return F.coalesce(F.is_variant_null(get(v, key)), F.lit(False))
+    return F.coalesce(F.is_variant_null(f), F.lit(False))
 
 
-def json_type(v: Column, key: str) -> Column:
-    """Type name of a scalar field (``BIGINT``, ``STRING``, ``BOOLEAN`` …)."""
-    return F.schema_of_variant(get(v, key))
+def json_type(f: Column) -> Column:
+    """Type name of a scalar value (``BIGINT``, ``STRING``, ``BOOLEAN`` …)."""
+    return F.schema_of_variant(f)
 
 
-def is_string(v: Column, key: str) -> Column:
-    return F.coalesce(json_type(v, key) == "STRING", F.lit(False))
+def is_string(f: Column) -> Column:
+    return F.coalesce(json_type(f) == "STRING", F.lit(False))
 
 
-def is_number(v: Column, key: str) -> Column:
-    return F.coalesce(json_type(v, key).rlike(NUMBER_TYPE_PATTERN), F.lit(False))
+def is_number(f: Column) -> Column:
+    return F.coalesce(json_type(f).rlike(NUMBER_TYPE_PATTERN), F.lit(False))
 
 
-def as_string(v: Column, key: str) -> Column:
-    """Text of a field: strings unescaped, numbers and booleans as written."""
-    return F.try_variant_get(v, path(key), "string")
+def as_string(f: Column) -> Column:
+    """Text of a value: strings unescaped, numbers and booleans as written."""
+    return F.try_variant_get(f, "$", "string")
 
 
-def as_double(v: Column, key: str) -> Column:
+def as_double(f: Column) -> Column:
     """A JSON number or numeric string as DOUBLE; null when neither."""
-    return F.try_variant_get(v, path(key), "double")
+    return F.try_variant_get(f, "$", "double")
 
 
-def as_int(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, path(key), "int")
+def as_int(f: Column) -> Column:
+    return F.try_variant_get(f, "$", "int")
 
 
-def integer_or_digits(v: Column, key: str) -> Column:
+def integer_or_digits(f: Column) -> Column:
     """A JSON integer, or a string of ASCII digits, as BIGINT; else null."""
-    t = json_type(v, key)
-    text = as_string(v, key)
-    return (F.when(t.isin(*INTEGER_TYPES), F.try_variant_get(v, path(key), "bigint"))
+    t = json_type(f)
+    text = as_string(f)
+    return (F.when(t.isin(*INTEGER_TYPES), F.try_variant_get(f, "$", "bigint"))
             .when((t == "STRING") & text.rlike(DIGITS), text.try_cast("bigint")))
 
 
-def lenient_integer(v: Column, key: str) -> Column:
+def lenient_integer(f: Column) -> Column:
     """An integer the way the source reads keys: JSON numbers (fraction
     dropped) or strings holding an optionally signed, space-padded integer."""
-    t = json_type(v, key)
-    text = as_string(v, key)
-    return (F.when(t.rlike(NUMBER_TYPE_PATTERN), F.try_variant_get(v, path(key), "bigint"))
+    t = json_type(f)
+    text = as_string(f)
+    return (F.when(t.rlike(NUMBER_TYPE_PATTERN), F.try_variant_get(f, "$", "bigint"))
             .when(t == "BOOLEAN", F.when(text == "true", F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
             .when((t == "STRING") & text.rlike(SIGNED_DIGITS_PADDED),
                   F.regexp_replace(text, r"[^0-9+-]", "").try_cast("bigint")))
 
 
-def truthy(v: Column, key: str) -> Column:
+def truthy(f: Column) -> Column:
     """Truth value as the source reads a flag: ``true``, a non-empty string or
     a non-zero number are true; missing, null and everything else false."""
-    t = json_type(v, key)
-    text = as_string(v, key)
+    t = json_type(f)
+    text = as_string(f)
     return F.coalesce(
         F.when(t == "BOOLEAN", text == "true")
         .when(t == "STRING", F.length(text) > 0)
-        .when(t.rlike(NUMBER_TYPE_PATTERN), as_double(v, key) != 0)
+        .when(t.rlike(NUMBER_TYPE_PATTERN), as_double(f) != 0)
         .otherwise(F.lit(False)),
         F.lit(False),
     )
 
 
-def variant_array(v: Column, key: str) -> Column:
-    """The field as ARRAY<VARIANT>; null when missing, null or not an array."""
-    return F.try_variant_get(v, path(key), "array<variant>")
+def variant_array(f: Column) -> Column:
+    """The value as ARRAY<VARIANT>; null when missing, null or not an array."""
+    return F.try_variant_get(f, "$", "array<variant>")

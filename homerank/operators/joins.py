@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
+def count_upto(df: DataFrame, max_rows: int) -> int | None:
+    """Row count of ``df`` when it is at most ``max_rows``, else None.
+    Reads at most ``max_rows + 1`` rows."""
+    n = df.limit(max_rows + 1).count()
+    return n if n <= max_rows else None
+
+
 def fits(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.  Reads at most
     ``max_rows + 1`` rows, so the check stays cheap for a big table."""

@@ -20,41 +20,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homerank.functions.geo import EARTH_RADIUS_KM, haversine_km
-from homerank.operators.joins import fits
+from homerank.operators.joins import count_upto
 
 # Largest point table attached to every row as an array.
 MAX_ATTACHED_POINTS = 10_000
+# Up to this many points the per-point expressions are written out one by
+# one (plain generated code); beyond it they run as array lambdas.
+MAX_UNROLLED_POINTS = 64
 
 
 class TooManyPoints(ValueError):
     """The point table exceeds the bound for attaching it to every row."""
 
 
+class AttachedPoints:
+    """A bounded point table as one array value attached to every row.
+
+    ``column`` is an uncorrelated scalar subquery (evaluated once); attach it
+    with ``df.withColumn(name, points.column)`` and pass ``F.col(name)`` to
+    the functions below, since a subquery may not sit inside an array lambda.
+    ``count`` is the checked number of points.
+    """
+
+    def __init__(self, points: DataFrame, id_col: str, name_col: str, lat_col: str, lon_col: str,
+                 max_points: int = MAX_ATTACHED_POINTS, extra: dict[str, Column] | None = None):
+        n = count_upto(points, max_points)
+        if n is None:
+            raise TooManyPoints(f"more than {max_points} points")
+        self.count = n
+        fields = [F.col(id_col).alias("id"), F.col(name_col).alias("name"),
+                  F.col(lat_col).cast("double").alias("lat"), F.col(lon_col).cast("double").alias("lon")]
+        fields += [c.alias(k) for k, c in (extra or {}).items()]
+        packed = points.select(F.array_sort(F.collect_list(F.struct(*fields))).alias("points"))
+        self.column = packed.scalar()
+
+    def each(self, arr: Column, fn):
+        """Apply ``fn(point)`` to every point: written out per point when
+        there are few, else as an array lambda.  Returns a list of Columns
+        (unrolled) or one array Column."""
+        if self.count <= MAX_UNROLLED_POINTS:
+            return [fn(F.get(arr, i)) for i in range(self.count)]
+        return F.transform(arr, fn)
+
+
 def attached_points(points: DataFrame, id_col: str, name_col: str, lat_col: str, lon_col: str,
-                    max_points: int = MAX_ATTACHED_POINTS) -> Column:
-    """ARRAY<STRUCT<id, name, lat, lon>> of all points, as a scalar subquery."""
-    if not fits(points, max_points):
-        raise TooManyPoints(f"more than {max_points} points")
-    packed = points.select(F.collect_list(F.struct(
-        F.col(id_col).alias("id"), F.col(name_col).alias("name"),
-        F.col(lat_col).cast("double").alias("lat"), F.col(lon_col).cast("double").alias("lon"),
-    )).alias("points"))
-    return packed.scalar()
-
-
-def distances(lat: Column, lon: Column, points: Column) -> Column:
+                    max_points: int = MAX_ATTACHED_POINTS) -> AttachedPoints:
+    return AttachedPoints(points, id_col, name_col, lat_col, lon_col, max_points)
+
+
+def _as_array(per_point) -> Column:
+    return F.array(*per_point) if isinstance(per_point, list) else per_point
+
+
+def distances(lat: Column, lon: Column, pts: AttachedPoints, arr: Column) -> Column:
     """ARRAY<STRUCT<id, name, distance_km>> from (lat, lon) to every point."""
-    return F.transform(points, lambda p: F.struct(
+    return _as_array(pts.each(arr, lambda p: F.struct(
         p["id"].alias("id"), p["name"].alias("name"),
-        haversine_km(lat, lon, p["lat"], p["lon"]).alias("distance_km")))
+        haversine_km(lat, lon, p["lat"], p["lon"]).alias("distance_km"))))
 
 
-def nearest(lat: Column, lon: Column, points: Column) -> Column:
+def nearest(lat: Column, lon: Column, pts: AttachedPoints, arr: Column) -> Column:
     """STRUCT<distance_km, id, name> of the closest point; ties → smaller id."""
-    keyed = F.transform(points, lambda p: F.struct(
+    return F.array_min(_as_array(pts.each(arr, lambda p: F.struct(
         haversine_km(lat, lon, p["lat"], p["lon"]).alias("distance_km"),
-        p["id"].alias("id"), p["name"].alias("name")))
-    return F.array_min(keyed)
+        p["id"].alias("id"), p["name"].alias("name")))))
 
 
 def linear_decay(distance_km: Column, max_km: float) -> Column:
@@ -64,11 +93,17 @@ def linear_decay(distance_km: Column, max_km: float) -> Column:
     return F.when(F.isnan(distance_km) | (distance_km >= max_km), F.lit(0.0)).otherwise(score)
 
 
-def best_decayed_score(lat: Column, lon: Column, points: Column, max_km: float) -> Column:
-    """Largest linear-decay score over all points, starting from 0."""
-    return F.aggregate(
-        points, F.lit(0.0),
-        lambda acc, p: F.greatest(acc, linear_decay(haversine_km(lat, lon, p["lat"], p["lon"]), max_km)))
+def best_decayed_score(lat: Column, lon: Column, pts: AttachedPoints, arr: Column, max_km: float,
+                       weight=None) -> Column:
+    """Largest linear-decay score over all points, starting from 0.
+    ``weight(point)`` optionally scales each point's score."""
+    def one(p):
+        s = linear_decay(haversine_km(lat, lon, p["lat"], p["lon"]), max_km)
+        return s if weight is None else weight(p) * s
+    per_point = pts.each(arr, one)
+    if isinstance(per_point, list):
+        return F.greatest(F.lit(0.0), *per_point) if per_point else F.lit(0.0)
+    return F.aggregate(per_point, F.lit(0.0), lambda acc, s: F.greatest(acc, s))
 
 
 def _cell_size_deg(max_km: float, max_abs_lat: float) -> tuple[float, float]:

@@ -25,7 +25,6 @@ from homerank.functions import json_values as J
 from homerank.functions import text
 from homerank.operators.joins import broadcast_if_small
 
-WALK_KEYS = ["crawl_id", "zip_code", "property_type"]
 
 # Opening tag of the state script: a <script> element whose id attribute is
 # app-state (quoted or not).
@@ -141,180 +140,188 @@ def page_state(pages: DataFrame) -> DataFrame:
 # Element level
 # --------------------------------------------------------------------------
 
-def listing_elements(pages: DataFrame) -> DataFrame:
-    """One row per element of every decoding page's results array."""
+LISTING_KEYS = [
+    "ouId", "street", "city", "zipCode", "price", "rooms", "size", "buildYear",
+    "squaremeterPrice", "daysForSale", "latitude", "longitude", "energyClass", "lotSize",
+    "priceChangePercentTotal", "isForeclosure", "basementSize", "openHouse", "images",
+]
+DETAIL_KEYS = ["id", "agentRegId", "agentDisplayName", "createdDate", "lastSeen", "downPayment"]
+
+
+def element_rows(pages: DataFrame) -> DataFrame:
+    """One row per element of every distinct decoding page: page_id, pos and
+    the element ``e`` as VARIANT."""
     decoded = distinct_pages(pages.select(
         "page_id", results_array(state_text(F.col("html"))).alias("results")))
-    return (decoded
-            .select("page_id", F.posexplode("results").alias("pos", "e"))
-            .select("page_id", F.col("pos").cast("int").alias("pos"),
-                    F.to_json("e").alias("element"),
-                    J.integer_or_digits(F.col("e"), "ouId").alias("ou_id")))
-
-
-def _address(e: Column) -> dict[str, Column]:
-    street, city = J.as_string(e, "street"), J.as_string(e, "city")
-    ok = (J.is_string(e, "street") & (F.length(street) > 0)
-          & J.is_string(e, "city") & (F.length(city) > 0))
-    s1, c1 = text.comma_split(street, city)
-    return {
-        "address_ok": ok,
-        "address_text": F.when(ok, text.transliterate_danish(text.street_name(s1))),
-        "house_number": F.when(ok, text.house_number(s1)),
-        "city": F.when(ok, text.transliterate_danish(c1)),
-    }
+    return (decoded.select("page_id", F.posexplode("results").alias("pos", "e"))
+            .withColumn("pos", F.col("pos").cast("int")))
+
+
+def listing_elements(pages: DataFrame) -> DataFrame:
+    """One row per element of every decoding page's results array."""
+    rows = element_rows(pages).withColumn("f", J.fields(F.col("e"), ["ouId"]))
+    return rows.select("page_id", "pos", F.to_json("e").alias("element"),
+                       J.integer_or_digits(F.col("f.ouId")).alias("ou_id"))
 
 
-def _values(e: Column) -> dict[str, Column]:
-    bad_parts = [J.present(e, "ouId") & J.lenient_integer(e, "ouId").isNull()]
-    doubles = {}
-    for out, key in DOUBLE_FIELDS:
-        value = J.as_double(e, key)
-        bad_parts.append(J.present(e, key) & value.isNull())
-        doubles[out] = F.when(J.present(e, key), value).otherwise(F.lit(0.0))
-    bad_parts.append(J.is_null(e, "images"))
-    bad = bad_parts[0]
-    for part in bad_parts[1:]:
-        bad = bad | part
+def _field(key: str) -> Column:
+    return F.col("f")[key]
 
-    def unless_bad(c: Column) -> Column:
-        return F.when(~bad, c)
 
+def _primitives(with_details: bool = False) -> dict[str, Column]:
+    """Per-key values read from the ``f`` struct (see ``J.fields``)."""
     out = {
-        "ou_id": unless_bad(F.when(J.present(e, "ouId"), J.lenient_integer(e, "ouId"))
-                            .otherwise(F.lit(0).cast("bigint"))),
-        "zip_code": (F.when(~J.present(e, "zipCode"), F.lit(""))
-                     .when(J.is_null(e, "zipCode"), F.lit("None"))
-                     .otherwise(J.as_string(e, "zipCode"))),
-    }
-    for name, c in doubles.items():
-        out[name] = unless_bad(c)
-    out.update({
-        "m2_price": F.when(J.present(e, "squaremeterPrice"), J.as_int(e, "squaremeterPrice"))
+        "_street_ok": J.is_string(_field("street")) & (F.length(J.as_string(_field("street"))) > 0),
+        "_city_ok": J.is_string(_field("city")) & (F.length(J.as_string(_field("city"))) > 0),
+        "_street": J.as_string(_field("street")),
+        "_city": J.as_string(_field("city")),
+        "_ou_present": J.present(_field("ouId")),
+        "_ou": J.lenient_integer(_field("ouId")),
+        "zip_code": (F.when(~J.present(_field("zipCode")), F.lit(""))
+                     .when(J.is_null(_field("zipCode")), F.lit("None"))
+                     .otherwise(J.as_string(_field("zipCode")))),
+        "m2_price": F.when(J.present(_field("squaremeterPrice")), J.as_int(_field("squaremeterPrice")))
                      .otherwise(F.lit(0)),
-        "days_on_market": F.when(J.present(e, "daysForSale"), J.as_int(e, "daysForSale"))
+        "days_on_market": F.when(J.present(_field("daysForSale")), J.as_int(_field("daysForSale")))
                            .otherwise(F.lit(0)),
-        "energy_class": F.when(J.present(e, "energyClass"), J.as_string(e, "energyClass"))
+        "energy_class": F.when(J.present(_field("energyClass")), J.as_string(_field("energyClass")))
                          .otherwise(F.lit("")),
-        "open_house": F.when(J.present(e, "openHouse"), J.as_string(e, "openHouse"))
+        "open_house": F.when(J.present(_field("openHouse")), J.as_string(_field("openHouse")))
                        .otherwise(F.lit("")),
-        "is_foreclosure": J.truthy(e, "isForeclosure"),
+        "is_foreclosure": J.truthy(_field("isForeclosure")),
+        "_images_null": J.is_null(_field("images")),
+        "_images_present": J.present(_field("images")),
+        "_images": J.variant_array(_field("images")),
+    }
+    for col, key in DOUBLE_FIELDS:
+        out[f"_{col}_present"] = J.present(_field(key))
+        out[f"_{col}"] = J.as_double(_field(key))
+    if with_details:
+        out.update(listing_detail_fields())
+    return out
+
+
+def _validated() -> dict[str, Column]:
+    """Address split and the bad-value test, on the primitive columns."""
+    bad = (F.col("_ou_present") & F.col("_ou").isNull()) | F.col("_images_null")
+    for col, _ in DOUBLE_FIELDS:
+        bad = bad | (F.col(f"_{col}_present") & F.col(f"_{col}").isNull())
+    address_ok = F.col("_street_ok") & F.col("_city_ok")
+    s1, c1 = text.comma_split(F.col("_street"), F.col("_city"))
+    out = {
+        "address_ok": address_ok,
         "bad_value": bad,
-    })
+        "_s1": F.when(address_ok, s1),
+        "_c1": F.when(address_ok, c1),
+        "image_urls": image_urls(F.col("_images")),
+    }
     return out
 
 
-def image_urls(e: Column) -> Column:
+def _finished() -> dict[str, Column]:
+    """Final typed columns: defaults for missing keys, nulls for bad rows."""
+    bad = F.col("bad_value")
+    out = {
+        "ouId": F.when(~bad, F.when(F.col("_ou_present"), F.col("_ou")).otherwise(F.lit(0).cast("bigint"))),
+        "address_text": text.transliterate_danish(text.street_name(F.col("_s1"))),
+        "house_number": F.when(F.col("address_ok"), text.house_number(F.col("_s1"))),
+        "city": text.transliterate_danish(F.col("_c1")),
+    }
+    for col, _ in DOUBLE_FIELDS:
+        out[col] = F.when(~bad, F.when(F.col(f"_{col}_present"), F.col(f"_{col}")).otherwise(F.lit(0.0)))
+    return out
+
+
+def image_urls(images: Column) -> Column:
     """URLs of the image objects with a non-empty string ``url``, in order.
 
     Missing images, or images that are not an array, give an empty list;
     bare strings and objects without a usable url are skipped.
     """
-    images = J.variant_array(e, "images")
-
     def url_of(x: Column) -> Column:
-        return F.when(J.is_string(x, "url"), J.as_string(x, "url"))
+        u = J.fields(x, ["url"])["url"]
+        return F.when(J.is_string(u), J.as_string(u))
 
     urls = F.filter(F.transform(images, url_of), lambda u: u.isNotNull() & (F.length(u) > 0))
     return F.coalesce(urls, F.array().cast("array<string>"))
 
 
-def typed_fields(e: Column, with_details: bool = False) -> dict[str, Column]:
-    """Every field a listing needs, cast once, plus its validation outcome.
+VALUE_COLUMNS = ["ou_id", "zip_code", "price", "rooms", "m2", "built", "m2_price", "days_on_market",
+                 "latitude", "longitude", "energy_class", "lot_size", "price_change_percent",
+                 "is_foreclosure", "basement_size", "open_house", "bad_value"]
+
 
-    ``kept`` is true when the element passes all checks; ``reason`` names the
-    first failed check.  ``element`` (the JSON text) is produced only for
-    rejected elements.  Used as top-level projections, so whole-stage codegen
-    shares the common sub-expressions (``bad_value``, ``reason``).
+def typed(rows: DataFrame, keep: list[str], with_details: bool = False) -> DataFrame:
+    """Type the element ``e`` of each row, in staged projections.
+
+    Stage 1 casts ``e`` once to a struct of per-key VARIANTs; stage 2 reads
+    each key's primitive value; stage 3 validates; stage 4 finishes the
+    typed columns and decides ``kept`` / ``reason``.  Each stage refers to
+    the previous one's columns, so every key is looked up and every test is
+    evaluated once per element.
     """
-    addr = _address(e)
-    vals = _values(e)
-    missing_zip_or_price = (vals["zip_code"] == "") | (vals["price"] == 0)
-    reason = (F.when(~addr["address_ok"], F.lit(REJECT_REASONS[0]))
-              .when(vals["bad_value"], F.lit(REJECT_REASONS[1]))
+    keys = LISTING_KEYS + (DETAIL_KEYS if with_details else [])
+    s1 = rows.select(*keep, "e", J.fields(F.col("e"), keys).alias("f"))
+    prim = _primitives(with_details)
+    s2 = s1.select(*keep, "e", *[c.alias(n) for n, c in prim.items()])
+    val = _validated()
+    s3 = s2.select("*", *[c.alias(n) for n, c in val.items()])
+    fin = _finished()
+    s4 = s3.select("*", *[c.alias(n) for n, c in fin.items()])
+    missing_zip_or_price = (F.col("zip_code") == "") | (F.col("price") == 0)
+    reason = (F.when(~F.col("address_ok"), F.lit(REJECT_REASONS[0]))
+              .when(F.col("bad_value"), F.lit(REJECT_REASONS[1]))
               .when(missing_zip_or_price, F.lit(REJECT_REASONS[2]))
-              .when(vals["is_foreclosure"], F.lit(REJECT_REASONS[3])))
-    fields = {
-        "ouId": vals["ou_id"],
-        "address_text": addr["address_text"],
-        "house_number": addr["house_number"],
-        "city": addr["city"],
-    }
-    for name in ("zip_code", "price", "rooms", "m2", "built", "m2_price", "days_on_market",
-                 "latitude", "longitude", "energy_class", "lot_size", "price_change_percent",
-                 "is_foreclosure", "basement_size", "open_house"):
-        fields[name] = vals[name]
-    fields["image_urls"] = image_urls(e)
-    fields["kept"] = reason.isNull()
-    fields["reason"] = reason
-    fields["element"] = F.when(reason.isNotNull(), F.to_json(e))
-    if with_details:
-        fields.update(listing_detail_fields(e))
-    return fields
+              .when(F.col("is_foreclosure"), F.lit(REJECT_REASONS[3])))
+    s5 = s4.withColumn("reason", reason)
+    return (s5.withColumn("kept", F.col("reason").isNull())
+            .withColumn("element", F.when(F.col("reason").isNotNull(), F.to_json("e"))))
 
 
-def listing_detail_fields(e: Column) -> dict[str, Column]:
+def address_parts(pages: DataFrame) -> DataFrame:
+    rows = typed(element_rows(pages), ["page_id", "pos"])
+    return (rows.where("address_ok")
+            .select("page_id", "pos", "address_text", "house_number", "city"))
+
+
+def listing_values(pages: DataFrame) -> DataFrame:
+    rows = typed(element_rows(pages), ["page_id", "pos"]).withColumnRenamed("ouId", "ou_id")
+    return rows.select("page_id", "pos", *VALUE_COLUMNS)
+
+
+def listing_image_urls(pages: DataFrame) -> DataFrame:
+    """image_urls per element whose images field is an array or missing."""
+    rows = typed(element_rows(pages), ["page_id", "pos"])
+    usable = ~F.col("_images_present") | F.col("_images").isNotNull()
+    return rows.where(usable).select("page_id", "pos", "image_urls")
+
+
+def listing_detail_fields() -> dict[str, Column]:
     """Further source fields: source id, agent, dates and down payment.
 
     Each is null when the field is missing, null or of another JSON type.
     Dates are ISO-8601 texts ending in ``Z``, read as UTC wall-clock time.
     """
     def integer(key: str, type_: str) -> Column:
-        is_int = J.json_type(e, key).isin(*J.INTEGER_TYPES)
-        return F.when(is_int, F.try_variant_get(e, J.path(key), type_))
+        f = _field(key)
+        return F.when(J.json_type(f).isin(*J.INTEGER_TYPES), F.try_variant_get(f, "$", type_))
 
     def iso_utc(key: str) -> Column:
-        raw = J.as_string(e, key)
+        f = _field(key)
+        raw = J.as_string(f)
         stamp = F.regexp_replace(raw, "Z$", "")
-        return F.when(J.is_string(e, key) & raw.endswith("Z"),
-                      F.try_to_timestamp(stamp).cast("timestamp_ntz"))
+        return F.when(J.is_string(f) & raw.endswith("Z"), F.try_to_timestamp(stamp).cast("timestamp_ntz"))
 
     return {
         "source_id": integer("id", "bigint"),
         "agent_reg_id": integer("agentRegId", "int"),
-        "agent_name": F.when(J.is_string(e, "agentDisplayName"), J.as_string(e, "agentDisplayName")),
+        "agent_name": F.when(J.is_string(_field("agentDisplayName")), J.as_string(_field("agentDisplayName"))),
         "created_at": iso_utc("createdDate"),
         "last_seen_at": iso_utc("lastSeen"),
         "down_payment": integer("downPayment", "bigint"),
     }
 
 
-def element_rows(pages: DataFrame) -> DataFrame:
-    """listing_elements with every field typed: one row per element, with the
-    raw VARIANT ``e`` kept for callers that project single fields."""
-    decoded = distinct_pages(pages.select(
-        "page_id", results_array(state_text(F.col("html"))).alias("results")))
-    return decoded.select("page_id", F.posexplode("results").alias("pos", "e")).withColumn(
-        "pos", F.col("pos").cast("int"))
-
-
-def address_parts(pages: DataFrame) -> DataFrame:
-    rows = element_rows(pages)
-    addr = _address(F.col("e"))
-    return (rows.where(addr["address_ok"])
-            .select("page_id", "pos",
-                    addr["address_text"].alias("address_text"),
-                    addr["house_number"].alias("house_number"),
-                    addr["city"].alias("city")))
-
-
-def listing_values(pages: DataFrame) -> DataFrame:
-    rows = element_rows(pages)
-    vals = _values(F.col("e"))
-    cols = ["ou_id", "zip_code", "price", "rooms", "m2", "built", "m2_price", "days_on_market",
-            "latitude", "longitude", "energy_class", "lot_size", "price_change_percent",
-            "is_foreclosure", "basement_size", "open_house", "bad_value"]
-    return rows.select("page_id", "pos", *[vals[c].alias(c) for c in cols])
-
-
-def listing_image_urls(pages: DataFrame) -> DataFrame:
-    """image_urls per element whose images field is an array or missing."""
-    rows = element_rows(pages)
-    e = F.col("e")
-    usable = ~J.present(e, "images") | J.variant_array(e, "images").isNotNull()
-    return rows.where(usable).select("page_id", "pos", image_urls(e).alias("image_urls"))
-
-
 # --------------------------------------------------------------------------
 # The page walk
 # --------------------------------------------------------------------------
@@ -330,37 +337,40 @@ DETAIL_FIELDS = ["source_id", "agent_reg_id", "agent_name", "created_at", "last_
 WALK_COLUMNS = ["crawl_id", "crawl_zip_code", "property_type"]
 
 
-def walked_elements(pages: DataFrame, with_details: bool = False) -> DataFrame:
-    """Listing elements of pages with complete walk keys, the walk rule applied.
-
-    One row per element of every distinct decoding page whose crawl, zip,
-    property type and page number are all known: the typed fields, ``kept``
-    and ``reason``, and the page's ``yields`` (it has a kept element),
-    ``walked`` (pages 1 … page_no−1 of its walk all exist and yield) and
-    ``used`` (walked and yields).  A page without elements never yields, so
-    for the rule it is the same as a missing page and needs no row.  The
-    page's zipCodes parameter is ``crawl_zip_code``; ``zip_code`` is the
-    listing's own.
-
-    Elements are typed right after the explode, before any shuffle, so the
-    HTML never moves.  The rule then runs as window functions that share one
-    hash exchange on the walk key: copies of a page are dropped per
-    (walk, page_id, pos); ``yields`` is a max per page; the longest run
-    1, 2, …, m of yielding page numbers is found with a dense rank per walk.
-    A walk is bounded by the site's pagination, so no window partition grows
-    with the data.
-    """
-    typed = typed_fields(F.col("e"), with_details)
-    elements = (with_page_keys(pages)
+PAGE_COLUMNS = ["page_id", "crawl_id", "fetched_at", "crawl_zip_code", "property_type", "page_no", "pos"]
+
+
+def page_elements(pages: DataFrame, with_details: bool = False) -> DataFrame:
+    """Typed listing elements of pages whose crawl, zip, property type and
+    page number are all known, before the walk rule.  The page's zipCodes
+    parameter is ``crawl_zip_code``; ``zip_code`` is the listing's own.
+    Elements are typed right after the explode, so the HTML never moves."""
+    exploded = (with_page_keys(pages)
                 .where(F.col("zip_code").isNotNull() & F.col("property_type").isNotNull()
                        & F.col("page_no").isNotNull())
                 .select("page_id", "crawl_id", "fetched_at", F.col("zip_code").alias("crawl_zip_code"),
                         "property_type", "page_no",
                         F.posexplode(results_array(state_text(F.col("html")))).alias("pos", "e"))
-                .select("page_id", "crawl_id", "fetched_at", "crawl_zip_code",
-                        "property_type", "page_no", F.col("pos").cast("int").alias("pos"),
-                        *[c.alias(n) for n, c in typed.items()]))
+                .withColumn("pos", F.col("pos").cast("int")))
+    out_cols = PAGE_COLUMNS + LISTING_FIELDS + ["kept", "reason", "element"] + (
+        DETAIL_FIELDS if with_details else [])
+    return typed(exploded, PAGE_COLUMNS, with_details).select(*out_cols)
+
+
+def apply_walk_rule(elements: DataFrame) -> DataFrame:
+    """The page-walk rule on typed element rows.
+
+    Adds the page's ``yields`` (it has a kept element), ``walked`` (pages
+    1 … page_no−1 of its walk all exist and yield) and ``used`` (walked and
+    yields).  A page without elements never yields, so for the rule it is
+    the same as a missing page and needs no row.
 
+    The rule runs as window functions that share one hash exchange on the
+    walk key: copies of a page are dropped per (walk, page_id, pos);
+    ``yields`` is a max per page; the longest run 1, 2, …, m of yielding
+    page numbers is found with a dense rank per walk.  A walk is bounded by
+    the site's pagination, so no window partition grows with the data.
+    """
     walk = Window.partitionBy(*WALK_COLUMNS)
     page = Window.partitionBy(*WALK_COLUMNS, "page_id")
     copies = Window.partitionBy(*WALK_COLUMNS, "page_id", "pos").orderBy("fetched_at")
@@ -383,6 +393,12 @@ def walked_elements(pages: DataFrame, with_details: bool = False) -> DataFrame:
             .drop("_in_run", "_m"))
 
 
+def walked_elements(pages: DataFrame, with_details: bool = False) -> DataFrame:
+    """Typed listing elements with the walk rule applied (one row per element
+    of every distinct decoding page with complete walk keys)."""
+    return apply_walk_rule(page_elements(pages, with_details))
+
+
 def usable_pages(pages: DataFrame) -> DataFrame:
     """One row per used page.  Every used page has an element at position 0,
     so picking that row needs no further shuffle."""

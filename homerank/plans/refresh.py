@@ -86,10 +86,15 @@ def snapshot_rows(scored_rows: DataFrame) -> DataFrame:
 
 
 def top_rows(scored_rows: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` best totals, ties by extraction order, ranked 1..n."""
-    ranked = (scored_rows.where(F.col("total_score").isNotNull())
-              .orderBy(F.col("total_score").desc(), *extraction_order())
-              .limit(n))
+    """The ``n`` best totals, ties by extraction order, ranked 1..n.
+
+    Null totals sort last and are dropped after the limit: the result is
+    the same as filtering first, and the total's expression is not copied
+    into a pushed-down filter."""
+    ranked = (scored_rows
+              .orderBy(F.col("total_score").desc_nulls_last(), *extraction_order())
+              .limit(n)
+              .where(F.col("total_score").isNotNull()))
     w = Window.orderBy(F.col("total_score").desc(), *extraction_order())
     return ranked.withColumn("rank", F.row_number().over(w).cast("int"))
 

@@ -82,18 +82,47 @@ def with_city_match(df: DataFrame, postal_areas: DataFrame, transliterate: bool
             .drop("_pz", "_pc", "_pm"))
 
 
-def station_score(lat: Column, lon: Column, stops: Column) -> Column:
-    """0-10 by closeness to the nearest stop, 0 from 25 km or with a zero
-    (or missing) coordinate; rounded like Python's ``round(x, 2)``."""
-    best = nearest_point.best_decayed_score(lat, lon, stops, MAX_STATION_KM)
-    located = lat.isNotNull() & lon.isNotNull() & (lat != 0) & (lon != 0)
-    return F.when(located, numeric.round2_exact(best)).otherwise(F.lit(0.0))
+def located(lat: Column, lon: Column) -> Column:
+    return lat.isNotNull() & lon.isNotNull() & (lat != 0) & (lon != 0)
 
 
-def stops_array(transit_stops: DataFrame) -> Column:
+def rounded_station_score(best: Column, lat: Column, lon: Column) -> Column:
+    """The best per-stop score rounded like Python's ``round(x, 2)``; 0 for
+    a zero or missing coordinate.  ``best`` should be a column reference:
+    the exact rounding reads it several times."""
+    return F.when(located(lat, lon), numeric.round2_exact(best)).otherwise(F.lit(0.0))
+
+
+def attached_stops(transit_stops: DataFrame) -> nearest_point.AttachedPoints:
     return nearest_point.attached_points(transit_stops, "stop_id", "name", "lat", "lon")
 
 
+ROW_KEY = ["page_id", "pos"]
+
+
+def with_station_score(df: DataFrame, transit_stops: DataFrame) -> DataFrame:
+    """``score_train_distance`` per row.  A bounded stop table is attached
+    to every row; a stop table beyond the bound is matched on grid cells
+    (rows keyed by their source page and position)."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    try:
+        stops = attached_stops(transit_stops)
+    except nearest_point.TooManyPoints:
+        best = nearest_point.decayed_score_grid(
+            df.where(located(lat, lon)).select(*ROW_KEY, "latitude", "longitude"), ROW_KEY,
+            "latitude", "longitude", transit_stops, "lat", "lon", MAX_STATION_KM, "_best")
+        return (df.join(best.select(*ROW_KEY, "_best"), ROW_KEY, "left")
+                .withColumn("score_train_distance",
+                            F.when(located(lat, lon), numeric.round2_exact(F.coalesce(F.col("_best"), F.lit(0.0))))
+                            .otherwise(F.lit(0.0)))
+                .drop("_best"))
+    best = nearest_point.best_decayed_score(lat, lon, stops, F.col("_stops"), MAX_STATION_KM)
+    return (df.withColumn("_stops", stops.column)
+            .withColumn("_best", best)
+            .withColumn("score_train_distance", rounded_station_score(F.col("_best"), lat, lon))
+            .drop("_stops", "_best"))
+
+
 def prepare(extracted: DataFrame, postal_areas: DataFrame, transit_stops: DataFrame) -> DataFrame:
     """Row-level cleaning and the two absolute scores.
 
@@ -101,8 +130,7 @@ def prepare(extracted: DataFrame, postal_areas: DataFrame, transit_stops: DataFr
     the normalised energy class (raw label kept as raw_energy_class),
     price_per_m2, score_energy and score_train_distance.
     """
-    df = with_city_match(extracted, postal_areas).withColumn("_stops", stops_array(transit_stops))
-    stops = F.col("_stops")
+    df = with_city_match(extracted, postal_areas)
     coerced = {c: numeric.coerce_whole(F.col(c)) for c in COERCED}
     df = df.withColumns({
         "full_address": full_address(F.col("address_text"), F.col("house_number"), F.col("city")),
@@ -110,12 +138,12 @@ def prepare(extracted: DataFrame, postal_areas: DataFrame, transit_stops: DataFr
         **coerced,
     })
     norm = normalize_energy_class(F.col("raw_energy_class"))
-    return df.withColumns({
+    df = df.withColumns({
         "energy_class": norm,
         "price_per_m2": numeric.divide_or_infinity(F.col("price"), F.col("m2")),
         "score_energy": energy_points(norm),
-        "score_train_distance": station_score(F.col("latitude"), F.col("longitude"), stops),
-    }).drop("_stops")
+    })
+    return with_station_score(df, transit_stops)
 
 
 def total_score(cols: list[str] | None = None) -> Column:

@@ -196,8 +196,9 @@ def station_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     stop table is bounded and attached to each row as an array)."""
     from homerank.operators import nearest_point
     t = _tables(spark, data_dir)
-    rows = _located(listings.extracted(t)).withColumn("_stops", score.stops_array(t.transit_stops))
-    d = nearest_point.distances(F.col("latitude"), F.col("longitude"), F.col("_stops"))
+    stops = score.attached_stops(t.transit_stops)
+    rows = _located(listings.extracted(t)).withColumn("_stops", stops.column)
+    d = nearest_point.distances(F.col("latitude"), F.col("longitude"), stops, F.col("_stops"))
     return (rows.select(*SOURCE, F.inline(d))
             .select(*SOURCE, F.col("id").alias("stop_id"), "distance_km"))
 
@@ -206,8 +207,9 @@ def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest stop to each located listing and its distance."""
     from homerank.operators import nearest_point
     t = _tables(spark, data_dir)
-    rows = _located(listings.extracted(t)).withColumn("_stops", score.stops_array(t.transit_stops))
-    n = nearest_point.nearest(F.col("latitude"), F.col("longitude"), F.col("_stops"))
+    stops = score.attached_stops(t.transit_stops)
+    rows = _located(listings.extracted(t)).withColumn("_stops", stops.column)
+    n = nearest_point.nearest(F.col("latitude"), F.col("longitude"), stops, F.col("_stops"))
     return rows.select(*SOURCE, n["id"].alias("stop_id"), n["name"].alias("stop_name"),
                        n["distance_km"].alias("distance_km"))
 
@@ -215,9 +217,8 @@ def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transit score 0-10, decaying linearly to zero at 25 km."""
     t = _tables(spark, data_dir)
-    rows = listings.extracted(t).withColumn("_stops", score.stops_array(t.transit_stops))
-    return rows.select(*SOURCE, score.station_score(F.col("latitude"), F.col("longitude"), F.col("_stops"))
-                       .alias("score_train_distance"))
+    rows = score.with_station_score(listings.extracted(t), t.transit_stops)
+    return rows.select(*SOURCE, "score_train_distance")
 
 
 def weighted_station_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,11 @@ JOB_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "homerank") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "homerank",
+                  memory: str = "8g") -> SparkSession:
     """A local session for development and tests."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+    builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
+               .config("spark.driver.memory", memory))
     for k, v in JOB_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -25,7 +25,7 @@ left off and a batch that was being written when it stopped is replayed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homerank import schemas
@@ -48,40 +48,9 @@ RAW_COLUMNS = (schemas.names(schemas.LISTING)
 SCORED_COLUMNS = schemas.names(schemas.SCORED) + ["crawl_id"]
 
 
-def _walk_rule(elements: DataFrame) -> DataFrame:
-    """The walk rule on already typed element rows (see ``walked_elements``)."""
-    keys = extract.WALK_COLUMNS
-    walk = Window.partitionBy(*keys)
-    page = Window.partitionBy(*keys, "page_id")
-    copies = Window.partitionBy(*keys, "page_id", "pos").orderBy("fetched_at")
-    counted = F.col("yields") & (F.col("page_no") >= 1)
-    run = Window.partitionBy(*keys, counted).orderBy("page_no")
-    deduped = (elements.repartition(*keys)
-               .withColumn("_copy", F.row_number().over(copies))
-               .where(F.col("_copy") == 1).drop("_copy")
-               .withColumn("yields", F.max("kept").over(page)))
-    in_run = counted & (F.dense_rank().over(run) == F.col("page_no"))
-    with_run = (deduped.withColumn("_in_run", in_run)
-                .withColumn("_m", F.coalesce(F.max(F.when(F.col("_in_run"), F.col("page_no"))).over(walk),
-                                             F.lit(0))))
-    walked = (F.col("page_no") < 1) | (F.col("page_no") <= F.col("_m") + 1)
-    return (with_run.withColumn("walked", walked)
-            .withColumn("used", walked & F.col("yields"))
-            .drop("_in_run", "_m"))
-
-
 def typed_elements(pages: DataFrame) -> DataFrame:
     """Typed element rows of pages with complete walk keys (no walk rule)."""
-    typed = extract.typed_fields(F.col("e"))
-    return (extract.with_page_keys(pages)
-            .where(F.col("zip_code").isNotNull() & F.col("property_type").isNotNull()
-                   & F.col("page_no").isNotNull())
-            .select("page_id", "crawl_id", "fetched_at", F.col("zip_code").alias("crawl_zip_code"),
-                    "property_type", "page_no",
-                    F.posexplode(extract.results_array(extract.state_text(F.col("html")))).alias("pos", "e"))
-            .select("page_id", "crawl_id", "fetched_at", "crawl_zip_code", "property_type", "page_no",
-                    F.col("pos").cast("int").alias("pos"),
-                    *[c.alias(n) for n, c in typed.items() if n != "element"]))
+    return extract.page_elements(pages).drop("element")
 
 
 class IncrementalIngest:
@@ -122,7 +91,7 @@ class IncrementalIngest:
         fresh = staged.where(F.col("batch") == epoch_id)
         touched_walks = fresh.select(*extract.WALK_COLUMNS).distinct()
         walks = staged.join(broadcast_if_small(touched_walks), extract.WALK_COLUMNS, "left_semi")
-        kept = _walk_rule(walks.drop("batch")).where(F.col("used") & F.col("kept"))
+        kept = extract.apply_walk_rule(walks.drop("batch")).where(F.col("used") & F.col("kept"))
 
         runs = broadcast_if_small(self.tables.crawl_runs.select(
             "crawl_id", F.col("started_at").alias("loaded_at_utc")))
