@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from homerank.functions.numeric import round2_half_even
 from homerank.operators.joins import MAX_BROADCAST_ROWS, fits
+from homerank.session import stage
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,10 @@ def score_table(df: DataFrame, groups: list[str], factors: list[Factor]) -> Data
 
 def relative_scores_distinct(df: DataFrame, groups: list[str], factors: list[Factor],
                              max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    scores = score_table(df, groups, factors).checkpoint()
+    """Distinct-value plan.  The score table is written once (so its size
+    can be checked without computing it twice); ``df`` is read twice and
+    should itself be a materialized table."""
+    scores = stage(score_table(df, groups, factors), "relative-scores")
     small = fits(scores, max_broadcast_rows)
     out = df
     for i, f in enumerate(factors):

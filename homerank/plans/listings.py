@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homerank.plans import extract, score
+from homerank.session import stage
 from homerank.sources.tables import Tables
 
 # Extraction order of a listing inside its crawl: the page's fetch time, then
@@ -50,6 +51,13 @@ def extracted(tables: Tables, crawl_ids: list[int] | None = None,
     return extract.kept_of(w, tables.crawl_runs, tables.property_kinds, extra)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a table in the shared checkpoint folder and read
+    it back, so that several jobs reading it do not recompute it (and a lost
+    executor does not send the recovery back to the raw pages)."""
+    return stage(df, "rows")
+
+
 def prepared(tables: Tables, crawl_ids: list[int] | None = None) -> DataFrame:
     """Extracted rows with the row-level cleaning and the absolute scores."""
     return score.prepare(extracted(tables, crawl_ids), tables.postal_areas, tables.transit_stops)
@@ -57,6 +65,8 @@ def prepared(tables: Tables, crawl_ids: list[int] | None = None) -> DataFrame:
 
 def scored(tables: Tables, crawl_ids: list[int] | None = None,
            groups: list[str] | None = None) -> DataFrame:
-    """score_listings rows: every extracted row, scored within its crawl."""
-    return score.score(extracted(tables, crawl_ids), tables.postal_areas, tables.transit_stops,
-                       groups)
+    """score_listings rows: every extracted row, scored within its crawl.
+    The extracted rows are materialized first: scoring reads them twice
+    (the relative-score table and the rows it is joined back to)."""
+    return score.score(materialize(extracted(tables, crawl_ids)), tables.postal_areas,
+                       tables.transit_stops, groups)

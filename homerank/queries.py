@@ -92,7 +92,7 @@ def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     (rejects quarantined), written as the listings table."""
     t = _tables(spark, data_dir)
     store = _store(spark, "extract")
-    walked = listings.walked(t)
+    walked = listings.materialize(listings.walked(t))
     store.publish(R.REJECTS_TABLE, extract.rejects_of(walked), schemas.REJECTS)
     kept = extract.kept_of(walked, t.crawl_runs, t.property_kinds)
     store.publish("extracted_listings", kept, schemas.EXTRACTED)

@@ -33,11 +33,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "homer
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the job settings that can change at runtime."""
+    """Apply the SQL settings the jobs rely on to a running session."""
     for k, v in JOB_CONF.items():
-        if k.startswith("spark.ui."):
-            continue
-        spark.conf.set(k, v)
+        if k.startswith("spark.sql."):
+            spark.conf.set(k, v)
     return spark
 
 
@@ -63,3 +62,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/homerank/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, name: str = "stage"):
+    """Write ``df`` once as a Parquet table in a new folder under the shared
+    checkpoint folder and return it read back: later jobs read the table
+    instead of recomputing ``df``, and its lineage ends there."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
