@@ -129,7 +129,7 @@ def decayed_score_grid(rows: DataFrame, row_key: list[str], lat: str, lon: str,
     spread = (points.select(F.col(p_lat).alias("_plat"), F.col(p_lon).alias("_plon"),
                             F.floor(F.col(p_lat) / dlat).alias("_ci"),
                             F.floor(F.col(p_lon) / dlon).alias("_cj"))
-              .select("_plat", "_plon", F.inline(offsets))
+              .select("_plat", "_plon", "_ci", "_cj", F.inline(offsets))
               .select("_plat", "_plon", (F.col("_ci") + F.col("a")).alias("_ci"),
                       (F.col("_cj") + F.col("b")).alias("_cj")))
     cells = rows.select(*row_key, lat, lon,

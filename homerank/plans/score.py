@@ -93,20 +93,22 @@ def rounded_station_score(best: Column, lat: Column, lon: Column) -> Column:
     return F.when(located(lat, lon), numeric.round2_exact(best)).otherwise(F.lit(0.0))
 
 
-def attached_stops(transit_stops: DataFrame) -> nearest_point.AttachedPoints:
-    return nearest_point.attached_points(transit_stops, "stop_id", "name", "lat", "lon")
+def attached_stops(transit_stops: DataFrame,
+                   max_attached: int = nearest_point.MAX_ATTACHED_POINTS) -> nearest_point.AttachedPoints:
+    return nearest_point.attached_points(transit_stops, "stop_id", "name", "lat", "lon", max_attached)
 
 
 ROW_KEY = ["page_id", "pos"]
 
 
-def with_station_score(df: DataFrame, transit_stops: DataFrame) -> DataFrame:
+def with_station_score(df: DataFrame, transit_stops: DataFrame,
+                       max_attached: int = nearest_point.MAX_ATTACHED_POINTS) -> DataFrame:
     """``score_train_distance`` per row.  A bounded stop table is attached
     to every row; a stop table beyond the bound is matched on grid cells
     (rows keyed by their source page and position)."""
     lat, lon = F.col("latitude"), F.col("longitude")
     try:
-        stops = attached_stops(transit_stops)
+        stops = attached_stops(transit_stops, max_attached)
     except nearest_point.TooManyPoints:
         best = nearest_point.decayed_score_grid(
             df.where(located(lat, lon)).select(*ROW_KEY, "latitude", "longitude"), ROW_KEY,
