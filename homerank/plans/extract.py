@@ -24,6 +24,7 @@ from homerank import schemas
 from homerank.functions import json_values as J
 from homerank.functions import text
 from homerank.operators.joins import broadcast_if_small
+from homerank.session import stage
 
 
 # Opening tag of the state script: a <script> element whose id attribute is
@@ -357,6 +358,37 @@ def page_elements(pages: DataFrame, with_details: bool = False) -> DataFrame:
     return typed(exploded, PAGE_COLUMNS, with_details).select(*out_cols)
 
 
+def dedupe_pages(elements: DataFrame) -> DataFrame:
+    """Drop the rows of landed copies of a page and add the page's ``yields``
+    (it has a kept element).  Both are windows over one hash exchange on
+    page_id, and a window partition is one page's elements."""
+    page = Window.partitionBy("page_id")
+    copies = Window.partitionBy("page_id", "pos").orderBy("fetched_at")
+    return (elements.repartition("page_id")
+            .withColumn("_copy", F.row_number().over(copies))
+            .where(F.col("_copy") == 1)
+            .drop("_copy")
+            .withColumn("yields", F.max("kept").over(page)))
+
+
+def walk_runs(deduped: DataFrame) -> DataFrame:
+    """Per walk whose page 1 yields: ``_m``, the last page of the unbroken
+    run of yielding pages 1, 2, …, m.
+
+    Works on one row per yielding page: a run ends at page p when page p+1
+    does not yield (an anti-join on (walk, page number)), and m is the
+    smallest run end of a walk (an aggregate with map-side combining).  No
+    step gathers a whole walk in one task.
+    """
+    yielding = (deduped.where(F.col("yields") & (F.col("pos") == 0) & (F.col("page_no") >= 1))
+                .select(*WALK_COLUMNS, "page_no").distinct())
+    successors = yielding.select(*WALK_COLUMNS, (F.col("page_no") - 1).alias("page_no"))
+    ends = yielding.join(successors, WALK_COLUMNS + ["page_no"], "left_anti")
+    starts = yielding.where(F.col("page_no") == 1).select(*WALK_COLUMNS)
+    return (ends.join(starts, WALK_COLUMNS, "left_semi")
+            .groupBy(*WALK_COLUMNS).agg(F.min("page_no").alias("_m")))
+
+
 def apply_walk_rule(elements: DataFrame) -> DataFrame:
     """The page-walk rule on typed element rows.
 
@@ -365,32 +397,18 @@ def apply_walk_rule(elements: DataFrame) -> DataFrame:
     yields).  A page without elements never yields, so for the rule it is
     the same as a missing page and needs no row.
 
-    The rule runs as window functions that share one hash exchange on the
-    walk key: copies of a page are dropped per (walk, page_id, pos);
-    ``yields`` is a max per page; the longest run 1, 2, …, m of yielding
-    page numbers is found with a dense rank per walk.  A walk is bounded by
-    the site's pagination, so no window partition grows with the data.
+    The deduplicated rows are staged once as a table: the per-walk runs are
+    computed from it, and the run table — one row per walk — is joined back
+    through a size-checked broadcast, so the element rows shuffle only once
+    (on page_id) and a long walk never lands in a single task.
     """
-    walk = Window.partitionBy(*WALK_COLUMNS)
-    page = Window.partitionBy(*WALK_COLUMNS, "page_id")
-    copies = Window.partitionBy(*WALK_COLUMNS, "page_id", "pos").orderBy("fetched_at")
-    counted = F.col("yields") & (F.col("page_no") >= 1)
-    run = Window.partitionBy(*WALK_COLUMNS, counted).orderBy("page_no")
-
-    deduped = (elements.repartition(*WALK_COLUMNS)
-               .withColumn("_copy", F.row_number().over(copies))
-               .where(F.col("_copy") == 1)
-               .drop("_copy")
-               .withColumn("yields", F.max("kept").over(page)))
-    in_run = counted & (F.dense_rank().over(run) == F.col("page_no"))
-    with_run = (deduped.withColumn("_in_run", in_run)
-                .withColumn("_m", F.coalesce(F.max(F.when(F.col("_in_run"), F.col("page_no"))).over(walk),
-                                             F.lit(0))))
-    walked = (F.col("page_no") < 1) | (F.col("page_no") <= F.col("_m") + 1)
-    return (with_run
+    deduped = stage(dedupe_pages(elements), "walk-elements")
+    runs = broadcast_if_small(walk_runs(deduped))
+    walked = (F.col("page_no") < 1) | (F.col("page_no") <= F.coalesce(F.col("_m"), F.lit(0)) + 1)
+    return (deduped.join(runs, WALK_COLUMNS, "left")
             .withColumn("walked", walked)
             .withColumn("used", walked & F.col("yields"))
-            .drop("_in_run", "_m"))
+            .drop("_m"))
 
 
 def walked_elements(pages: DataFrame, with_details: bool = False) -> DataFrame:

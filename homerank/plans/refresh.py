@@ -13,7 +13,6 @@ list is never touched.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
@@ -108,11 +107,9 @@ class Refresher:
         self.spark = tables.spark
 
     def _stage_elements(self, crawl_id: int) -> DataFrame:
-        """Extract the crawl once and stage the element rows as a table."""
-        walked = extract.walked_elements(pages_of(self.tables, [crawl_id]))
-        path = f"{self.store.root}/_staging/{crawl_id}-{uuid.uuid4().hex[:12]}"
-        walked.write.parquet(path)
-        return self.spark.read.parquet(path)
+        """Extract the crawl's element rows (staged once as a table by the
+        walk rule, so the jobs below read them without recomputing)."""
+        return extract.walked_elements(pages_of(self.tables, [crawl_id]))
 
     def refresh(self, crawl_id: int | None = None, stop_after: str | None = None) -> RefreshResult:
         """Refresh the snapshots from ``crawl_id`` (default: latest finished)."""
