@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homerank.functions.numeric import round2_half_even
-from homerank.operators.joins import MAX_BROADCAST_ROWS, fits
+from homerank.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, fits
 from homerank.session import stage
 
 
@@ -69,24 +69,68 @@ def relative_scores_window(df: DataFrame, groups: list[str], factors: list[Facto
     return out.drop("_n", "_r", "_m")
 
 
-def score_table(df: DataFrame, groups: list[str], factors: list[Factor]) -> DataFrame:
+# A (group, factor) with more distinct values than this is ranked by a
+# range-partitioned sort instead of a single window partition.
+MAX_WINDOW_VALUES = 2_000_000
+
+
+def dense_ranks(distinct: DataFrame, keys: list[str], value: str,
+                max_window_values: int = MAX_WINDOW_VALUES) -> DataFrame:
+    """``_r``: dense rank of ``value`` (ascending) within ``keys``, on a table
+    with one row per (keys, value) and no null values.
+
+    Most groups are ranked with a window per group.  Groups with more than
+    ``max_window_values`` values are ranked exactly without gathering them in
+    one task: the rows are range-partitioned on (keys, value), numbered
+    within each (partition, group) run, and each run's numbers are offset by
+    the sizes of the same group's runs in earlier partitions — a small table
+    of one row per (partition, big group).
+    """
+    sizes = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nv"))
+    big = sizes.where(F.col("_nv") > max_window_values).select(*keys)
+    ordered = Window.partitionBy(*keys).orderBy(value)
+    if big.limit(1).count() == 0:
+        return distinct.withColumn("_r", F.row_number().over(ordered))
+    big_keys = broadcast_if_small(big)
+    small_part = (distinct.join(big_keys, keys, "left_anti")
+                  .withColumn("_r", F.row_number().over(ordered)))
+    parts = distinct.sparkSession.sparkContext.defaultParallelism * 4
+    spread_rows = (distinct.join(big_keys, keys, "left_semi")
+                   .repartitionByRange(parts, *keys, value)
+                   .withColumn("_pid", F.spark_partition_id()))
+    local = spread_rows.withColumn(
+        "_lr", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(value)))
+    runs = local.groupBy("_pid", *keys).agg(F.max("_lr").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    # At most (range partitions × big groups) rows, both bounded above.
+    big_part = (local.join(F.broadcast(offsets), ["_pid", *keys])
+                .withColumn("_r", F.col("_off") + F.col("_lr"))
+                .drop("_pid", "_lr", "_off"))
+    return small_part.unionByName(big_part)
+
+
+def score_table(df: DataFrame, groups: list[str], factors: list[Factor],
+                max_window_values: int = MAX_WINDOW_VALUES) -> DataFrame:
     """One row per (group, factor index ``f``, directed value ``k``) with its
     score; ``k`` is null for the null value of a factor."""
     items = F.array(*[
         F.struct(F.lit(i).alias("f"), _directed(F.col(f.column), f.higher_is_better).alias("k"))
         for i, f in enumerate(factors)
     ])
+    keys = [*groups, "f"]
     distinct = (df.select(*groups, F.inline(items))
-                .groupBy(*groups, "f", "k")
+                .groupBy(*keys, "k")
                 .agg(F.count(F.lit(1)).alias("_rows")))
-    per_factor = Window.partitionBy(*groups, "f")
-    ordered = per_factor.orderBy(F.col("k").asc_nulls_last())
-    return (distinct
-            .withColumn("_n", F.sum("_rows").over(per_factor))
-            .withColumn("_m", F.count("k").over(per_factor))
-            .withColumn("_r", F.when(F.col("k").isNotNull(), F.dense_rank().over(ordered)))
-            .select(*groups, "f", "k",
-                    _score(F.col("_n"), F.col("_m"), F.col("_r"), F.col("k")).alias("score")))
+    stats = distinct.groupBy(*keys).agg(F.sum("_rows").alias("_n"), F.count("k").alias("_m"))
+    ranked = dense_ranks(distinct.where(F.col("k").isNotNull()).select(*keys, "k"), keys, "k",
+                         max_window_values)
+    nulls = distinct.where(F.col("k").isNull()).select(*keys, "k", F.lit(None).cast("int").alias("_r"))
+    st = stats.select(*[F.col(k).alias(f"_s{j}") for j, k in enumerate(keys)], "_n", "_m")
+    cond = [F.col(k).eqNullSafe(F.col(f"_s{j}")) for j, k in enumerate(keys)]
+    return (ranked.unionByName(nulls)
+            .join(st, cond, "inner")
+            .select(*keys, "k", _score(F.col("_n"), F.col("_m"), F.col("_r"), F.col("k")).alias("score")))
 
 
 def relative_scores_distinct(df: DataFrame, groups: list[str], factors: list[Factor],

@@ -128,3 +128,17 @@ def test_legacy_scores_bounded(spark):
     for r in got:
         assert r["v1_total"] is None or r["v1_total"] <= 73.5
         assert 0 <= r["v1_lot"] <= 10 and 0 <= r["v1_basement"] <= 5
+
+
+def test_split_ranking_of_big_groups_is_exact(spark):
+    import random
+    from homerank.operators.relative_score import dense_ranks
+    rng = random.Random(5)
+    data = [("hot", rng.randint(0, 5000)) for _ in range(4000)] + [
+        (f"g{i % 7}", rng.randint(0, 50)) for i in range(500)]
+    df = spark.createDataFrame(data, "g string, v int").distinct()
+    split = {(r["g"], r["v"]): r["_r"] for r in dense_ranks(df, ["g"], "v", max_window_values=100).collect()}
+    whole = {(r["g"], r["v"]): r["_r"] for r in dense_ranks(df, ["g"], "v").collect()}
+    assert split == whole
+    hot = sorted(v for g, v in whole if g == "hot")
+    assert [whole[("hot", v)] for v in hot] == list(range(1, len(hot) + 1))
