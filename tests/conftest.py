@@ -14,8 +14,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from homerank.session import JOB_CONF  # noqa: E402
-
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 
@@ -27,6 +25,8 @@ def data_dir(name: str) -> str:
 def spark():
     from pyspark.sql import SparkSession
 
+    from homerank.session import JOB_CONF
+
     builder = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.driver.memory", "8g"))
