@@ -93,17 +93,42 @@ def linear_decay(distance_km: Column, max_km: float) -> Column:
     return F.when(F.isnan(distance_km) | (distance_km >= max_km), F.lit(0.0)).otherwise(score)
 
 
-def best_decayed_score(lat: Column, lon: Column, pts: AttachedPoints, arr: Column, max_km: float,
-                       weight=None) -> Column:
+def _haversine_sql(lat: str, lon: str, p_lat: str, p_lon: str) -> str:
+    """SQL text of :func:`haversine_km` with the same operation order."""
+    phi1, lam1 = f"radians({lat})", f"radians({lon})"
+    phi2, lam2 = f"radians({p_lat})", f"radians({p_lon})"
+    a = (f"(pow(sin(({phi2} - {phi1}) / 2), 2) + "
+         f"cos({phi1}) * cos({phi2}) * pow(sin(({lam2} - {lam1}) / 2), 2))")
+    return f"(2.0D * asin(sqrt({a})) * {EARTH_RADIUS_KM!r}D)"
+
+
+def _decay_sql(distance: str, max_km: float) -> str:
+    return (f"(CASE WHEN isnan({distance}) OR {distance} >= {max_km!r}D THEN 0.0D "
+            f"ELSE 10.0D * (1.0D - {distance} / {max_km!r}D) END)")
+
+
+def best_decayed_score(lat: str, lon: str, pts: AttachedPoints, arr: str, max_km: float,
+                       weight: str | None = None) -> Column:
     """Largest linear-decay score over all points, starting from 0.
-    ``weight(point)`` optionally scales each point's score."""
+
+    ``lat``, ``lon`` and ``arr`` name columns (``arr`` holds the attached
+    points); ``weight`` optionally names a point field that scales each
+    point's score.  With few points the expression is written out per point
+    as SQL text (plain generated code, built in one call); with many it runs
+    as an array lambda.
+    """
+    if pts.count <= MAX_UNROLLED_POINTS:
+        terms = []
+        for i in range(pts.count):
+            p = f"{arr}[{i}]"
+            term = _decay_sql(_haversine_sql(lat, lon, f"{p}.lat", f"{p}.lon"), max_km)
+            terms.append(f"{p}.{weight} * {term}" if weight else term)
+        return F.expr(f"greatest(0.0D{''.join(', ' + t for t in terms)})")
+
     def one(p):
-        s = linear_decay(haversine_km(lat, lon, p["lat"], p["lon"]), max_km)
-        return s if weight is None else weight(p) * s
-    per_point = pts.each(arr, one)
-    if isinstance(per_point, list):
-        return F.greatest(F.lit(0.0), *per_point) if per_point else F.lit(0.0)
-    return F.aggregate(per_point, F.lit(0.0), lambda acc, s: F.greatest(acc, s))
+        s = linear_decay(haversine_km(F.col(lat), F.col(lon), p["lat"], p["lon"]), max_km)
+        return s if weight is None else p[weight] * s
+    return F.aggregate(F.transform(F.col(arr), one), F.lit(0.0), lambda acc, s: F.greatest(acc, s))
 
 
 def _cell_size_deg(max_km: float, max_abs_lat: float) -> tuple[float, float]:

@@ -17,6 +17,8 @@ VARIANT values and read with ``variant_get``; no Python UDF is involved.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,6 +171,7 @@ def _field(key: str) -> Column:
     return F.col("f")[key]
 
 
+@functools.cache
 def _primitives(with_details: bool = False) -> dict[str, Column]:
     """Per-key values read from the ``f`` struct (see ``J.fields``)."""
     out = {
@@ -202,6 +205,7 @@ def _primitives(with_details: bool = False) -> dict[str, Column]:
     return out
 
 
+@functools.cache
 def _validated() -> dict[str, Column]:
     """Address split and the bad-value test, on the primitive columns."""
     bad = (F.col("_ou_present") & F.col("_ou").isNull()) | F.col("_images_null")
@@ -219,6 +223,7 @@ def _validated() -> dict[str, Column]:
     return out
 
 
+@functools.cache
 def _finished() -> dict[str, Column]:
     """Final typed columns: defaults for missing keys, nulls for bad rows."""
     bad = F.col("bad_value")
@@ -261,6 +266,8 @@ def typed(rows: DataFrame, keep: list[str], with_details: bool = False) -> DataF
     the previous one's columns, so every key is looked up and every test is
     evaluated once per element.
     """
+    # The column expressions are built once per process and reused: they are
+    # unresolved expressions, and building them is thousands of JVM calls.
     keys = LISTING_KEYS + (DETAIL_KEYS if with_details else [])
     s1 = rows.select(*keep, "e", J.fields(F.col("e"), keys).alias("f"))
     prim = _primitives(with_details)

@@ -66,7 +66,8 @@ def prepared(tables: Tables, crawl_ids: list[int] | None = None) -> DataFrame:
 def scored(tables: Tables, crawl_ids: list[int] | None = None,
            groups: list[str] | None = None) -> DataFrame:
     """score_listings rows: every extracted row, scored within its crawl.
-    The extracted rows are materialized first: scoring reads them twice
-    (the relative-score table and the rows it is joined back to)."""
-    return score.score(materialize(extracted(tables, crawl_ids)), tables.postal_areas,
+    Scoring reads the extracted rows twice (the relative-score table and the
+    rows it is joined back to); both reads start from the element table the
+    walk rule wrote, so extraction is not repeated."""
+    return score.score(extracted(tables, crawl_ids), tables.postal_areas,
                        tables.transit_stops, groups)

@@ -118,7 +118,7 @@ def with_station_score(df: DataFrame, transit_stops: DataFrame,
                             F.when(located(lat, lon), numeric.round2_exact(F.coalesce(F.col("_best"), F.lit(0.0))))
                             .otherwise(F.lit(0.0)))
                 .drop("_best"))
-    best = nearest_point.best_decayed_score(lat, lon, stops, F.col("_stops"), MAX_STATION_KM)
+    best = nearest_point.best_decayed_score("latitude", "longitude", stops, "_stops", MAX_STATION_KM)
     return (df.withColumn("_stops", stops.column)
             .withColumn("_best", best)
             .withColumn("score_train_distance", rounded_station_score(F.col("_best"), lat, lon))
