@@ -23,6 +23,7 @@ from homerank.operators.joins import broadcast_if_small
 from homerank.operators.keyed import first_by_key, latest_by_key
 from homerank.plans import extract, score
 from homerank.plans.listings import EXTRACTION_ORDER, extraction_order, pages_of
+from homerank.session import stage
 from homerank.sources.store import SnapshotStore
 from homerank.sources.tables import Tables
 
@@ -131,8 +132,11 @@ class Refresher:
         if stop_after == "raw_published":
             raise RefreshStopped(stop_after)
 
-        scored_rows = score.score(kept, self.tables.postal_areas, self.tables.transit_stops)
-        snapshot = snapshot_rows(scored_rows.select(*schemas.names(schemas.SCORED), *EXTRACTION_ORDER))
+        # Scored once and staged: the snapshot and the top-five report both
+        # read the staged rows.
+        scored_rows = stage(score.score(kept, self.tables.postal_areas, self.tables.transit_stops)
+                            .select(*schemas.names(schemas.SCORED), *EXTRACTION_ORDER), "scored-rows")
+        snapshot = snapshot_rows(scored_rows)
         if stop_after == "scored_written":
             # Write the rows as a commit would, but stop before the version
             # becomes visible: the folder never gets its commit marker.
