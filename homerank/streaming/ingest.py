@@ -17,31 +17,31 @@ micro-batch (``foreachBatch``) does, in order:
    recomputed over all raw rows of that zip (grouped by zip code alone), and
    the zip's rows in the scored table are replaced.
 
-Raw and scored tables are published as new versions of a
-:class:`~homerank.sources.store.SnapshotStore`, atomically; the stream's
-progress is in its checkpoint folder, so a stopped stream resumes where it
-left off and a batch that was being written when it stopped is replayed.
+Raw and scored tables are partitioned by a hash bucket of the listing key
+and a batch rewrites only the buckets it touched.  The stream's progress is
+in its checkpoint folder, so a stopped stream resumes where it left off; a
+batch that was being written when it stopped is replayed, and since every
+step rebuilds its output from the stored state and the batch's staged
+elements, replaying it gives the same tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from homerank import schemas
 from homerank.operators.joins import broadcast_if_small
 from homerank.operators.keyed import latest_by_key
 from homerank.plans import extract, score
-from homerank.sources.store import SnapshotStore
+from homerank.session import stage
 from homerank.sources.tables import Tables
 
 class IngestStopped(RuntimeError):
     """Raised inside a micro-batch to stop the stream on purpose."""
 
 
-RAW = "raw_listings"
-SCORED = "scored_listings"
-STAGED = "staged_elements"
 
 RAW_COLUMNS = (schemas.names(schemas.LISTING)
                + ["crawl_id", "page_id", "pos", "fetched_at", "crawl_zip_code"])
@@ -53,34 +53,77 @@ def typed_elements(pages: DataFrame) -> DataFrame:
     return extract.page_elements(pages).drop("element")
 
 
-class IncrementalIngest:
-    """One streaming ingest with its tables and checkpoint under ``root``."""
+# Raw and scored rows are stored in this many buckets of the listing key, so
+# that a micro-batch rewrites only the buckets it touches.
+KEY_BUCKETS = 64
+BUCKET = "key_bucket"
+
+
+def key_bucket(key: str = "ouId", buckets: int = KEY_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
 
-    def __init__(self, tables: Tables, root: str, max_files_per_trigger: int | None = None):
+class IncrementalIngest:
+    """One streaming ingest with its tables and checkpoint under ``root``.
+
+    The raw and scored tables are Parquet tables partitioned by a hash
+    bucket of the listing key and written with dynamic partition overwrite:
+    a micro-batch replaces only the buckets holding keys it changed (for the
+    scored table: keys of the zips it re-scores).  A key never changes
+    bucket and is never removed, so every bucket that is rewritten keeps at
+    least one row.
+    """
+
+    def __init__(self, tables: Tables, root: str, max_files_per_trigger: int | None = None,
+                 key_buckets: int = KEY_BUCKETS):
         self.tables = tables
         self.spark = tables.spark
         self.root = root.rstrip("/")
-        self.store = SnapshotStore(self.spark, f"{self.root}/tables")
+        self.raw_path = f"{self.root}/raw"
+        self.scored_path = f"{self.root}/scored"
+        self.touched_root = f"{self.root}/touched"
         self.checkpoint = f"{self.root}/checkpoint"
         self.staged_root = f"{self.root}/staged"
         self.max_files_per_trigger = max_files_per_trigger
+        self.key_buckets = key_buckets
 
     # -- tables -------------------------------------------------------------
 
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+        full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+        if not self._exists(path):
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(path)
+
+    def _write(self, df: DataFrame, path: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(path))
+
     def raw(self) -> DataFrame:
-        return self.store.read(RAW, _raw_schema())
+        return self._read(self.raw_path, _raw_schema()).drop(BUCKET)
 
     def scored(self) -> DataFrame:
-        return self.store.read(SCORED, _scored_schema())
-
-    def _staged(self) -> DataFrame | None:
-        path = self.staged_root
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return None
-        return self.spark.read.parquet(path)
+        return self._read(self.scored_path, _scored_schema()).drop(BUCKET)
+
+    def _staged(self) -> DataFrame:
+        return self.spark.read.parquet(self.staged_root)
+
+    def _touched_zips(self, current: DataFrame, epoch_id: int) -> DataFrame:
+        """Zips this batch must re-score.  The first attempt records them
+        under the batch id; a replay adds the recorded ones, so a zip a
+        listing moved away from is still re-scored after a crash between
+        the raw and the scored write."""
+        path = f"{self.touched_root}/batch={epoch_id}"
+        if not self._exists(path):
+            current.write.parquet(path)
+            return self.spark.read.schema(current.schema).parquet(path)
+        recorded = self.spark.read.schema(current.schema).parquet(path)
+        return stage(current.unionByName(recorded).distinct(), "ingest-touched")
 
     # -- one micro-batch ----------------------------------------------------
 
@@ -97,27 +140,34 @@ class IncrementalIngest:
             "crawl_id", F.col("started_at").alias("loaded_at_utc")))
         kinds = broadcast_if_small(self.tables.property_kinds.select(
             F.col("kind_id").alias("property_type"), F.lower("name").alias("property_type_name")))
-        candidates = (kept.join(runs, "crawl_id", "inner").join(kinds, "property_type", "left")
-                      .withColumn("property_type_id", F.col("property_type"))
-                      .select(*RAW_COLUMNS))
-        stored = self.raw()
+        candidates = stage(kept.join(runs, "crawl_id", "inner").join(kinds, "property_type", "left")
+                           .withColumn("property_type_id", F.col("property_type"))
+                           .select(*RAW_COLUMNS)
+                           .withColumn(BUCKET, key_bucket("ouId", self.key_buckets)), "ingest-candidates")
+        # At most key_buckets rows.
+        buckets = F.broadcast(candidates.select(BUCKET).distinct())
+        stored = self._read(self.raw_path, _raw_schema()).join(buckets, BUCKET, "left_semi")
         union = stored.unionByName(candidates)
         precedence = [F.col("loaded_at_utc"), F.col("crawl_id"),
                       -F.unix_micros(F.col("fetched_at").cast("timestamp")),
                       -F.col("page_id"), -F.col("pos")]
-        merged = latest_by_key(union, ["ouId"], precedence)
-        changed_keys = candidates.select("ouId").distinct()
-        touched_zips = (union.join(changed_keys, "ouId", "left_semi")
-                        .select("zip_code").distinct())
-        raw_path = self.store.publish(RAW, merged.select(*RAW_COLUMNS))
-        raw_now = self.spark.read.parquet(raw_path)
-
-        zips = broadcast_if_small(touched_zips)
-        to_score = raw_now.join(zips, "zip_code", "left_semi")
-        rescored = score.score(to_score, self.tables.postal_areas, self.tables.transit_stops,
-                               groups=["zip_code"]).select(*SCORED_COLUMNS)
-        kept_scores = self.scored().join(zips, "zip_code", "left_anti")
-        self.store.publish(SCORED, kept_scores.unionByName(rescored).select(*SCORED_COLUMNS))
+        merged = stage(latest_by_key(union, ["ouId"], precedence), "ingest-merged")
+        changed = candidates.select("ouId").distinct()
+        zips = self._touched_zips(union.join(changed, "ouId", "left_semi").select("zip_code").distinct(),
+                                  epoch_id)
+        self._write(merged.select(*RAW_COLUMNS, BUCKET), self.raw_path)
+
+        to_score = self.raw().join(broadcast_if_small(zips), "zip_code", "left_semi")
+        rescored = stage(score.score(to_score, self.tables.postal_areas, self.tables.transit_stops,
+                                     groups=["zip_code"])
+                         .select(*SCORED_COLUMNS)
+                         .withColumn(BUCKET, key_bucket("ouId", self.key_buckets)), "ingest-rescored")
+        affected = F.broadcast(rescored.select(BUCKET).unionByName(candidates.select(BUCKET)).distinct())
+        carried = (self._read(self.scored_path, _scored_schema())
+                   .join(affected, BUCKET, "left_semi")
+                   .join(rescored.select("ouId"), "ouId", "left_anti"))
+        new_buckets = stage(carried.unionByName(rescored), "ingest-scored")
+        self._write(new_buckets.select(*SCORED_COLUMNS, BUCKET), self.scored_path)
 
     # -- driving the stream -------------------------------------------------
 
@@ -166,7 +216,6 @@ class IncrementalIngest:
 
 
 def _raw_schema():
-    from pyspark.sql import types as T
     return T.StructType(schemas.LISTING.fields + [
         T.StructField("crawl_id", T.LongType()), T.StructField("page_id", T.LongType()),
         T.StructField("pos", T.IntegerType()), T.StructField("fetched_at", T.TimestampNTZType()),
@@ -174,5 +223,4 @@ def _raw_schema():
 
 
 def _scored_schema():
-    from pyspark.sql import types as T
     return T.StructType(schemas.SCORED.fields + [T.StructField("crawl_id", T.LongType())])
