@@ -405,12 +405,13 @@ def apply_walk_rule(elements: DataFrame) -> DataFrame:
     the same as a missing page and needs no row.
 
     The deduplicated rows are staged once as a table: the per-walk runs are
-    computed from it, and the run table — one row per walk — is joined back
-    through a size-checked broadcast, so the element rows shuffle only once
+    computed from it (and staged too, so later jobs do not recompute them),
+    and the run table — one row per walk — is joined back through a
+    size-checked broadcast, so the element rows shuffle only once
     (on page_id) and a long walk never lands in a single task.
     """
     deduped = stage(dedupe_pages(elements), "walk-elements")
-    runs = broadcast_if_small(walk_runs(deduped))
+    runs = broadcast_if_small(stage(walk_runs(deduped), "walk-runs"))
     walked = (F.col("page_no") < 1) | (F.col("page_no") <= F.coalesce(F.col("_m"), F.lit(0)) + 1)
     return (deduped.join(runs, WALK_COLUMNS, "left")
             .withColumn("walked", walked)
