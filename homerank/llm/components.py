@@ -1,0 +1,41 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from homerank.session import stage
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Join each node's larger neighbours to its smallest one."""
+    both = edges.select("a", "b").union(edges.select("b", "a"))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .where("a <> b").distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Join each node and its smaller neighbours to the smallest one."""
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    return (down.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .union(least.select("a", "m")).where("a <> b").distinct())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (a, b); the component is
+    its smallest node.  Edges are replaced by ones to smaller nodes until all
+    components are stars; each round is written out, so lineage stays short."""
+    edges = stage(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                  .distinct(), "edges")
+    before = None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+        edges = stage(_small_star(_large_star(edges)), "edges")
+    return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            .union(edges.select("b", "b").distinct()))
