@@ -40,28 +40,31 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# One folder per running application, found once.
+_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """This application's folder under the one that ``spark.checkpoint.dir`` names.
 
-    On a cluster this setting must name storage every executor can reach.  It
-    is set here only when it is unset and Spark runs in local mode (tests and
-    development); then a fresh local folder is created for this session.
+    On a cluster this setting must name storage every executor can reach.  Where
+    it is unset and Spark runs in local mode (tests and development), a fresh
+    local folder takes its place.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="homerank-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    app = spark.sparkContext.applicationId
+    if app not in _ROOTS:
+        root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        if not root:
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+            root = tempfile.mkdtemp(prefix="homerank-")
+        _ROOTS[app] = f"{root.rstrip('/')}/homerank-{app}-{uuid.uuid4().hex[:8]}"
+    return _ROOTS[app]
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/homerank/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stage(df, name: str = "stage"):
