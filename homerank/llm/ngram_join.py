@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homerank.llm.components import connected_components
-from homerank.llm.words import WordHashes, batches, mixed, texts, window_hashes
+from homerank.llm.words import WordHashes, batches, texts, window_hashes
 from homerank.operators.joins import broadcast_if_small
 from homerank.session import stage
 
@@ -39,6 +39,8 @@ FREQUENT = 32
 #: Smaller sets index frequent n-grams alone as well.
 SMALL = 5
 BLOCK = 768
+#: Odd factors that make one number of two.
+PAIR = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
 def shingles(text: bytes, hashes: WordHashes, size: int) -> np.ndarray:
@@ -91,8 +93,7 @@ def index_entries(n: int, counted: int, shared: list[tuple[int, int]], percent:
                 continue
             group = members[token % number]
             for other in group:
-                pair = np.array([token ^ level, other], np.uint64)
-                entries.add(int(mixed(pair)[0] * np.uint64(3) & np.uint64(2**64 - 1)) ^ other)
+                entries.add((token * PAIR[0] + other * PAIR[1] + level) % 2**64)
             have += len(group) > 0
             group.append(token)
         short |= have < enough
@@ -276,3 +277,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.coalesce("component", "first", "doc_id").alias("component_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
+
+
+def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document, the one of smallest doc_id, of each group of
+    similar ones."""
+    gone = similar_documents(docs, size, percent).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(broadcast_if_small(stage(gone, "similar"), 1_000_000), "doc_id", "left_anti").select(docs.columns)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homerank.llm import exact_dedup, line_dedup, ngram_join, packing, repeats, toxicity
+from homerank.llm import (exact_dedup, graph_search, lattice_score, line_dedup, ngram_join, packing,
+                          personal_data, piece_encoding, repeats, toxicity)
 
 #: Texts with this toxicity score or more count as toxic.
 TOXIC = 0.3
@@ -66,3 +67,35 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages that stand earlier."""
     return repeats.remove_repeats(documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    return graph_search.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document; a seventh is held out of training."""
+    docs, held_out = documents(spark, data_dir), share(7) == 2
+    return (lattice_score.score_documents(docs, ~held_out, vocabulary("piece_bpe_32k.model"))
+            .withColumn("held_out", held_out)
+            .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in pieces, with merge-dropout, and whether they decode to it."""
+    path, docs = vocabulary("piece_bpe_32k.model"), documents(spark, data_dir)
+    return piece_encoding.encode_and_check(docs, path, dropout=0.1, seed=1)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, as ``kind:start:end`` lists."""
+
+    def listed(column: str) -> Column:
+        return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return personal_data.find_personal_data(documents(spark, data_dir)).select(
+        "doc_id", *[F.size(F.filter("strict", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
+                    for kind in personal_data.KINDS],
+        F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -270,3 +270,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 20_000) -
                  pa.array([e for _, e in found], pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double, evidence array<long>")
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float, examples: int = 20_000) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text scores below ``threshold``."""
+    model = docs.sparkSession.sparkContext.broadcast(learn(docs, labels, examples))
+
+    def select(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, index = model.value
+        for part in batches(source):
+            keep = [index.score(*vocabulary.vector(text))[0] < threshold for text in part["text"].to_pylist()]
+            yield part.filter(pa.array(keep, pa.bool_()))
+
+    return docs.mapInArrow(select, docs.schema)
