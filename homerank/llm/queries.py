@@ -95,7 +95,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(column: str) -> Column:
         return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
+    kinds = F.transform("strict", lambda s: s.kind)
     return personal_data.find_personal_data(documents(spark, data_dir)).select(
-        "doc_id", *[F.size(F.filter("strict", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
+        "doc_id", *[(F.size("strict") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
                     for kind in personal_data.KINDS],
         F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans"))
