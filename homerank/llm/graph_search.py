@@ -93,15 +93,17 @@ def prune(vectors: np.ndarray, own: np.ndarray, proposed: np.ndarray, degree: in
 
 
 def build_graph(vectors: np.ndarray, degree: int = 24, width: int = 56, relax: float = 1.2, seed: int = 7) -> Graph:
-    """Vectors are added in random order, a batch at a time; a row has room for
+    """Vectors are added in random order, in batches that grow with the graph; a row has room for
     twice ``degree`` edges and is pruned when it is full."""
     random = np.random.default_rng(seed)
     n = len(vectors)
     graph = Graph(vectors, np.full((n, 2 * degree), NONE), np.sort(random.permutation(n)[:max(1, int(n ** 0.5) * 2)]))
     graph.neighbours[:, :4] = random.integers(0, n, (n, 4))
     order = random.permutation(n)
-    for start in range(0, n, 512):
-        own = order[start:start + 512]
+    start = 0
+    while start < n:
+        own = order[start:start + min(512, max(16, start // 4))]
+        start += len(own)
         found, _ = beam_search(graph, vectors[own], width)
         proposed = np.concatenate([found, own[random.integers(0, len(own), (len(own), 8))], graph.neighbours[own]], axis=1)
         chosen = prune(vectors, own, proposed, degree, relax)

@@ -33,9 +33,14 @@ class PieceLattice:
     """All segmentations of words into ``pieces`` (bytes), any single byte included."""
 
     def __init__(self, pieces: list[bytes], scores: np.ndarray):
-        codes = np.array([self.code(p) for p in pieces], np.uint64)
+        # Beginnings of pieces are in the table, too: where letters match none,
+        # no longer piece can match either.
+        numbers = dict.fromkeys((p[:k] for p in pieces for k in range(1, len(p))), -1)
+        numbers |= {p: i for i, p in enumerate(pieces)}
+        codes = np.array([self.code(p) for p in numbers], np.uint64)
         order = np.argsort(codes)
-        self.codes, self.numbers, self.scores = codes[order], order, scores[order]
+        self.codes, self.numbers = codes[order], np.array(list(numbers.values()))[order]
+        self.scores = np.where(self.numbers >= 0, scores[self.numbers], -np.inf)
         self.longest = max(map(len, pieces))
 
     @staticmethod
@@ -52,17 +57,21 @@ class PieceLattice:
         total = np.full((length + 1, count), -np.inf)
         total[0] = 0
         arcs = []
+        values = letters.astype(np.uint64) + np.uint64(1)
         for start in range(length):
-            code = np.zeros(count, np.uint64)
+            rows, code = np.arange(count), np.zeros(count, np.uint64)
             for end in range(start + 1, min(length, start + self.longest) + 1):
-                code = code * MULTIPLIER + (letters[:, end - 1].astype(np.uint64) + np.uint64(1))
+                code = code * MULTIPLIER + values[rows, end - 1]
                 at = np.searchsorted(self.codes, code)
                 at[at == len(self.codes)] = 0
-                rows = np.flatnonzero(self.codes[at] == code)
-                if len(rows):
-                    at = at[rows]
-                    total[end, rows] = np.logaddexp(total[end, rows], total[start, rows] + self.scores[at])
-                    arcs.append((start, end, rows, at))
+                same = self.codes[at] == code
+                rows, code, at = rows[same], code[same], at[same]
+                if not len(rows):
+                    break
+                piece = self.numbers[at] >= 0
+                own, at = rows[piece], at[piece]
+                total[end, own] = np.logaddexp(total[end, own], total[start, own] + self.scores[at])
+                arcs.append((start, end, own, at))
         return total, arcs
 
     def expected(self, total: np.ndarray, arcs: list[tuple], counts: np.ndarray, out: np.ndarray) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from homerank.operators.joins import broadcast_if_small
 from homerank.session import stage
@@ -46,7 +47,7 @@ def common_lines(docs: DataFrame, min_sites: int = 10, site: str = "source") ->
     return spread.where(clear).select("k1", "k2", "first").unionByName(counted.select("k1", "k2", "first"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def without_lines(text: pd.Series, dropped: pd.Series) -> pd.Series:
     def cut(text, dropped):
         if dropped is None:
