@@ -68,6 +68,13 @@ def beam_search(graph: Graph, queries: np.ndarray, width: int) -> tuple[np.ndarr
         beam[active] = np.where(np.isfinite(near[active]), beam[active], NONE)
 
 
+def once(rows: np.ndarray) -> np.ndarray:
+    """The rows sorted, with NONE in place of repeated numbers."""
+    rows = np.sort(rows, axis=1)
+    rows[:, 1:][rows[:, 1:] == rows[:, :-1]] = NONE
+    return rows
+
+
 def prune(vectors: np.ndarray, own: np.ndarray, proposed: np.ndarray, degree: int, relax: float) -> np.ndarray:
     """Keep up to ``degree`` of the proposed neighbours of each vector: always
     the nearest left, and then drop those that ``relax`` times are closer to it."""
@@ -98,7 +105,7 @@ def build_graph(vectors: np.ndarray, degree: int = 24, width: int = 56, relax: f
     random = np.random.default_rng(seed)
     n = len(vectors)
     graph = Graph(vectors, np.full((n, 2 * degree), NONE), np.sort(random.permutation(n)[:max(1, int(n ** 0.5) * 2)]))
-    graph.neighbours[:, :4] = random.integers(0, n, (n, 4))
+    graph.neighbours[:, :4] = once(random.integers(0, n, (n, 4)))
     order = random.permutation(n)
     start = 0
     while start < n:
@@ -124,7 +131,7 @@ def add_back(graph: Graph, own: np.ndarray, chosen: np.ndarray, degree: int, rel
     back = np.full((len(ends), 2 * degree), NONE)
     fits = place < 2 * degree
     back[np.repeat(np.arange(len(ends)), counts)[fits], place[fits]] = sources[fits]
-    rows = np.concatenate([graph.neighbours[ends], back], axis=1)
+    rows = once(np.concatenate([graph.neighbours[ends], back], axis=1))
     full = (rows != NONE).sum(axis=1) > 2 * degree
     kept = np.take_along_axis(rows, np.argsort(rows == NONE, axis=1, kind="stable"), 1)[:, :2 * degree]
     graph.neighbours[ends] = kept
