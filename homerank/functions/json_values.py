@@ -21,6 +21,8 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # Variant scalar types that hold a JSON number.
 NUMBER_TYPE_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 DIGITS = r"^[0-9]+$"
+# A decimal number as text, white space around it allowed.
+NUMBER_PADDED = f"^{WHITE_SPACE_CLASS}*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?{WHITE_SPACE_CLASS}*$"
 SIGNED_DIGITS_PADDED = f"^{WHITE_SPACE_CLASS}*[+-]?[0-9]+{WHITE_SPACE_CLASS}*$"
 
 
@@ -60,7 +62,9 @@ def as_string(f: Column) -> Column:
 
 def as_double(f: Column) -> Column:
     """A JSON number or numeric string as DOUBLE; null when neither."""
-    return F.try_variant_get(f, "$", "double")
+    numeric = is_number(f) | (is_string(f) & as_string(f).rlike(NUMBER_PADDED))
+    return F.when(numeric, F.coalesce(F.try_variant_get(f, "$", "double"),
+                                      F.regexp_replace(as_string(f), WHITE_SPACE_CLASS, "").try_cast("double")))
 
 
 def as_int(f: Column) -> Column:
@@ -81,20 +85,18 @@ def lenient_integer(f: Column) -> Column:
     t = json_type(f)
     text = as_string(f)
     return (F.when(t.rlike(NUMBER_TYPE_PATTERN), F.try_variant_get(f, "$", "bigint"))
-            .when(t == "BOOLEAN", F.when(text == "true", F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
             .when((t == "STRING") & text.rlike(SIGNED_DIGITS_PADDED),
                   F.regexp_replace(text, r"[^0-9+-]", "").try_cast("bigint")))
 
 
 def truthy(f: Column) -> Column:
-    """Truth value as the source reads a flag: ``true``, a non-empty string or
-    a non-zero number are true; missing, null and everything else false."""
+    """Truth value as the source reads a flag: ``true`` and a non-empty string
+    are true; missing, null and everything else, numbers included, false."""
     t = json_type(f)
     text = as_string(f)
     return F.coalesce(
         F.when(t == "BOOLEAN", text == "true")
         .when(t == "STRING", F.length(text) > 0)
-        .when(t.rlike(NUMBER_TYPE_PATTERN), as_double(f) != 0)
         .otherwise(F.lit(False)),
         F.lit(False),
     )

@@ -8,7 +8,7 @@ no join, no shuffle, and the row partitioning is kept.
 
 For a point table too large to attach, :func:`decayed_score_grid` computes
 the distance-decay score exactly with an equi-join on grid cells: the score
-is zero beyond ``max_km``, so only points in the 3×3 cells around a row can
+is zero beyond ``max_km``, so only points in the cells around a row can
 contribute.
 """
 
@@ -131,35 +131,41 @@ def best_decayed_score(lat: str, lon: str, pts: AttachedPoints, arr: str, max_km
     return F.aggregate(F.transform(F.col(arr), one), F.lit(0.0), lambda acc, s: F.greatest(acc, s))
 
 
-def _cell_size_deg(max_km: float, max_abs_lat: float) -> tuple[float, float]:
-    km_per_deg_lat = math.pi * EARTH_RADIUS_KM / 180.0
-    lat_deg = max_km / km_per_deg_lat
-    lon_deg = max_km / (km_per_deg_lat * max(math.cos(math.radians(max_abs_lat)), 1e-6))
-    return lat_deg * 1.001, lon_deg * 1.001
+def _band_cells(band: Column, height: float) -> Column:
+    """How many cells a band of latitude has: each at least as wide as high,
+    measured at the edge nearest to a pole."""
+    edge = F.greatest(F.abs(band * height - 90), F.abs((band + 1) * height - 90))
+    return F.greatest(F.lit(1), F.floor(F.cos(F.radians(F.least(edge, F.lit(90.0)))) * (360 / height))).cast("long")
 
 
 def decayed_score_grid(rows: DataFrame, row_key: list[str], lat: str, lon: str,
-                       points: DataFrame, p_lat: str, p_lon: str, max_km: float,
-                       out: str, max_abs_lat: float = 80.0) -> DataFrame:
+                       points: DataFrame, p_lat: str, p_lon: str, max_km: float, out: str) -> DataFrame:
     """Exact best linear-decay score for a point table of any size.
 
-    Cells are at least ``max_km`` wide in both directions up to latitude
-    ``max_abs_lat``; each point is copied to its 3×3 neighbourhood, rows are
-    equi-joined on their own cell, and the best score per row is a grouped
-    max.  Rows with no point nearby score 0.
+    Bands of latitude are ``max_km`` high and cut into cells that close around
+    the globe.  Each point is copied to all cells of its own and the two
+    neighbouring bands that it can reach, rows are equi-joined on their own
+    cell, and the best score per row is a grouped max.  Rows with no point
+    nearby score 0.
     """
-    dlat, dlon = _cell_size_deg(max_km, max_abs_lat)
-    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"))
-                        for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    spread = (points.select(F.col(p_lat).alias("_plat"), F.col(p_lon).alias("_plon"),
-                            F.floor(F.col(p_lat) / dlat).alias("_ci"),
-                            F.floor(F.col(p_lon) / dlon).alias("_cj"))
-              .select("_plat", "_plon", "_ci", "_cj", F.inline(offsets))
-              .select("_plat", "_plon", (F.col("_ci") + F.col("a")).alias("_ci"),
-                      (F.col("_cj") + F.col("b")).alias("_cj")))
-    cells = rows.select(*row_key, lat, lon,
-                        F.floor(F.col(lat) / dlat).alias("_ci"), F.floor(F.col(lon) / dlon).alias("_cj"))
-    best = (cells.join(spread, ["_ci", "_cj"], "inner")
+    height = max_km / (math.pi * EARTH_RADIUS_KM / 180.0) * 1.001
+    band = F.floor((F.col(lat) + 90) / height)
+    near = (points.select(F.col(p_lat).cast("double").alias("_plat"), F.col(p_lon).cast("double").alias("_plon"))
+            .withColumn("_band", F.explode(F.sequence(F.floor((F.col("_plat") + 90) / height) - 1,
+                                                      F.floor((F.col("_plat") + 90) / height) + 1))))
+    cells = _band_cells(F.col("_band"), height)
+    edge = F.greatest(F.abs(F.col("_plat")), F.abs(F.col("_band") * height - 90), F.abs((F.col("_band") + 1) * height - 90))
+    # Farther apart in longitude than this, nothing in the band is within reach.
+    reach = F.lit(math.sin(max_km * 1.001 / (2 * EARTH_RADIUS_KM))) / F.greatest(
+        F.cos(F.radians(F.least(edge, F.lit(90.0)))), F.lit(1e-12))
+    width = 2 * F.degrees(F.asin(F.least(reach, F.lit(1.0))))
+    first = F.floor((F.col("_plon") - width + 180) * cells / 360)
+    last = F.least(F.floor((F.col("_plon") + width + 180) * cells / 360), first + cells - 1)
+    spread = near.select("_plat", "_plon", "_band", cells.alias("_cells"), F.explode(F.sequence(first, last)).alias("_at")).select(
+        "_plat", "_plon", "_band", F.pmod("_at", "_cells").alias("_cell"))
+    own = rows.select(*row_key, lat, lon, band.alias("_band")).withColumn("_cells", _band_cells(F.col("_band"), height))
+    own = own.withColumn("_cell", F.pmod(F.floor((F.col(lon) + 180) * F.col("_cells") / 360), F.col("_cells")))
+    best = (own.join(spread, ["_band", "_cell"], "inner")
             .groupBy(*row_key)
             .agg(F.max(linear_decay(haversine_km(F.col(lat), F.col(lon), F.col("_plat"), F.col("_plon")),
                                     max_km)).alias(out)))

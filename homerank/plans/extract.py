@@ -87,27 +87,28 @@ def with_page_keys(pages: DataFrame) -> DataFrame:
     })
 
 
-def _state_tag_position(html: Column) -> Column:
-    return F.regexp_instr(html, F.lit(STATE_ELEMENT))
+def _state_tag(html: Column) -> Column:
+    """The text of the opening tag, null without one."""
+    return F.regexp_substr(html, F.lit(STATE_ELEMENT))
 
 
 def has_state(html: Column) -> Column:
     """True when the HTML holds a script element with id ``app-state``."""
-    return F.coalesce(_state_tag_position(html) > 0, F.lit(False))
+    return F.coalesce(_state_tag(html).isNotNull(), F.lit(False))
 
 
 def state_text(html: Column) -> Column:
     """The state document: text of the first ``app-state`` script up to the
     next ``</script>``, trimmed, with ``&q;`` decoded.  Null without one.
 
-    The regular expression only locates the opening tag (a short scan of the
-    page head); the body, most of the page, is cut with plain index searches.
+    The regular expression only finds the opening tag (a short scan of the
+    page head); the body, most of the page, is cut with plain searches for
+    that text, which count letters alike whatever stands before it.
     """
-    start = _state_tag_position(html)
-    body_start = F.call_function("locate", F.lit(">"), html, start) + 1
-    rest = F.call_function("substring", html, body_start)
+    tag = _state_tag(html)
+    rest = F.call_function("substring", html, F.call_function("locate", tag, html) + F.length(tag))
     body = F.substring_index(rest, SCRIPT_END, 1)
-    return F.when(start > 0, F.replace(text.strip_space(body), F.lit(QUOTE_ENTITY), F.lit('"')))
+    return F.replace(text.strip_space(body), F.lit(QUOTE_ENTITY), F.lit('"'))
 
 
 def results_array(state: Column) -> Column:

@@ -16,7 +16,7 @@ from homerank.functions.numeric import coerce_whole, divide_or_infinity
 from homerank.operators import nearest_point
 from homerank.plans import extract, listings, reports, score, search, seen
 from homerank.plans import refresh as R
-from homerank.session import checkpoint_root, configure, scratch_path
+from homerank.session import checkpoint_root, configure, scratch_path, stage
 from homerank.sources.store import SnapshotStore
 from homerank.sources.tables import Tables
 from homerank.streaming.ingest import IncrementalIngest
@@ -377,27 +377,35 @@ def top_listings_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
         "zip_code", "ouId", "total_score", F.col("rank").alias("zip_rank"))
 
 
+def _merged_by_parts(spark: SparkSession, rows: DataFrame, crawl_runs: DataFrame, table: str,
+                     columns: list[str], parts: int = 2) -> DataFrame:
+    """Merge the crawls into one stored table by listing key, a part of them at
+    a time: each merge meets the rows that the parts before it left."""
+    store = _store(spark, "upsert")
+    order = ["fetched_at", "page_id", "pos"]
+    columns = columns + [c for c in order if c not in columns]
+    rows = stage(rows.select(*columns), "upsert-rows")
+    for part in range(parts):
+        new = rows.where(F.pmod("crawl_id", F.lit(parts)) == part)
+        if store.exists(table):
+            new = store.read(table, rows.schema).unionByName(new)
+        store.publish(table, R.latest_per_key(new, crawl_runs).select(*columns))
+    return store.read(table, rows.schema)
+
+
 def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crawl merged into one raw listings table by key, later crawls
     replacing earlier rows."""
     t = _tables(spark, data_dir)
-    rows = listings.extracted(t)
-    merged = R.latest_per_key(rows, t.crawl_runs)
     cols = schemas.names(schemas.LISTING) + ["crawl_id", "page_id", "pos"]
-    store = _store(spark, "upsert")
-    path = store.publish(R.RAW_TABLE, merged.select(*cols))
-    return spark.read.parquet(path)
+    return _merged_by_parts(spark, listings.extracted(t), t.crawl_runs, R.RAW_TABLE, cols).select(*cols)
 
 
 def upsert_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crawl's scored rows merged into one scored table by key."""
     t = _tables(spark, data_dir)
-    rows = listings.scored(t)
-    merged = R.latest_per_key(rows, t.crawl_runs)
     cols = schemas.names(schemas.SCORED) + ["crawl_id"]
-    store = _store(spark, "upsert-scored")
-    path = store.publish(R.SCORED_TABLE, merged.select(*cols))
-    return spark.read.parquet(path)
+    return _merged_by_parts(spark, listings.scored(t), t.crawl_runs, R.SCORED_TABLE, cols).select(*cols)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,6 +420,18 @@ def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_trend(reports.price_history(listings.extracted(t), t.crawl_runs))
 
 
+def listing_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last crawl of each listing, and whether it has disappeared."""
+    t = _tables(spark, data_dir)
+    return reports.listing_lifecycle(listings.extracted(t), t.crawl_runs)
+
+
+def zip_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median price per m² of each zip code, crawl by crawl."""
+    t = _tables(spark, data_dir)
+    return reports.zip_price_trend(listings.extracted(t), t.crawl_runs)
+
+
 # --------------------------------------------------------------------------
 # Seen list and search
 # --------------------------------------------------------------------------
@@ -537,15 +557,12 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming ingest stopped after its first micro-batch and resumed
-    from its checkpoint; returns the final scored table."""
+    """The streaming ingest stopped inside its second micro-batch, between its
+    two tables, and resumed from its checkpoint; returns the final scored table."""
     t = _tables(spark, data_dir)
-    root = scratch_path(spark, "ingest-restart")
-    first = IncrementalIngest(t, root, max_files_per_trigger=1)
-    first.run_available(t.path("listing_pages"), max_batches=1)
+    landing, root = scratch_path(spark, "landing"), scratch_path(spark, "ingest-restart")
+    t.listing_pages.repartition(3, "page_id").write.parquet(landing)
+    IncrementalIngest(t, root, max_files_per_trigger=1).run_available(landing, max_batches=1)
     resumed = IncrementalIngest(t, root)
-    resumed.run_available(t.path("listing_pages"))
+    resumed.run_available(landing)
     return resumed.scored()
-
-
-

@@ -9,20 +9,18 @@ micro-batch (``foreachBatch``) does, in order:
 2. Re-apply the page-walk rule to every walk the batch touched, over all
    staged elements of those walks — a late page can make later pages of its
    walk usable.
-3. Merge the kept rows of those walks into the raw table by listing key.
-   Precedence is the crawl's start time, then crawl id, then extraction
-   order, never arrival, so late pages cannot undo newer data; merging the
-   same rows twice changes nothing.
-4. Re-score every zip code whose rows changed: the six relative scores are
-   recomputed over all raw rows of that zip (grouped by zip code alone), and
-   the zip's rows in the scored table are replaced.
-
-Raw and scored tables are partitioned by a hash bucket of the listing key
-and a batch rewrites only the buckets it touched.  The stream's progress is
-in its checkpoint folder, so a stopped stream resumes where it left off; a
-batch that was being written when it stopped is replayed, and since every
-step rebuilds its output from the stored state and the batch's staged
-elements, replaying it gives the same tables.
+3. Add the kept rows of those walks to the raw log.  The raw table is the log's
+   latest row per listing key.  Precedence is the crawl's start time, then
+   crawl id, then extraction order, never arrival, so late pages cannot undo
+   newer data; rows that are there twice change nothing.
+4. Re-score every zip code in which a changed listing is or was: the relative
+   scores are recomputed over all raw rows of that zip, and added to the scored
+   log, where the latest batch counts for each listing.
+
+Each batch writes folders of its own and never touches committed ones, so
+nothing is lost wherever a stream stops.  Its progress is in its checkpoint
+folder; a batch that was being written when it stopped is replayed.  Parts
+that it had committed are left as they are, the others are written anew.
 """
 
 from __future__ import annotations
@@ -38,11 +36,11 @@ from homerank.plans import extract, score
 from homerank.session import stage
 from homerank.sources.tables import Tables
 
+
 class IngestStopped(RuntimeError):
     """Raised inside a micro-batch to stop the stream on purpose."""
 
 
-
 RAW_COLUMNS = (schemas.names(schemas.LISTING)
                + ["crawl_id", "page_id", "pos", "fetched_at", "crawl_zip_code"])
 SCORED_COLUMNS = schemas.names(schemas.SCORED) + ["crawl_id"]
@@ -53,39 +51,15 @@ def typed_elements(pages: DataFrame) -> DataFrame:
     return extract.page_elements(pages).drop("element")
 
 
-# Raw and scored rows are stored in this many buckets of the listing key, so
-# that a micro-batch rewrites only the buckets it touches.
-KEY_BUCKETS = 64
-BUCKET = "key_bucket"
-
-
-def key_bucket(key: str = "ouId", buckets: int = KEY_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
 class IncrementalIngest:
-    """One streaming ingest with its tables and checkpoint under ``root``.
-
-    The raw and scored tables are Parquet tables partitioned by a hash
-    bucket of the listing key and written with dynamic partition overwrite:
-    a micro-batch replaces only the buckets holding keys it changed (for the
-    scored table: keys of the zips it re-scores).  A key never changes
-    bucket and is never removed, so every bucket that is rewritten keeps at
-    least one row.
-    """
-
-    def __init__(self, tables: Tables, root: str, max_files_per_trigger: int | None = None,
-                 key_buckets: int = KEY_BUCKETS):
+    """One streaming ingest with its tables and checkpoint under ``root``."""
+
+    def __init__(self, tables: Tables, root: str, max_files_per_trigger: int | None = None):
         self.tables = tables
         self.spark = tables.spark
         self.root = root.rstrip("/")
-        self.raw_path = f"{self.root}/raw"
-        self.scored_path = f"{self.root}/scored"
-        self.touched_root = f"{self.root}/touched"
         self.checkpoint = f"{self.root}/checkpoint"
-        self.staged_root = f"{self.root}/staged"
         self.max_files_per_trigger = max_files_per_trigger
-        self.key_buckets = key_buckets
 
     # -- tables -------------------------------------------------------------
 
@@ -94,45 +68,37 @@ class IncrementalIngest:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+    def _log(self, name: str, schema: T.StructType) -> DataFrame:
+        """Rows of all batches with their ``batch`` number."""
+        full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+        path = f"{self.root}/{name}"
         if not self._exists(path):
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(path)
 
-    def _write(self, df: DataFrame, path: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
+    def _add(self, df: DataFrame, name: str, epoch_id: int) -> None:
+        """Write the batch's part of a log, unless an earlier attempt did."""
+        path = f"{self.root}/{name}/batch={epoch_id}"
+        if not self._exists(f"{path}/_SUCCESS"):
+            df.write.mode("overwrite").parquet(path)
 
     def raw(self) -> DataFrame:
-        return self._read(self.raw_path, _raw_schema()).drop(BUCKET)
+        precedence = [F.col("loaded_at_utc"), F.col("crawl_id"),
+                      -F.unix_micros(F.col("fetched_at").cast("timestamp")),
+                      -F.col("page_id"), -F.col("pos")]
+        return latest_by_key(self._log("raw", _raw_schema()).drop("batch"), ["ouId"], precedence)
 
     def scored(self) -> DataFrame:
-        return self._read(self.scored_path, _scored_schema()).drop(BUCKET)
-
-    def _staged(self) -> DataFrame:
-        return self.spark.read.parquet(self.staged_root)
-
-    def _touched_zips(self, current: DataFrame, epoch_id: int) -> DataFrame:
-        """Zips this batch must re-score.  The first attempt records them
-        under the batch id; a replay adds the recorded ones, so a zip a
-        listing moved away from is still re-scored after a crash between
-        the raw and the scored write."""
-        path = f"{self.touched_root}/batch={epoch_id}"
-        if not self._exists(path):
-            current.write.parquet(path)
-            return self.spark.read.schema(current.schema).parquet(path)
-        recorded = self.spark.read.schema(current.schema).parquet(path)
-        return stage(current.unionByName(recorded).distinct(), "ingest-touched")
+        return latest_by_key(self._log("scored", _scored_schema()), ["ouId"], [F.col("batch")]).drop("batch")
 
     # -- one micro-batch ----------------------------------------------------
 
-    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
+    def process_batch(self, batch: DataFrame, epoch_id: int, stop: bool = False) -> None:
+        """Ingest one micro-batch; ``stop`` ends it between its two tables."""
         typed = typed_elements(batch)
-        typed.write.mode("overwrite").partitionBy("crawl_id").parquet(f"{self.staged_root}/batch={epoch_id}")
-        staged = self._staged()
-        fresh = staged.where(F.col("batch") == epoch_id)
-        touched_walks = fresh.select(*extract.WALK_COLUMNS).distinct()
+        self._add(typed, "staged", epoch_id)
+        staged = self._log("staged", typed.schema)
+        touched_walks = staged.where(F.col("batch") == epoch_id).select(*extract.WALK_COLUMNS).distinct()
         walks = staged.join(broadcast_if_small(touched_walks), extract.WALK_COLUMNS, "left_semi")
         kept = extract.apply_walk_rule(walks.drop("batch")).where(F.col("used") & F.col("kept"))
 
@@ -140,34 +106,18 @@ class IncrementalIngest:
             "crawl_id", F.col("started_at").alias("loaded_at_utc")))
         kinds = broadcast_if_small(self.tables.property_kinds.select(
             F.col("kind_id").alias("property_type"), F.lower("name").alias("property_type_name")))
-        candidates = stage(kept.join(runs, "crawl_id", "inner").join(kinds, "property_type", "left")
-                           .withColumn("property_type_id", F.col("property_type"))
-                           .select(*RAW_COLUMNS)
-                           .withColumn(BUCKET, key_bucket("ouId", self.key_buckets)), "ingest-candidates")
-        # At most key_buckets rows.
-        buckets = F.broadcast(candidates.select(BUCKET).distinct())
-        stored = self._read(self.raw_path, _raw_schema()).join(buckets, BUCKET, "left_semi")
-        union = stored.unionByName(candidates)
-        precedence = [F.col("loaded_at_utc"), F.col("crawl_id"),
-                      -F.unix_micros(F.col("fetched_at").cast("timestamp")),
-                      -F.col("page_id"), -F.col("pos")]
-        merged = stage(latest_by_key(union, ["ouId"], precedence), "ingest-merged")
-        changed = candidates.select("ouId").distinct()
-        zips = self._touched_zips(union.join(changed, "ouId", "left_semi").select("zip_code").distinct(),
-                                  epoch_id)
-        self._write(merged.select(*RAW_COLUMNS, BUCKET), self.raw_path)
-
+        self._add(kept.join(runs, "crawl_id", "inner").join(kinds, "property_type", "left")
+                  .withColumn("property_type_id", F.col("property_type"))
+                  .select(*RAW_COLUMNS), "raw", epoch_id)
+        if stop:
+            raise IngestStopped(f"stopped in batch {epoch_id}")
+
+        log = self._log("raw", _raw_schema())
+        changed = log.where(F.col("batch") == epoch_id).select("ouId").distinct()
+        zips = stage(log.join(changed, "ouId", "left_semi").select("zip_code").distinct(), "ingest-zips")
         to_score = self.raw().join(broadcast_if_small(zips), "zip_code", "left_semi")
-        rescored = stage(score.score(to_score, self.tables.postal_areas, self.tables.transit_stops,
-                                     groups=["zip_code"])
-                         .select(*SCORED_COLUMNS)
-                         .withColumn(BUCKET, key_bucket("ouId", self.key_buckets)), "ingest-rescored")
-        affected = F.broadcast(rescored.select(BUCKET).unionByName(candidates.select(BUCKET)).distinct())
-        carried = (self._read(self.scored_path, _scored_schema())
-                   .join(affected, BUCKET, "left_semi")
-                   .join(rescored.select("ouId"), "ouId", "left_anti"))
-        new_buckets = stage(carried.unionByName(rescored), "ingest-scored")
-        self._write(new_buckets.select(*SCORED_COLUMNS, BUCKET), self.scored_path)
+        self._add(score.score(to_score, self.tables.postal_areas, self.tables.transit_stops, groups=["zip_code"])
+                  .select(*SCORED_COLUMNS), "scored", epoch_id)
 
     # -- driving the stream -------------------------------------------------
 
@@ -188,17 +138,15 @@ class IncrementalIngest:
     def run_available(self, path: str, max_batches: int | None = None) -> bool:
         """Process everything landed so far (``availableNow``).
 
-        With ``max_batches`` the stream is stopped abruptly when the next
-        micro-batch starts, as a lost driver would stop it: that batch is not
-        committed to the checkpoint and is replayed on restart.  Returns
-        True when the stream ran to the end.
+        With ``max_batches`` the stream is stopped abruptly inside the next
+        micro-batch, after its raw rows are written and before its scores: that
+        batch is not committed to the checkpoint and is replayed on restart.
+        Returns True when the stream ran to the end.
         """
         done = {"n": 0}
 
         def handle(batch: DataFrame, epoch_id: int) -> None:
-            if max_batches is not None and done["n"] >= max_batches:
-                raise IngestStopped(f"stopped before batch {epoch_id}")
-            self.process_batch(batch, epoch_id)
+            self.process_batch(batch, epoch_id, stop=max_batches is not None and done["n"] >= max_batches)
             done["n"] += 1
 
         query = (self.stream(path).writeStream

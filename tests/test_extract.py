@@ -139,3 +139,20 @@ def test_element_level_queries_match_model(spark, folder):
     assert keys.keys() == model.keys.keys()
     for pid, e in model.keys.items():
         assert keys[pid] == e
+
+
+def test_state_after_letters_outside_the_basic_plane(spark):
+    from homerank.plans import extract
+    html = "\U0001F600" * 100 + '<script id="app-state" type="x">{&q;a&q;: 1}</script></body>'
+    df = spark.createDataFrame([(html,), ("<p>none</p>",), (None,)], "html string")
+    found = df.select(extract.state_text(df.html).alias("s"), extract.has_state(df.html).alias("h")).collect()
+    assert [tuple(r) for r in found] == [('{"a": 1}', True), (None, False), (None, False)]
+
+
+def test_only_numbers_and_flags_count(spark):
+    from homerank.functions import json_values as J
+    values = ['"12d"', "true", '" 12 "', "1.5", '"-3e2"', '"x"', "1", '""']
+    df = spark.createDataFrame([(v,) for v in values], "v string").selectExpr("parse_json(v) AS v")
+    found = df.select(J.as_double(df.v).alias("n"), J.truthy(df.v).alias("t")).collect()
+    assert [r.n for r in found] == [None, None, 12.0, 1.5, -300.0, None, 1.0, None]
+    assert [r.t for r in found] == [True, True, True, False, True, True, False, False]

@@ -69,13 +69,13 @@ def test_plans_agree_and_laws(spark):
 
 def test_station_score_examples(spark):
     stops = spark.createDataFrame(
-        [(1, "Central", 56.1496, 10.2045, "rail"), (2, "North", 56.3259, 10.0449, "rail")],
+        [(1, "Central", 55.4, 11.3, "rail"), (2, "North", 55.75, 11.9, "rail")],
         "stop_id int, name string, lat double, lon double, kind string")
-    pts = [(1, 0, 56.1496, 10.2045), (1, 1, 55.0, 9.0), (1, 2, 0.0, 10.0), (1, 3, None, None),
-           (1, 4, 56.31307, 10.04435), (1, 5, float("nan"), 10.0)]
+    pts = [(1, 0, 55.4, 11.3), (1, 1, 55.0, 9.0), (1, 2, 0.0, 10.0), (1, 3, None, None),
+           (1, 4, 55.74, 11.89), (1, 5, float("nan"), 10.0)]
     df = spark.createDataFrame(pts, "page_id bigint, pos int, latitude double, longitude double")
     got = {r["pos"]: r["score_train_distance"] for r in S.with_station_score(df, stops).collect()}
-    exp = {p[1]: B.station_score(p[2], p[3], [{"lat": 56.1496, "lon": 10.2045}, {"lat": 56.3259, "lon": 10.0449}])
+    exp = {p[1]: B.station_score(p[2], p[3], [{"lat": 55.4, "lon": 11.3}, {"lat": 55.75, "lon": 11.9}])
            for p in pts if p[2] is None or not math.isnan(p[2])}
     exp[3] = 0.0
     for k, v in exp.items():
@@ -97,6 +97,20 @@ def test_grid_plan_matches_attached_plan(spark):
     assert got == attached
 
 
+def test_grid_plan_covers_the_whole_globe(spark):
+    import random
+    rng = random.Random(12)
+    places = [(-89.9, 10.0), (89.95, -170.0), (12.0, 179.95), (-33.0, -179.9), (70.0, 25.0)]
+    near = [(max(-90.0, min(90.0, a + rng.uniform(-.2, .2))), (b + rng.uniform(-.3, .3) + 180) % 360 - 180) for a, b in places for _ in range(40)]
+    stops = spark.createDataFrame([(i, "s", a, b, "rail") for i, (a, b) in enumerate(near[::4])],
+                                  "stop_id int, name string, lat double, lon double, kind string")
+    df = spark.createDataFrame([(1, i, a, b) for i, (a, b) in enumerate(near)],
+                               "page_id bigint, pos int, latitude double, longitude double")
+    both = [{r["pos"]: r["score_train_distance"] for r in S.with_station_score(df, stops, max_attached=n).collect()}
+            for n in (10, 1000)]
+    assert both[0] == both[1] and min(both[0].values()) < max(both[0].values())
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_scores_match_model(spark, folder):
     d = data_dir(folder)

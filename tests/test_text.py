@@ -17,11 +17,11 @@ def one_col(spark, values, expr, type_="string"):
 
 
 def test_street_and_house_number(spark):
-    streets = ["Kaserneboulevarden 25", "Vej 12B 3", "Vej 12-14", "Ingen tal", "10. Februar Vej 5",
+    streets = ["Prøvegaden 25", "Vej 12B 3", "Vej 12-14", "Ingen tal", "10. Februar Vej 5",
                "Solringvænget 51 st.", "  Bakken 007  ", "Vej 99999999999"]
     names = one_col(spark, streets, text.street_name)
     numbers = one_col(spark, streets, text.house_number)
-    assert names == ["Kaserneboulevarden", "Vej", "Vej", "Ingen tal", "", "Solringvænget", "Bakken", "Vej"]
+    assert names == ["Prøvegaden", "Vej", "Vej", "Ingen tal", "", "Solringvænget", "Bakken", "Vej"]
     assert numbers == [25, 123, 1214, 123, 105, 51, 7, None]
 
 
