@@ -209,8 +209,11 @@ def score_documents(docs: DataFrame, train: Column, pieces: str, rounds: int = 2
 
 
 def expected_counts(words: DataFrame, names: list[bytes], scores: np.ndarray) -> np.ndarray:
+    """How often each piece is used in training texts, over all segmentations."""
+    lattice = PieceLattice(names, scores)
+
     def count(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, used = PieceLattice(names, scores), np.zeros(len(names))
+        used = np.zeros(len(names))
         for part in source:
             counts = part["count"].to_numpy()
             for rows, letters in by_length([b" " + w for w in part["word"].to_pylist()]):
@@ -227,9 +230,10 @@ def expected_counts(words: DataFrame, names: list[bytes], scores: np.ndarray) ->
 
 def word_scores(words: DataFrame, names: list[bytes], scores: np.ndarray) -> DataFrame:
     """Hash, training count and log10 probability of each word."""
+    lattice = PieceLattice(names, scores)
 
     def score(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, hashes = PieceLattice(names, scores), WordHashes(0)
+        hashes = WordHashes(0)
         for part in source:
             own = part["word"].to_pylist()
             out = np.zeros(len(own))
