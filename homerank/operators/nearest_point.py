@@ -1,15 +1,15 @@
-"""Distances from rows to a small, bounded table of points.
-
-The point table (transit stops: tens of rows) is checked against a row
-bound, then attached to every row as one array value through an uncorrelated
-scalar subquery — Spark evaluates it once and ships the result with the
-plan, like a broadcast — so per-row work is array functions on that value:
-no join, no shuffle, and the row partitioning is kept.
-
-For a point table too large to attach, :func:`decayed_score_grid` computes
-the distance-decay score exactly with an equi-join on grid cells: the score
-is zero beyond ``max_km``, so only points in the cells around a row can
-contribute.
+"""Distances from rows to a table of points.
+
+A small point table (transit stops: tens of rows) is attached to every row as
+one array value through an uncorrelated scalar subquery — Spark evaluates it
+once and ships the result with the plan, like a broadcast — so per-row work is
+array functions on that value: no join, no shuffle, and the row partitioning
+is kept.
+
+A larger point table is matched on grid cells (:func:`points_in_reach`), an
+equi-join that finds every point within a given distance.  What needs points
+farther away goes through the table in blocks of bounded size.  Both plans give
+the same results, so the number of points never changes an answer.
 """
 
 from __future__ import annotations
@@ -20,13 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homerank.functions.geo import EARTH_RADIUS_KM, haversine_km
-from homerank.operators.joins import count_upto
+from homerank.operators.joins import broadcast_if_small, count_upto
+from homerank.session import stage
 
 # Largest point table attached to every row as an array.
 MAX_ATTACHED_POINTS = 10_000
 # Up to this many points the per-point expressions are written out one by
 # one (plain generated code); beyond it they run as array lambdas.
-MAX_UNROLLED_POINTS = 64
+MAX_UNROLLED_POINTS = 32
+# Points of a larger table that meet a row as one array.
+POINTS_PER_BLOCK = 1_000
 
 
 class TooManyPoints(ValueError):
@@ -138,36 +141,99 @@ def _band_cells(band: Column, height: float) -> Column:
     return F.greatest(F.lit(1), F.floor(F.cos(F.radians(F.least(edge, F.lit(90.0)))) * (360 / height))).cast("long")
 
 
-def decayed_score_grid(rows: DataFrame, row_key: list[str], lat: str, lon: str,
-                       points: DataFrame, p_lat: str, p_lon: str, max_km: float, out: str) -> DataFrame:
-    """Exact best linear-decay score for a point table of any size.
+def points_in_reach(rows: DataFrame, lat: str, lon: str, points: DataFrame, max_km: float) -> DataFrame:
+    """``rows`` with every point (a struct column ``point`` with lat and lon) of
+    ``points`` within ``max_km``, and some that are farther.
 
     Bands of latitude are ``max_km`` high and cut into cells that close around
     the globe.  Each point is copied to all cells of its own and the two
-    neighbouring bands that it can reach, rows are equi-joined on their own
-    cell, and the best score per row is a grouped max.  Rows with no point
-    nearby score 0.
+    neighbouring bands that it can reach, and rows are equi-joined on their own
+    cell.
     """
     height = max_km / (math.pi * EARTH_RADIUS_KM / 180.0) * 1.001
-    band = F.floor((F.col(lat) + 90) / height)
-    near = (points.select(F.col(p_lat).cast("double").alias("_plat"), F.col(p_lon).cast("double").alias("_plon"))
-            .withColumn("_band", F.explode(F.sequence(F.floor((F.col("_plat") + 90) / height) - 1,
-                                                      F.floor((F.col("_plat") + 90) / height) + 1))))
+    band = F.floor((F.col("point.lat") + 90) / height)
+    near = (points.select(F.struct("*").alias("point"))
+            .withColumn("_band", F.explode(F.sequence(band - 1, band + 1))))
     cells = _band_cells(F.col("_band"), height)
-    edge = F.greatest(F.abs(F.col("_plat")), F.abs(F.col("_band") * height - 90), F.abs((F.col("_band") + 1) * height - 90))
+    edge = F.greatest(F.abs(F.col("point.lat")), F.abs(F.col("_band") * height - 90),
+                      F.abs((F.col("_band") + 1) * height - 90))
     # Farther apart in longitude than this, nothing in the band is within reach.
     reach = F.lit(math.sin(max_km * 1.001 / (2 * EARTH_RADIUS_KM))) / F.greatest(
         F.cos(F.radians(F.least(edge, F.lit(90.0)))), F.lit(1e-12))
     width = 2 * F.degrees(F.asin(F.least(reach, F.lit(1.0))))
-    first = F.floor((F.col("_plon") - width + 180) * cells / 360)
-    last = F.least(F.floor((F.col("_plon") + width + 180) * cells / 360), first + cells - 1)
-    spread = near.select("_plat", "_plon", "_band", cells.alias("_cells"), F.explode(F.sequence(first, last)).alias("_at")).select(
-        "_plat", "_plon", "_band", F.pmod("_at", "_cells").alias("_cell"))
-    own = rows.select(*row_key, lat, lon, band.alias("_band")).withColumn("_cells", _band_cells(F.col("_band"), height))
+    first = F.floor((F.col("point.lon") - width + 180) * cells / 360)
+    last = F.least(F.floor((F.col("point.lon") + width + 180) * cells / 360), first + cells - 1)
+    spread = (near.select("point", "_band", cells.alias("_cells"), F.explode(F.sequence(first, last)).alias("_at"))
+              .select("point", "_band", F.pmod("_at", "_cells").alias("_cell")))
+    own = rows.withColumn("_band", F.floor((F.col(lat) + 90) / height))
+    own = own.withColumn("_cells", _band_cells(F.col("_band"), height))
     own = own.withColumn("_cell", F.pmod(F.floor((F.col(lon) + 180) * F.col("_cells") / 360), F.col("_cells")))
-    best = (own.join(spread, ["_band", "_cell"], "inner")
-            .groupBy(*row_key)
-            .agg(F.max(linear_decay(haversine_km(F.col(lat), F.col(lon), F.col("_plat"), F.col("_plon")),
-                                    max_km)).alias(out)))
+    return own.join(spread, ["_band", "_cell"]).drop("_band", "_cell", "_cells")
+
+
+def _to_point(lat: str, lon: str) -> Column:
+    return haversine_km(F.col(lat), F.col(lon), F.col("point.lat"), F.col("point.lon"))
+
+
+def decayed_score_grid(rows: DataFrame, row_key: list[str], lat: str, lon: str,
+                       points: DataFrame, max_km: float, out: str, weight: str | None = None) -> DataFrame:
+    """Exact best linear-decay score for a point table (lat, lon) of any size.
+    ``weight`` names a point column that scales each point's score.  Rows with
+    no point nearby score 0."""
+    term = linear_decay(_to_point(lat, lon), max_km)
+    if weight:
+        term = F.col(f"point.{weight}") * term
+    best = (points_in_reach(rows.select(*row_key, lat, lon), lat, lon, points, max_km)
+            .groupBy(*row_key).agg(F.greatest(F.max(term), F.lit(0.0)).alias(out)))
     return (rows.join(best, row_key, "left")
             .withColumn(out, F.coalesce(F.col(out), F.lit(0.0))))
+
+
+def _with_blocks(rows: DataFrame, points: DataFrame) -> DataFrame:
+    """Each row once per block of points; ``points`` becomes an array column."""
+    number = -(-points.count() // POINTS_PER_BLOCK)
+    blocks = (points.groupBy(F.pmod(F.xxhash64("id"), F.lit(number)).alias("_block"))
+              .agg(F.collect_list(F.struct("*")).alias("points")))
+    return (rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(number - 1))).cast("long"))
+            .join(broadcast_if_small(blocks, 1_000), "_block").drop("_block"))
+
+
+def all_distances(rows: DataFrame, lat: str, lon: str, points: DataFrame,
+                  max_attached: int = MAX_ATTACHED_POINTS) -> DataFrame:
+    """``rows`` with each point of ``points`` (id, name, lat, lon): columns id,
+    name and distance_km."""
+    try:
+        attached = attached_points(points, "id", "name", "lat", "lon", max_attached)
+    except TooManyPoints:
+        far = _with_blocks(rows, points).select(*rows.columns, F.explode("points").alias("point"))
+        return far.select(*rows.columns, "point.id", "point.name", _to_point(lat, lon).alias("distance_km"))
+    each = distances(F.col(lat), F.col(lon), attached, F.col("_points"))
+    return rows.withColumn("_points", attached.column).select(*rows.columns, F.inline(each))
+
+
+def with_nearest(rows: DataFrame, row_key: list[str], lat: str, lon: str, points: DataFrame,
+                 reach_km: float, max_attached: int = MAX_ATTACHED_POINTS) -> DataFrame:
+    """``rows`` with ``nearest``, a struct (distance_km, id, name) of the closest
+    point; ties go to the smaller id; null without points.
+
+    With a large point table most rows find their point on the grid, within
+    ``reach_km``; only the others meet the whole table, block by block.
+    """
+    try:
+        attached = attached_points(points, "id", "name", "lat", "lon", max_attached)
+    except TooManyPoints:
+        found = F.struct(_to_point(lat, lon).alias("distance_km"), F.col("point.id").alias("id"),
+                         F.col("point.name").alias("name"))
+        narrow = rows.select(*row_key, lat, lon)
+        close = (points_in_reach(narrow, lat, lon, points, reach_km).select(*row_key, found.alias("nearest"))
+                 .where(F.col("nearest.distance_km") <= reach_km)
+                 .groupBy(*row_key).agg(F.min("nearest").alias("nearest")))
+        close = stage(close, "nearest-points")
+        least = F.array_min(F.transform("points", lambda p: F.struct(
+            haversine_km(F.col(lat), F.col(lon), p["lat"], p["lon"]).alias("distance_km"),
+            p["id"].alias("id"), p["name"].alias("name"))))
+        far = (_with_blocks(narrow.join(close, row_key, "left_anti"), points)
+               .groupBy(*row_key).agg(F.min(least).alias("nearest")))
+        return rows.join(close.unionByName(far), row_key, "left")
+    return rows.withColumn("_points", attached.column).withColumn(
+        "nearest", nearest(F.col(lat), F.col(lon), attached, F.col("_points"))).drop("_points")

@@ -5,9 +5,10 @@ with ``M`` the highest rank a row scores ``10·(M − rank)/(M − 1)``, rounded
 as ``rint(100·x)/100``.  A group of one row, or with ``M ≤ 1``, scores 10
 throughout; otherwise a null value scores null.
 
-Two plans compute the same result:
+Two plans compute the same result, and ``"auto"`` (default) uses the second for
+ordinary groups and the first for groups of more than ``HOT_GROUP_ROWS`` rows:
 
-``"distinct"`` (default) ranks the *distinct* (group, value) pairs, not the
+``"distinct"`` ranks the *distinct* (group, value) pairs, not the
 rows.  The pairs come from an aggregate with map-side combining, so a hot
 group — one zip code can hold a third of all listings — collapses to its
 distinct values before any shuffle; ranking them is a window per (group,
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homerank.functions.numeric import round2_half_even
-from homerank.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, fits
+from homerank.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from homerank.session import stage
 
 
@@ -139,13 +140,14 @@ def relative_scores_distinct(df: DataFrame, groups: list[str], factors: list[Fac
     can be checked without computing it twice); ``df`` is read twice and
     should itself be a materialized table."""
     scores = stage(score_table(df, groups, factors), "relative-scores")
-    small = fits(scores, max_broadcast_rows)
+    # Each factor's part is checked by itself: few have very many values.
+    sizes = {r.f: r["count"] for r in scores.groupBy("f").count().collect()}
     out = df
     for i, f in enumerate(factors):
         side = scores.where(F.col("f") == i).select(
             *[F.col(g).alias(f"_g{j}") for j, g in enumerate(groups)],
             F.col("k").alias("_k"), F.col("score").alias(f.output))
-        if small:
+        if sizes.get(i, 0) <= max_broadcast_rows:
             side = F.broadcast(side)
         key = _directed(F.col(f.column), f.higher_is_better)
         cond = [F.col(g).eqNullSafe(F.col(f"_g{j}")) for j, g in enumerate(groups)]
@@ -154,9 +156,29 @@ def relative_scores_distinct(df: DataFrame, groups: list[str], factors: list[Fac
     return out
 
 
+# Groups of more rows are ranked by their distinct values.
+HOT_GROUP_ROWS = 1_000_000
+
+
+def relative_scores_split(df: DataFrame, groups: list[str], factors: list[Factor],
+                          hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Ordinary groups by windows over one exchange, hot ones by distinct values."""
+    # There is at most one hot group per ``hot_rows`` rows.
+    hot = stage(df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
+                .select(*[F.col(g).alias(f"_h{j}") for j, g in enumerate(groups)]), "hot-groups")
+    if hot.isEmpty():
+        return relative_scores_window(df, groups, factors)
+    same = [F.col(g).eqNullSafe(F.col(f"_h{j}")) for j, g in enumerate(groups)]
+    side = broadcast_if_small(hot)
+    return relative_scores_window(df.join(side, same, "left_anti"), groups, factors).unionByName(
+        relative_scores_distinct(df.join(side, same, "left_semi"), groups, factors))
+
+
 def relative_scores(df: DataFrame, groups: list[str], factors: list[Factor],
-                    method: str = "distinct") -> DataFrame:
+                    method: str = "auto") -> DataFrame:
     """Add one score column per factor, relative to the rows of each group."""
+    if method == "auto":
+        return relative_scores_split(df, groups, factors)
     if method == "window":
         return relative_scores_window(df, groups, factors)
     if method == "distinct":

@@ -152,12 +152,12 @@ LISTING_KEYS = [
 DETAIL_KEYS = ["id", "agentRegId", "agentDisplayName", "createdDate", "lastSeen", "downPayment"]
 
 
-def element_rows(pages: DataFrame) -> DataFrame:
-    """One row per element of every distinct decoding page: page_id, pos and
-    the element ``e`` as VARIANT."""
+def element_rows(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
+    """One row per element of every distinct decoding page: the ``keep`` columns
+    of its page, pos and the element ``e`` as VARIANT."""
     decoded = distinct_pages(pages.select(
-        "page_id", results_array(state_text(F.col("html"))).alias("results")))
-    return (decoded.select("page_id", F.posexplode("results").alias("pos", "e"))
+        *keep, results_array(state_text(F.col("html"))).alias("results")))
+    return (decoded.select(*keep, F.posexplode("results").alias("pos", "e"))
             .withColumn("pos", F.col("pos").cast("int")))
 
 
@@ -349,11 +349,13 @@ WALK_COLUMNS = ["crawl_id", "crawl_zip_code", "property_type"]
 PAGE_COLUMNS = ["page_id", "crawl_id", "fetched_at", "crawl_zip_code", "property_type", "page_no", "pos"]
 
 
-def page_elements(pages: DataFrame, with_details: bool = False) -> DataFrame:
+def page_elements(pages: DataFrame, with_details: bool = False, fields: list[str] | None = None) -> DataFrame:
     """Typed listing elements of pages whose crawl, zip, property type and
     page number are all known, before the walk rule.  The page's zipCodes
     parameter is ``crawl_zip_code``; ``zip_code`` is the listing's own.
-    Elements are typed right after the explode, so the HTML never moves."""
+    Elements are typed right after the explode, so the HTML never moves.
+    ``fields`` names the listing fields to keep (default: all, and the JSON of
+    rejected elements)."""
     exploded = (with_page_keys(pages)
                 .where(F.col("zip_code").isNotNull() & F.col("property_type").isNotNull()
                        & F.col("page_no").isNotNull())
@@ -361,8 +363,8 @@ def page_elements(pages: DataFrame, with_details: bool = False) -> DataFrame:
                         "property_type", "page_no",
                         F.posexplode(results_array(state_text(F.col("html")))).alias("pos", "e"))
                 .withColumn("pos", F.col("pos").cast("int")))
-    out_cols = PAGE_COLUMNS + LISTING_FIELDS + ["kept", "reason", "element"] + (
-        DETAIL_FIELDS if with_details else [])
+    out_cols = PAGE_COLUMNS + ["kept", "reason"] + (
+        LISTING_FIELDS + ["element"] if fields is None else fields) + (DETAIL_FIELDS if with_details else [])
     return typed(exploded, PAGE_COLUMNS, with_details).select(*out_cols)
 
 
@@ -420,16 +422,17 @@ def apply_walk_rule(elements: DataFrame) -> DataFrame:
             .drop("_m"))
 
 
-def walked_elements(pages: DataFrame, with_details: bool = False) -> DataFrame:
+def walked_elements(pages: DataFrame, with_details: bool = False, fields: list[str] | None = None) -> DataFrame:
     """Typed listing elements with the walk rule applied (one row per element
-    of every distinct decoding page with complete walk keys)."""
-    return apply_walk_rule(page_elements(pages, with_details))
+    of every distinct decoding page with complete walk keys).  Only the
+    ``fields`` asked for are computed and written."""
+    return apply_walk_rule(page_elements(pages, with_details, fields))
 
 
 def usable_pages(pages: DataFrame) -> DataFrame:
     """One row per used page.  Every used page has an element at position 0,
     so picking that row needs no further shuffle."""
-    return (walked_elements(pages).where(F.col("used") & (F.col("pos") == 0))
+    return (walked_elements(pages, fields=[]).where(F.col("used") & (F.col("pos") == 0))
             .select("page_id", "crawl_id", F.col("crawl_zip_code").alias("zip_code"),
                     "property_type", "page_no"))
 
@@ -442,7 +445,8 @@ def rejects_of(walked: DataFrame) -> DataFrame:
 
 def kept_of(walked: DataFrame, crawl_runs: DataFrame, property_kinds: DataFrame,
             extra: list[str] | None = None) -> DataFrame:
-    """Kept elements of used pages in the listing shape, plus source columns.
+    """Kept elements of used pages in the listing shape (as far as ``walked``
+    has its fields), plus source columns.
 
     ``property_type_id`` is the page's propertyType parameter and its name
     comes from the property-kind dimension (lower-cased); ``loaded_at_utc`` is
@@ -457,7 +461,7 @@ def kept_of(walked: DataFrame, crawl_runs: DataFrame, property_kinds: DataFrame,
             .join(kinds, "property_type", "left")
             .join(runs, "crawl_id", "left"))
     return rows.select(
-        "crawl_id", "page_id", "pos", *LISTING_FIELDS,
+        "crawl_id", "page_id", "pos", *[c for c in LISTING_FIELDS if c in walked.columns],
         F.col("property_type").alias("property_type_id"),
         "property_type_name", "loaded_at_utc", "fetched_at", "crawl_zip_code",
         *(extra or []),

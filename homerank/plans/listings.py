@@ -39,14 +39,17 @@ def pages_of(tables: Tables, crawl_ids: list[int] | None = None) -> DataFrame:
     return spread(pages)
 
 
-def walked(tables: Tables, crawl_ids: list[int] | None = None, with_details: bool = False) -> DataFrame:
-    return extract.walked_elements(pages_of(tables, crawl_ids), with_details)
+def walked(tables: Tables, crawl_ids: list[int] | None = None, with_details: bool = False,
+           fields: list[str] | None = None) -> DataFrame:
+    return extract.walked_elements(pages_of(tables, crawl_ids), with_details, fields)
 
 
 def extracted(tables: Tables, crawl_ids: list[int] | None = None,
-              with_details: bool = False) -> DataFrame:
-    """extract_listings rows (all repeats) plus fetched_at and crawl_zip_code."""
-    w = walked(tables, crawl_ids, with_details)
+              with_details: bool = False, fields: list[str] | None = None) -> DataFrame:
+    """extract_listings rows (all repeats) plus fetched_at and crawl_zip_code.
+    Jobs that read few listing fields name them in ``fields``; no others are
+    typed or written."""
+    w = walked(tables, crawl_ids, with_details, fields)
     extra = extract.DETAIL_FIELDS if with_details else None
     return extract.kept_of(w, tables.crawl_runs, tables.property_kinds, extra)
 

@@ -93,6 +93,12 @@ def rounded_station_score(best: Column, lat: Column, lon: Column) -> Column:
     return F.when(located(lat, lon), numeric.round2_exact(best)).otherwise(F.lit(0.0))
 
 
+def stop_points(transit_stops: DataFrame) -> DataFrame:
+    """Transit stops as points: id, name, lat, lon."""
+    return transit_stops.select(F.col("stop_id").alias("id"), "name", F.col("lat").cast("double").alias("lat"),
+                                F.col("lon").cast("double").alias("lon"))
+
+
 def attached_stops(transit_stops: DataFrame,
                    max_attached: int = nearest_point.MAX_ATTACHED_POINTS) -> nearest_point.AttachedPoints:
     return nearest_point.attached_points(transit_stops, "stop_id", "name", "lat", "lon", max_attached)
@@ -112,7 +118,7 @@ def with_station_score(df: DataFrame, transit_stops: DataFrame,
     except nearest_point.TooManyPoints:
         best = nearest_point.decayed_score_grid(
             df.where(located(lat, lon)).select(*ROW_KEY, "latitude", "longitude"), ROW_KEY,
-            "latitude", "longitude", transit_stops, "lat", "lon", MAX_STATION_KM, "_best")
+            "latitude", "longitude", stop_points(transit_stops), MAX_STATION_KM, "_best")
         return (df.join(best.select(*ROW_KEY, "_best"), ROW_KEY, "left")
                 .withColumn("score_train_distance",
                             F.when(located(lat, lon), numeric.round2_exact(F.coalesce(F.col("_best"), F.lit(0.0))))
@@ -159,7 +165,7 @@ def total_score(cols: list[str] | None = None) -> Column:
 
 
 def score(extracted: DataFrame, postal_areas: DataFrame, transit_stops: DataFrame,
-          groups: list[str] | None = None, method: str = "distinct") -> DataFrame:
+          groups: list[str] | None = None, method: str = "auto") -> DataFrame:
     """Prepared rows plus the six relative scores and the total."""
     prepared = prepare(extracted, postal_areas, transit_stops)
     scored = relative_scores(prepared, groups or SCORE_GROUPS, RELATIVE_FACTORS, method)

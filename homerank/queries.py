@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from homerank import schemas
 from homerank.functions.numeric import coerce_whole, divide_or_infinity
 from homerank.operators import nearest_point
-from homerank.plans import extract, listings, reports, score, search, seen
+from homerank.operators.joins import broadcast_if_small
+from homerank.plans import (extract, listings, notifications, reports, score, search, seen, source_format,
+                            versions)
 from homerank.plans import refresh as R
 from homerank.session import checkpoint_root, configure, scratch_path, stage
 from homerank.sources.store import SnapshotStore
@@ -23,6 +25,7 @@ from homerank.streaming.ingest import IncrementalIngest
 from homerank.plans.ranking import top_per_group
 
 SOURCE = ["crawl_id", "page_id", "pos", "ouId"]
+PLACE = ["ouId", "latitude", "longitude"]
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -107,42 +110,42 @@ def active_zip_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages whose zip is on the regular crawl list of the postal dimension."""
     t = _tables(spark, data_dir)
     keys = extract.page_keys(t.listing_pages)
-    return (keys.join(search.active_zips(t.postal_areas).hint("broadcast"), "zip_code", "left_semi")
+    return (keys.join(broadcast_if_small(search.active_zips(t.postal_areas)), "zip_code", "left_semi")
             .select("page_id", "crawl_id", "zip_code"))
 
 
 def listing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Further source fields (source id, agent, dates, down payment)."""
-    rows = listings.extracted(_tables(spark, data_dir), with_details=True)
+    rows = listings.extracted(_tables(spark, data_dir), with_details=True, fields=["ouId"])
     return rows.select(*SOURCE, *extract.DETAIL_FIELDS)
 
 
 def dedupe_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per crawl and listing key, the first in extraction order."""
-    return reports.dedupe_batch(listings.extracted(_tables(spark, data_dir)))
+    return reports.dedupe_batch(listings.extracted(_tables(spark, data_dir), fields=["ouId"]))
 
 
 def zip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings extracted per crawl and crawled zip code."""
-    return reports.zip_counts(listings.extracted(_tables(spark, data_dir)))
+    return reports.zip_counts(listings.extracted(_tables(spark, data_dir), fields=[]))
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl: pages landed and used, listings kept, rejected, distinct."""
     t = _tables(spark, data_dir)
-    return reports.run_metrics(extract.page_keys(t.listing_pages), listings.walked(t))
+    return reports.run_metrics(extract.page_keys(t.listing_pages), listings.walked(t, fields=["ouId"]))
 
 
 def walk_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl walk: pages used, listings kept and why the walk ended."""
     t = _tables(spark, data_dir)
     pages = listings.pages_of(t)
-    return reports.walk_outcomes(extract.page_keys(pages), pages, extract.walked_elements(pages))
+    return reports.walk_outcomes(extract.page_keys(pages), pages, extract.walked_elements(pages, fields=[]))
 
 
 def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of extracted listings with a usable value per optional field."""
-    return reports.coverage_profile(listings.extracted(_tables(spark, data_dir)))
+    return reports.coverage_profile(listings.extracted(_tables(spark, data_dir), fields=list(reports.COVERAGE_RULES)))
 
 
 # --------------------------------------------------------------------------
@@ -151,7 +154,7 @@ def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display address of each extracted listing."""
-    rows = listings.extracted(_tables(spark, data_dir))
+    rows = listings.extracted(_tables(spark, data_dir), fields=["ouId", "address_text", "house_number", "city"])
     return rows.select(*SOURCE, score.full_address(
         F.col("address_text"), F.col("house_number"), F.col("city")).alias("full_address"))
 
@@ -159,33 +162,33 @@ def full_address(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_city_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listing's city equals its zip's town, compared exactly."""
     t = _tables(spark, data_dir)
-    rows = score.with_city_match(listings.extracted(t), t.postal_areas)
+    rows = score.with_city_match(listings.extracted(t, fields=["ouId", "zip_code", "city"]), t.postal_areas)
     return rows.select(*SOURCE, "zip_code", "city", "is_in_zip_code_city")
 
 
 def zip_city_match_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip-to-town match with the town transliterated like listing cities."""
     t = _tables(spark, data_dir)
-    rows = score.with_city_match(listings.extracted(t), t.postal_areas, transliterate=True)
+    rows = score.with_city_match(listings.extracted(t, fields=["ouId", "zip_code", "city"]), t.postal_areas, transliterate=True)
     return rows.select(*SOURCE, "is_in_zip_code_city")
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five size and year measures as whole numbers."""
-    rows = listings.extracted(_tables(spark, data_dir))
+    rows = listings.extracted(_tables(spark, data_dir), fields=["ouId", *score.COERCED])
     return rows.select(*SOURCE, *[coerce_whole(F.col(c)).alias(c) for c in score.COERCED])
 
 
 def energy_class_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free-text energy label normalised to A-F or UNKNOWN."""
-    rows = listings.extracted(_tables(spark, data_dir))
+    rows = listings.extracted(_tables(spark, data_dir), fields=["ouId", "energy_class"])
     return rows.select(*SOURCE, F.col("energy_class").alias("raw_energy_class"),
                        score.normalize_energy_class(F.col("energy_class")).alias("energy_class"))
 
 
 def energy_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy label scored on the fixed 0-10 scale."""
-    rows = listings.extracted(_tables(spark, data_dir))
+    rows = listings.extracted(_tables(spark, data_dir), fields=["ouId", "energy_class"])
     norm = score.normalize_energy_class(F.col("energy_class"))
     return rows.select(*SOURCE, norm.alias("energy_class"), score.energy_points(norm).alias("score_energy"))
 
@@ -195,43 +198,40 @@ def _located(rows: DataFrame) -> DataFrame:
 
 
 def station_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Great-circle distance from every located listing to every stop (the
-    stop table is bounded and attached to each row as an array)."""
+    """Great-circle distance from every located listing to every stop."""
     t = _tables(spark, data_dir)
-    stops = score.attached_stops(t.transit_stops)
-    rows = _located(listings.extracted(t)).withColumn("_stops", stops.column)
-    d = nearest_point.distances(F.col("latitude"), F.col("longitude"), stops, F.col("_stops"))
-    return (rows.select(*SOURCE, F.inline(d))
-            .select(*SOURCE, F.col("id").alias("stop_id"), "distance_km"))
+    rows = _located(listings.extracted(t, fields=PLACE)).select(*SOURCE, "latitude", "longitude")
+    d = nearest_point.all_distances(rows, "latitude", "longitude", score.stop_points(t.transit_stops))
+    return d.select(*SOURCE, F.col("id").alias("stop_id"), "distance_km")
 
 
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest stop to each located listing and its distance."""
     t = _tables(spark, data_dir)
-    stops = score.attached_stops(t.transit_stops)
-    rows = _located(listings.extracted(t)).withColumn("_stops", stops.column)
-    n = nearest_point.nearest(F.col("latitude"), F.col("longitude"), stops, F.col("_stops"))
-    return rows.select(*SOURCE, n["id"].alias("stop_id"), n["name"].alias("stop_name"),
-                       n["distance_km"].alias("distance_km"))
+    rows = _located(listings.extracted(t, fields=PLACE)).select(*SOURCE, "latitude", "longitude")
+    near = nearest_point.with_nearest(rows, score.ROW_KEY, "latitude", "longitude",
+                                      score.stop_points(t.transit_stops), score.MAX_STATION_KM)
+    return near.select(*SOURCE, F.col("nearest.id").alias("stop_id"), F.col("nearest.name").alias("stop_name"),
+                       F.col("nearest.distance_km").alias("distance_km"))
 
 
 def station_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transit score 0-10, decaying linearly to zero at 25 km."""
     t = _tables(spark, data_dir)
-    rows = score.with_station_score(listings.extracted(t), t.transit_stops)
+    rows = score.with_station_score(listings.extracted(t, fields=PLACE), t.transit_stops)
     return rows.select(*SOURCE, "score_train_distance")
 
 
 def weighted_station_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transit score with a weight per stop kind (light rail counts less)."""
     t = _tables(spark, data_dir)
-    rows = reports.weighted_station_score(listings.extracted(t), t.transit_stops)
+    rows = reports.weighted_station_score(listings.extracted(t, fields=PLACE), t.transit_stops)
     return rows.select(*SOURCE, "score_weighted_transit")
 
 
 def price_per_m2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price per whole square metre; +Infinity for a size of 0."""
-    rows = listings.extracted(_tables(spark, data_dir))
+    rows = listings.extracted(_tables(spark, data_dir), fields=["ouId", "price", "m2"])
     return rows.select(*SOURCE, divide_or_infinity(F.col("price"), coerce_whole(F.col("m2")))
                        .alias("price_per_m2"))
 
@@ -411,25 +411,44 @@ def upsert_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Asking-price history of each listing across crawls."""
     t = _tables(spark, data_dir)
-    return reports.price_history(listings.extracted(t), t.crawl_runs)
+    return reports.price_history(listings.extracted(t, fields=["ouId", "price"]), t.crawl_runs)
 
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-listing price trend over its crawl history."""
     t = _tables(spark, data_dir)
-    return reports.price_trend(reports.price_history(listings.extracted(t), t.crawl_runs))
+    return reports.price_trend(reports.price_history(listings.extracted(t, fields=["ouId", "price"]), t.crawl_runs))
 
 
 def listing_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last crawl of each listing, and whether it has disappeared."""
     t = _tables(spark, data_dir)
-    return reports.listing_lifecycle(listings.extracted(t), t.crawl_runs)
+    return reports.listing_lifecycle(listings.extracted(t, fields=["ouId"]), t.crawl_runs)
 
 
 def zip_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median price per m² of each zip code, crawl by crawl."""
     t = _tables(spark, data_dir)
-    return reports.zip_price_trend(listings.extracted(t), t.crawl_runs)
+    return reports.zip_price_trend(listings.extracted(t, fields=["ouId", "zip_code", "price", "m2"]), t.crawl_runs)
+
+
+def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each listing's fields, merged into the stored history a
+    part of the crawls at a time."""
+    t = _tables(spark, data_dir)
+    store = _store(spark, "versions")
+    new = stage(versions.sightings(listings.extracted(t), t.crawl_runs), "sightings")
+    for part in range(2):
+        stored = store.read("listing_versions", versions.VERSIONS)
+        merged = versions.merge_versions(stored, new.where(F.pmod("crawl_id", F.lit(2)) == part))
+        store.publish("listing_versions", merged, versions.VERSIONS)
+    return store.read("listing_versions", versions.VERSIONS).drop("sightings")
+
+
+def source_format_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing fields and their JSON types per crawl, and what changed."""
+    t = _tables(spark, data_dir)
+    return source_format.format_changes(listings.pages_of(t), t.crawl_runs)
 
 
 # --------------------------------------------------------------------------
@@ -529,6 +548,22 @@ def search_match_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.match_counts(matches, t.search_profiles)
 
 
+def profile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing that comes to match a saved profile, once per profile,
+    merged into the stored notifications a part of the crawls at a time."""
+    t = _tables(spark, data_dir)
+    store = _store(spark, "notifications")
+    scored = stage(listings.scored(t).select("fetched_at", "page_id", "pos", *[
+        c for c in notifications.MATCHED if c != "started_at"]), "scored-rows")
+    for part in range(2):
+        new = notifications.notifications(scored.where(F.pmod("crawl_id", F.lit(2)) == part), t.crawl_runs,
+                                          _seen_table(t), t.postal_areas, t.search_profiles)
+        stored = store.read("profile_notifications", notifications.NOTIFICATIONS)
+        store.publish("profile_notifications", notifications.first_notified(stored.unionByName(new)),
+                      notifications.NOTIFICATIONS)
+    return store.read("profile_notifications", notifications.NOTIFICATIONS)
+
+
 def new_listing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default-search hits of the snapshot that the previous finished crawl
     did not have, written as the alerts table."""
@@ -537,7 +572,7 @@ def new_listing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     before = R.previous_finished_crawl(t.crawl_runs, crawl) if crawl is not None else None
     alerts = hits
     if before is not None:
-        alerts = hits.join(listings.extracted(t, [before]).select("ouId"), "ouId", "left_anti")
+        alerts = hits.join(listings.extracted(t, [before], fields=["ouId"]).select("ouId"), "ouId", "left_anti")
     out = alerts.select("ouId", "full_address", "price", "total_score")
     store = _store(spark, "alerts")
     path = store.publish("new_listing_alerts", out)

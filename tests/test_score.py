@@ -156,3 +156,39 @@ def test_split_ranking_of_big_groups_is_exact(spark):
     assert split == whole
     hot = sorted(v for g, v in whole if g == "hot")
     assert [whole[("hot", v)] for v in hot] == list(range(1, len(hot) + 1))
+
+
+def test_any_number_of_stops_gives_the_same_distances(spark):
+    import random
+    from homerank.operators import nearest_point as P
+    from homerank.plans.reports import weighted_station_score
+    rng = random.Random(13)
+    stops = spark.createDataFrame(
+        [(i, f"s{i}", 50 + rng.random() * 8, 5 + rng.random() * 9, rng.choice(["rail", "light_rail", "ferry"])) for i in range(60)]
+        + [(98, "twin", 52.0, 7.0, "rail"), (99, "twin", 52.0, 7.0, "rail")],
+        "stop_id int, name string, lat double, lon double, kind string")
+    spots = [(1, i, 50 + rng.random() * 8, 5 + rng.random() * 9) for i in range(150)] + [(2, 0, 52.0, 7.0), (2, 1, -40.0, 179.0)]
+    df = spark.createDataFrame(spots, "page_id bigint, pos int, latitude double, longitude double")
+    points, results = S.stop_points(stops), []
+    for most in (1000, 5):
+        near = P.with_nearest(df, S.ROW_KEY, "latitude", "longitude", points, 25.0, max_attached=most)
+        every = P.all_distances(df, "latitude", "longitude", points, max_attached=most)
+        weighted = weighted_station_score(df, stops, max_attached=most)
+        results.append([sorted(map(str, d.collect())) for d in (
+            near.selectExpr("page_id", "pos", "nearest.id", "nearest.name", "round(nearest.distance_km, 9)"),
+            every.selectExpr("page_id", "pos", "id", "name", "round(distance_km, 9)"),
+            weighted.select("page_id", "pos", "score_weighted_transit"))])
+    assert results[0] == results[1]
+    assert len(results[0][0]) == len(spots) and len(results[0][1]) == len(spots) * 62
+
+
+def test_hot_groups_score_like_others(spark):
+    import random
+    from homerank.operators.relative_score import relative_scores_split, relative_scores_window
+    rng = random.Random(14)
+    data = [(i, rng.choice(["hot", "hot", "hot", "a", "b", None]), rng.choice([None, *range(9)])) for i in range(300)]
+    df = spark.createDataFrame(data, "i int, g string, v int")
+    factors = [Factor("v", "s", True)]
+    both = [{r["i"]: r["s"] for r in d.collect()} for d in (
+        relative_scores_split(df, ["g"], factors, hot_rows=100), relative_scores_window(df, ["g"], factors))]
+    assert both[0] == both[1] and len(both[0]) == 300
