@@ -194,7 +194,7 @@ def _with_blocks(rows: DataFrame, points: DataFrame) -> DataFrame:
     number = -(-points.count() // POINTS_PER_BLOCK)
     blocks = (points.groupBy(F.pmod(F.xxhash64("id"), F.lit(number)).alias("_block"))
               .agg(F.collect_list(F.struct("*")).alias("points")))
-    return (rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(number - 1))).cast("long"))
+    return (rows.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number - 1).cast("long"))))
             .join(broadcast_if_small(blocks, 1_000), "_block").drop("_block"))
 
 

@@ -105,3 +105,12 @@ def test_seen_merge_is_order_independent(spark):
     ab = {r["ouId"]: r["seen_at"] for r in seen.merge_seen(seen.merge_seen(empty, a), b).collect()}
     ba = {r["ouId"]: r["seen_at"] for r in seen.merge_seen(seen.merge_seen(empty, b), a).collect()}
     assert ab == ba and ab[1] == dt.datetime(2026, 3, 1)
+
+
+def test_many_searches_are_matched_without_broadcast(spark, monkeypatch):
+    d = data_dir("odd")
+    found = [sorted((r["profile_id"], r["ouId"]) for r in rows(q.search_by_profile(spark, d)))]
+    monkeypatch.setattr(S, "fits", lambda df: False)
+    monkeypatch.setattr(S, "broadcast_if_small", lambda df: df)
+    found.append(sorted((r["profile_id"], r["ouId"]) for r in rows(q.search_by_profile(spark, d))))
+    assert found[0] == found[1] and found[0]
