@@ -27,6 +27,8 @@ MULTIPLIER = np.uint64(0x100000001B3)
 #: Words that are more than this share of all are looked up in the task.
 COMMON_WORDS = 1 << 20
 CELLS = 1 << 19
+#: Spreads piece codes over the slots of a table.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PieceLattice:
@@ -38,8 +40,19 @@ class PieceLattice:
         numbers = dict.fromkeys((p[:k] for p in pieces for k in range(1, len(p))), -1)
         numbers |= {p: i for i, p in enumerate(pieces)}
         codes = np.array([self.code(p) for p in numbers], np.uint64)
-        order = np.argsort(codes)
-        self.codes, self.numbers = codes[order], np.array(list(numbers.values()))[order]
+        # A hash table, mostly of free slots (code 0): each code stands in the
+        # first free slot from its own one on.
+        bits = (4 * len(codes)).bit_length()
+        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
+        self.codes = np.zeros(1 << bits, np.uint64)
+        self.numbers = np.full(1 << bits, -1)
+        left, slots = np.arange(len(codes)), self.slots(codes)
+        while len(left):
+            free = np.flatnonzero(self.codes[slots] == 0)
+            taken, first = np.unique(slots[free], return_index=True)
+            self.codes[taken] = codes[left[free[first]]]
+            self.numbers[taken] = np.array(list(numbers.values()))[left[free[first]]]
+            left, slots = np.delete(left, free[first]), (np.delete(slots, free[first]) + 1) & self.mask
         self.scores = np.where(self.numbers >= 0, scores[self.numbers], -np.inf)
         self.longest = max(map(len, pieces))
 
@@ -50,6 +63,22 @@ class PieceLattice:
             value = (value * int(MULTIPLIER) + byte + 1) % 2**64
         return value
 
+    def slots(self, codes: np.ndarray) -> np.ndarray:
+        return ((codes * SPREAD) >> self.shift).astype(np.int64)
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of each code, and whether the code is in the table."""
+        at = self.slots(codes)
+        there = self.codes[at]
+        same = there == codes
+        left = np.flatnonzero(~same & (there != 0))
+        while len(left):
+            at[left] = (at[left] + 1) & self.mask
+            there = self.codes[at[left]]
+            same[left] = there == codes[left]
+            left = left[(there != codes[left]) & (there != 0)]
+        return at, same
+
     def forward(self, letters: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
         """Log probabilities of all beginnings of words of one length (a row
         each), and the arcs: start, end, rows and places of their pieces."""
@@ -62,9 +91,7 @@ class PieceLattice:
             rows, code = np.arange(count), np.zeros(count, np.uint64)
             for end in range(start + 1, min(length, start + self.longest) + 1):
                 code = code * MULTIPLIER + values[rows, end - 1]
-                at = np.searchsorted(self.codes, code)
-                at[at == len(self.codes)] = 0
-                same = self.codes[at] == code
+                at, same = self.find(code)
                 rows, code, at = rows[same], code[same], at[same]
                 if not len(rows):
                     break
