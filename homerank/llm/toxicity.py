@@ -1,20 +1,23 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over words and word beginnings that tell
-the labels apart.  The nearest examples by cosine vote, closer ones more, and
+Examples and texts are TF-IDF vectors over all words of the examples and the
+beginnings of these words.  Words that tell the labels apart weigh more, but
+every word counts.  The nearest examples by cosine vote, closer ones more, and
 the votes of the examples on each other calibrate the score.  Search is exact:
-the examples lie in blocks, and a block is skipped when the largest weights in
-it cannot beat the neighbours found so far.
+products with the most frequent features are one dense matrix product for many
+texts, the others come from an inverted index.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +27,10 @@ from homerank.llm.words import batches
 SEPARATORS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 #: Beginnings of so many letters are features, next to whole words.
 BEGINNINGS = (5, 6, 7)
-BLOCK = 32
+#: So many of the most frequent features are held as a dense matrix.
+DENSE = 384
+#: Texts that are compared with all examples at once.
+TOGETHER = 64
 
 
 def words(text: str | None) -> list[bytes]:
@@ -37,97 +43,127 @@ def features(word: bytes) -> list[str]:
     return [word, *(f"{word[:n]}-" for n in BEGINNINGS if len(word) >= n)]
 
 
-@dataclass
-class Vocabulary:
-    """Number and inverse document frequency of each feature."""
+class FeatureNumbers(dict):
+    """Numbers of the known features of a word, remembered for the words met lately."""
 
-    numbers: dict[str, int]
-    idf: np.ndarray
+    def __init__(self, numbers: dict[str, int], most: int = 200_000):
+        super().__init__()
+        self.numbers, self.most = numbers, most
 
-    def __post_init__(self) -> None:
-        # Most words share no first bytes with any feature and need no closer look.
-        self.first = {name.removesuffix("-").encode()[:min(BEGINNINGS)] for name in self.numbers}
+    def __missing__(self, word: bytes) -> list[int]:
+        if len(self) >= self.most:
+            self.clear()
+        value = self[word] = [self.numbers[f] for f in features(word) if f in self.numbers]
+        return value
 
-    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the text's features, rising, and how often each occurs."""
+        found = Counter(words(text))
+        own = list(map(self.__getitem__, found))
+        at = np.fromiter(chain.from_iterable(own), np.int64)
+        times = np.repeat(np.fromiter(found.values(), np.int64, len(found)), np.fromiter(map(len, own), np.int64, len(own)))
+        at, which = np.unique(at, return_inverse=True)
+        return at, np.bincount(which, times, len(at))
+
+    def vector(self, text: str | None, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Feature numbers and their weights, of length 1 together."""
-        found: Counter = Counter()
-        least = min(BEGINNINGS)
-        for word in words(text):
-            if word[:least] in self.first:
-                found.update([self.numbers[f] for f in features(word) if f in self.numbers])
-        if not found:
-            return np.empty(0, np.int64), np.empty(0)
-        at = np.fromiter(sorted(found), np.int64)
-        weights = (1 + np.log([found[i] for i in at.tolist()])) * self.idf[at]
-        return at, weights / np.sqrt((weights ** 2).sum())
+        at, times = self.counts(text)
+        own = (1 + np.log(times)) * weights[at]
+        return at, own / np.sqrt((own ** 2).sum()) if len(at) else own
 
 
 class NearestExamples:
-    """Exact nearest examples by cosine over an inverted index in blocks."""
+    """Exact nearest examples by cosine."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
                  ids: np.ndarray, size: int, neighbours: int = 25):
         has = np.array([len(at) > 0 for at, _ in vectors], bool)
-        # Similar examples share their strongest feature: side by side, they
-        # make blocks with few features and tight bounds.
-        order = sorted(np.flatnonzero(has), key=lambda i: (int(vectors[i][0][vectors[i][1].argmax()]), i))
+        order = np.flatnonzero(has)
         self.labels, self.ids, self.neighbours = labels[order], ids[order], neighbours
-        blocks = -(-len(order) // BLOCK)
-        rows = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
-        terms = np.concatenate([vectors[i][0] for i in order] or [np.empty(0, np.int64)])
-        weights = np.concatenate([vectors[i][1] for i in order] or [np.empty(0)])
-        by_term = np.lexsort((rows, terms))
-        self.rows, self.weights, self.blocks = rows[by_term], weights[by_term], rows[by_term] // BLOCK
-        self.starts = np.searchsorted(terms[by_term], np.arange(size + 1))
-        self.most = np.zeros((size, blocks))
-        np.maximum.at(self.most, (terms, rows // BLOCK), weights)
+        counts = np.zeros(size, np.int64)
+        for i in order:
+            counts[vectors[i][0]] += 1
+        frequent = np.argsort(-counts, kind="stable")[:DENSE]
+        #: Place of each frequent feature in the dense matrix, -1 for the others.
+        self.places = np.full(size, -1, np.int32)
+        self.places[frequent] = np.arange(len(frequent))
+        self.dense = np.zeros((len(frequent), len(order)), np.float32)
+        counts[frequent] = 0
+        self.starts = np.concatenate([[0], np.cumsum(counts)])
+        self.rows = np.empty(self.starts[-1], np.int32)
+        self.weights = np.empty(self.starts[-1], np.float32)
+        free = self.starts[:-1].copy()
+        for row, i in enumerate(order):  # one by one, which needs no copy of all vectors
+            at, weights = vectors[i]
+            columns = self.places[at]
+            inside = columns >= 0
+            self.dense[columns[inside], row] = weights[inside]
+            rare = at[~inside]
+            self.rows[free[rare]], self.weights[free[rare]] = row, weights[~inside]
+            free[rare] += 1
         silent = labels[~has]
-        overall = (labels.sum() + 1) / (len(labels) + 2)
-        #: Share among the examples that have no feature either.
-        self.silent = float((silent.sum() + overall) / (len(silent) + 1))
-        self.cuts, self.shares = np.array([0.0]), np.array([overall])
-        self.scores: dict[bytes, tuple[float, list[int]]] = {}
+        self.overall = float((labels.sum() + 1) / (len(labels) + 2))
+        #: Share among the examples without words.
+        self.silent = float((silent.sum() + self.overall) / (len(silent) + 1))
 
-    def search(self, at: np.ndarray, weights: np.ndarray, leave: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, at: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the nearest examples, ties in index order."""
-        bounds = weights @ self.most[at]
-        order = np.argsort(-bounds, kind="stable")
-        order = order[bounds[order] > 0]
-        places, cosines, step, worst = np.empty(0, np.int64), np.empty(0), 4, 0.0
-        done = 0
-        while done < len(order) and (len(places) < self.neighbours or bounds[order[done]] >= worst):
-            chosen = np.zeros(self.most.shape[1], bool)
-            chosen[order[done:done + step]] = True
-            done, step = done + step, step * 2
-            total = np.zeros(len(self.labels))
-            for term, weight in zip(at, weights):
-                part = slice(self.starts[term], self.starts[term + 1])
-                own = chosen[self.blocks[part]]
-                total[self.rows[part][own]] += weight * self.weights[part][own]
-            new = np.flatnonzero(total)
-            new = new[new != leave]
-            places, cosines = np.append(places, new), np.append(cosines, total[new])
-            best = np.lexsort((places, -cosines))[:self.neighbours]
-            places, cosines = places[best], cosines[best]
-            worst = cosines[-1] if len(cosines) else 0.0
-        return places, cosines
+        return next(self.search_all([(at, weights)]))
+
+    def search_all(self, vectors: list[tuple[np.ndarray, np.ndarray]], leave: list[int] | None = None,
+                   ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same for each vector; ``leave`` has the id of an example to pass over for each."""
+        for start in range(0, len(vectors), TOGETHER):
+            part = vectors[start:start + TOGETHER]
+            own = np.zeros((len(part), len(self.dense)), np.float32)
+            for row, (at, weights) in zip(own, part):
+                columns = self.places[at]
+                row[columns[columns >= 0]] = weights[columns >= 0]
+            for i, (total, (at, weights)) in enumerate(zip(own @ self.dense, part), start):
+                self._add_rare(total, at, weights)
+                if leave is not None:
+                    total[self.ids == leave[i]] = 0
+                yield self._best(total)
+
+    def _add_rare(self, total: np.ndarray, at: np.ndarray, weights: np.ndarray) -> None:
+        begins, ends = self.starts[at], self.starts[at + 1]
+        has = ends > begins
+        slices = list(map(slice, begins[has].tolist(), ends[has].tolist()))
+        if slices:
+            products = np.concatenate([self.weights[s] for s in slices])
+            products *= np.repeat(weights[has].astype(np.float32), (ends - begins)[has])
+            total += np.bincount(np.concatenate([self.rows[s] for s in slices]), products, len(total))
+
+    def _best(self, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # The k-th largest of the maxima of groups is no more than the k-th largest value.
+        groups = len(total) // 64
+        least = 0.0
+        if groups > self.neighbours:
+            most = total[:groups * 64].reshape(64, groups).max(axis=0)
+            least = np.partition(most, groups - self.neighbours)[groups - self.neighbours]
+        places = np.flatnonzero((total >= least) & (total > 0))
+        places = places[np.argsort(-total[places], kind="stable")[:self.neighbours]]
+        return places, total[places].astype(float)
 
     def vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic examples, weighted by nearness."""
         nearness = 1 / (1.02 - np.minimum(cosines, 1))
         return float((nearness * self.labels[places]).sum() / nearness.sum())
 
-    def calibrate(self, vectors: list[tuple[np.ndarray, np.ndarray]], ids: np.ndarray) -> None:
-        """Turn votes into shares: examples vote on each other, and votes are
-        mapped to the observed share of toxic ones, which may only rise."""
-        place = {int(i): p for p, i in enumerate(self.ids)}
-        seen = []
-        for key, (at, weights) in zip(ids, vectors):
-            if len(at):
-                own = place[int(key)]
-                places, cosines = self.search(at, weights, leave=own)
-                if len(places):
-                    seen.append((self.vote(places, cosines), float(self.labels[own])))
+    def votes(self, vectors: list[tuple[np.ndarray, np.ndarray]], leave: list[int] | None = None,
+              ) -> Iterator[tuple[float | None, list[int]]]:
+        """Vote on each vector, None if it shares no word with any example, and
+        the ids of the examples it rests on."""
+        for places, cosines in self.search_all(vectors, leave):
+            yield self.vote(places, cosines) if len(places) else None, self.ids[places[:5]].tolist()
+
+
+class Calibration:
+    """Maps votes to the share of toxic texts observed at such votes, which may only rise."""
+
+    def __init__(self, seen: list[tuple[float, float]], overall: float, silent: float):
+        """``seen``: vote and label of each example."""
+        self.cuts, self.shares, self.silent = np.array([0.0]), np.array([overall]), silent
         pools: list[list[float]] = []  # lowest vote, sum of labels, number
         for vote, label in sorted(seen):
             pools.append([vote, label, 1])
@@ -139,25 +175,12 @@ class NearestExamples:
             self.cuts = np.array([p[0] for p in pools])
             self.shares = np.array([(p[1] + 0.1) / (p[2] + 0.5) for p in pools])
 
-    def score(self, at: np.ndarray, weights: np.ndarray) -> tuple[float, list[int]]:
-        """Calibrated score and the ids of the examples it rests on."""
-        if not len(at):
-            return self.silent, []
-        key = at.tobytes() + weights.tobytes()  # many texts have the same few features
-        if key not in self.scores:
-            if len(self.scores) > 100_000:
-                self.scores.clear()
-            self.scores[key] = self._score(at, weights)
-        return self.scores[key]
-
-    def _score(self, at: np.ndarray, weights: np.ndarray) -> tuple[float, list[int]]:
-        places, cosines = self.search(at, weights)
-        if not len(places):
-            return self.silent, []
-        vote = self.vote(places, cosines)
+    def score(self, vote: float | None) -> float:
+        if vote is None:
+            return self.silent
         share = self.shares[max(0, np.searchsorted(self.cuts, vote, side="right") - 1)]
         # Votes within one pool keep their order.
-        return float(np.clip(0.98 * share + 0.02 * vote, 0, 1)), self.ids[places[:5]].tolist()
+        return float(np.clip(0.98 * share + 0.02 * vote, 0, 1))
 
 
 def feature_counts(examples: DataFrame) -> DataFrame:
@@ -187,84 +210,115 @@ def feature_counts(examples: DataFrame) -> DataFrame:
             .groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")))
 
 
-def telling_features(examples: DataFrame, number: int, toxic: int, most: int, least: float = 40.0) -> list[str]:
-    """The features that are too frequent in toxic texts to be chance: by the
-    chi-square statistic of the two-by-two table, ``least`` or more."""
-    a, n = F.col("toxic").cast("double"), F.col("texts").cast("double")
-    expected = n * toxic / max(1, number)
-    chi = (a - expected) ** 2 / (expected * (1 - toxic / max(1, number)) * (1 - n / (number + 1)) + 1e-9)
-    return [row.feature for row in
-            feature_counts(examples).where((F.col("toxic") >= 4) & (a > 3 * expected) & (chi >= least))
-            .orderBy(chi.desc(), "feature").limit(most).collect()]
+def telling(texts: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """Factor of each feature's weight, 1 or more: how far its number of toxic
+    texts is from what the overall ``share`` lets expect, in either direction."""
+    expected = texts * share
+    return (1 + np.abs(toxic - expected) / np.sqrt(expected * (1 - share) + 1)) ** 1.5
 
 
-def document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
+def document_frequencies(docs: DataFrame, numbers: Broadcast) -> tuple[np.ndarray, int]:
     """In how many of all documents each feature occurs, and their number."""
-    size = len(vocabulary.idf)
+    size = len(numbers.value)
 
     def count(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(size + 1, np.int64)
+        known, found = FeatureNumbers(numbers.value), np.zeros(size + 1, np.int64)
         for part in batches(source):
             for text in part["text"].to_pylist():
-                found[vocabulary.vector(text)[0]] += 1
+                found[known.counts(text)[0]] += 1
                 found[size] += 1
         at = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["feature", "texts"])
 
+    rows = (docs.select("text").mapInArrow(count, "feature long, texts long")
+            .groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow())
     counts = np.zeros(size + 1, np.int64)
-    for row in (docs.select("text").mapInArrow(count, "feature long, texts long")
-                .groupBy("feature").agg(F.sum("texts").alias("texts")).collect()):
-        counts[row.feature] = row.texts
+    counts[rows["feature"].to_numpy()] = rows["texts"].to_numpy()
     return counts[:size], int(counts[size])
 
 
-def learn(docs: DataFrame, labels: DataFrame, examples: int = 20_000, most_features: int = 1_000,
-          ) -> tuple[Vocabulary, NearestExamples]:
+def learn(docs: DataFrame, labels: DataFrame, examples: int = 20_000,
+          ) -> Callable[[], Callable[[list[str | None]], Iterator[tuple[float, list[int]]]]]:
     """Learn from at most ``examples`` labelled documents, spread evenly by a
     hash of their id; labels (doc_id, toxic) that are null, and doc_ids without
-    a document, are left out.  Document frequencies come from all ``docs``."""
+    a document, are left out.  Document frequencies come from all ``docs``.
+
+    Each task calls the result once, for a function that gives the score and
+    the nearest examples of each text."""
+    context = docs.sparkSession.sparkContext
     chosen = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
     # At most ``examples`` rows of two numbers, whatever the input's size.
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    number, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    names = telling_features(labelled, number, toxic, most_features) if number else []
-    vocabulary = Vocabulary({name: i for i, name in enumerate(names)}, np.ones(len(names)))
-    frequencies, total = document_frequencies(docs, vocabulary)
-    vocabulary.idf = 1 + np.log((total + 1) / (frequencies + 1))
+    number, toxic = labelled.agg(F.count("*"), F.count_if(F.col("toxic") > 0)).first()
+    counts = feature_counts(labelled).toArrow().sort_by("feature")
+    numbers = context.broadcast({name: i for i, name in enumerate(counts["feature"].to_pylist())})
+    frequencies, total = document_frequencies(docs, numbers)
+    weights = context.broadcast((1 + np.log((total + 1) / (frequencies + 1))) * telling(
+        counts["texts"].to_numpy(), counts["toxic"].to_numpy(), toxic / max(1, number)))
 
     def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = FeatureNumbers(numbers.value)
         for part in batches(source):
-            found = [vocabulary.vector(text) for text in part["text"].to_pylist()]
+            found = [known.vector(text, weights.value) for text in part["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"].cast(pa.int64()), part["toxic"].cast(pa.int64()),
-                 pa.array([at for at, _ in found], pa.list_(pa.int64())),
-                 pa.array([w for _, w in found], pa.list_(pa.float64()))], ["doc_id", "toxic", "at", "weights"])
-
-    rows = labelled.select("doc_id", "text", "toxic").mapInArrow(
-        read, "doc_id long, toxic long, at array<long>, weights array<double>").toArrow().sort_by("doc_id")
+                 pa.array([at.astype(np.int32) for at, _ in found], pa.list_(pa.int32())),
+                 pa.array([w.astype(np.float32) for _, w in found], pa.list_(pa.float32()))],
+                ["doc_id", "toxic", "at", "weights"])
+
+    rows = labelled.mapInArrow(read, "doc_id long, toxic long, at array<int>, weights array<float>").toArrow()
+    vectors = []
+    for at, own in zip(rows["at"].chunks, rows["weights"].chunks):
+        ends = np.cumsum(pc.list_value_length(at).to_numpy())[:-1]
+        vectors += zip(np.split(at.flatten().to_numpy(), ends), np.split(own.flatten().to_numpy(), ends)) if len(at) else []
     ids = rows["doc_id"].to_numpy()
-    vectors = [(np.array(at, np.int64), np.array(w, float))
-               for at, w in zip(rows["at"].to_pylist(), rows["weights"].to_pylist())]
-    index = NearestExamples(vectors, (rows["toxic"].to_numpy() > 0).astype(float), ids, len(names))
-    index.calibrate(vectors, ids)
-    return vocabulary, index
+    order = np.argsort(ids, kind="stable")
+    found = NearestExamples([vectors[i] for i in order], (rows["toxic"].to_numpy()[order] > 0).astype(float),
+                            ids[order], len(frequencies))
+    overall, silent = found.overall, found.silent
+    index = context.broadcast(found)
+    del rows, vectors, found, counts
+
+    def vote(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = FeatureNumbers(numbers.value)
+        for part in batches(source):
+            vectors = [known.vector(text, weights.value) for text in part["text"].to_pylist()]
+            votes = [v for v, _ in index.value.votes(vectors, part["doc_id"].to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(votes, pa.float64()), part["toxic"].cast(pa.int64())], ["vote", "toxic"])
+
+    # Examples vote on each other.
+    seen = labelled.mapInArrow(vote, "vote double, toxic long").where("vote IS NOT NULL").collect()
+    calibration = Calibration([(row.vote, float(row.toxic > 0)) for row in seen], overall, silent)
+
+    def scorer() -> Callable[[list[str | None]], Iterator[tuple[float, list[int]]]]:
+        known = FeatureNumbers(numbers.value)
+
+        def scores(texts: list[str | None]) -> Iterator[tuple[float, list[int]]]:
+            vectors = [known.vector(text, weights.value) for text in texts]
+            return ((calibration.score(v), evidence) for v, evidence in index.value.votes(vectors))
+
+        return scores
+
+    return scorer
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 20_000) -> DataFrame:
     """doc_id, score (0 to 1) and evidence (doc_ids of the nearest examples)
     for each row of ``docs`` (doc_id, text; other columns are ignored).
 
-    Null and empty texts, and texts without any telling word, get the share of
-    toxic ones among such examples.  Without labels every score is 0.5.
+    Null and empty texts, and texts that share no word with any example, get
+    the share of toxic ones among examples without words.  Without labels every
+    score is 0.5.
     """
-    model = docs.sparkSession.sparkContext.broadcast(learn(docs, labels, examples))
+    scorer = learn(docs, labels, examples)
 
     def score(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, index = model.value
+        scores = scorer()
         for part in batches(source):
-            found = [index.score(*vocabulary.vector(text)) for text in part["text"].to_pylist()]
+            found = list(scores(part["text"].to_pylist()))
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"].cast(pa.int64()), pa.array([s for s, _ in found], pa.float64()),
                  pa.array([e for _, e in found], pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
@@ -274,12 +328,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 20_000) -
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float, examples: int = 20_000) -> DataFrame:
     """The rows of ``docs``, with all columns, whose text scores below ``threshold``."""
-    model = docs.sparkSession.sparkContext.broadcast(learn(docs, labels, examples))
+    scorer = learn(docs, labels, examples)
 
     def select(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, index = model.value
+        scores = scorer()
         for part in batches(source):
-            keep = [index.score(*vocabulary.vector(text))[0] < threshold for text in part["text"].to_pylist()]
+            keep = [score < threshold for score, _ in scores(part["text"].to_pylist())]
             yield part.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(select, docs.schema)

@@ -143,6 +143,15 @@ def test_toxicity_finds_held_out_texts(spark):
     assert [row.score for row in none] == [0.5] * 3
 
 
+@pytest.mark.parametrize("every, number", [(2, 300), (4, 16)])
+def test_toxicity_with_many_toxic_or_few_labels(spark, every, number):
+    # "nasty" and "horrid" are made up for the test as the words of toxic texts.
+    texts = [prose(i, 10) + (" nasty horrid" if i % every == 0 else " kind fair") for i in range(number + 40)]
+    labels = spark.createDataFrame([(i, int(i % every == 0)) for i in range(number)], "doc_id long, toxic int")
+    found = by_id(toxicity.score_toxicity(table(spark, texts), labels))
+    assert all((found[i].score >= 0.3) == (i % every == 0) and found[i].evidence for i in range(number, number + 40))
+
+
 def test_nearest_examples_are_exact():
     own = np.random.default_rng(3)
     vectors = []
