@@ -1,27 +1,27 @@
 """Encode texts with a SentencePiece BPE vocabulary, with merge-dropout, and decode them.
 
 Candidate merges wait by score.  With dropout, a keyed hash of the candidate
-(seed, word, place and pair) decides whether it is left out, so one text gets
-different pieces under different seeds, the same ones whenever it is encoded
-again, and always decodes to itself.
+(seed, document, word's position, place and pair) decides whether it is left
+out, so each occurrence of a word varies by itself, one text gets different
+pieces under different seeds, the same ones whenever it is encoded again, and
+always decodes to itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import xxhash
 from pyspark.sql import DataFrame
 
 from homerank.llm.merges import PairMerger
 from homerank.llm.words import batches, mixed, texts
 
 MARK = "▁"
-#: Documents are dealt into so many variants; in one variant a word always gets the same pieces.
-VARIANTS = 8
+#: Candidate merges that are looked at together.
+TOGETHER = 1 << 20
 
 
 class PieceEncoder:
@@ -48,7 +48,7 @@ class PieceEncoder:
         self.seed = seed
 
     def encode(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
-        """Ids of each text; ``keys`` (a document's number) choose the variant."""
+        """Ids of each text; ``keys`` (the documents' numbers) vary the dropout."""
         lengths = np.array([len(t) + 1 if t else 0 for t in texts], np.int64)
         joined = "".join([f" {t}" for t in texts if t])
         if not joined:
@@ -64,28 +64,54 @@ class PieceEncoder:
                                       [None, pa.py_buffer(offsets * 4), pa.py_buffer(data)]).dictionary_encode()
         which = words.indices.to_numpy().astype(np.int64)
         per_text = np.diff(np.searchsorted(offsets[:-1], np.concatenate([[0], ends])))
-        variants = mixed(np.array(keys, np.int64).view(np.uint64) + np.uint64(self.seed % 2**64)) % np.uint64(VARIANTS)
-        if not self.below:
-            variants[:] = 0
-        chosen, which = np.unique(which * VARIANTS + np.repeat(variants.astype(np.int64), per_text), return_inverse=True)
-        ids, places = self._merge(words.dictionary, chosen // VARIANTS, chosen % VARIANTS)
+        candidates: list[tuple[np.ndarray, ...]] = []
+
+        def note(word, start, pair):
+            candidates.append(tuple(x[pair >= 0] for x in (word, start, pair)))
+            return np.zeros(len(pair), bool)
+
+        ids, places = self._merge(words.dictionary, np.arange(len(words.dictionary)), note if self.below else None)
+        if candidates:
+            documents = mixed(np.array(keys, np.int64).view(np.uint64) + mixed(np.array([self.seed % 2**64], np.uint64)))
+            position = np.arange(len(which)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+            own = mixed(np.repeat(documents, per_text) + position.astype(np.uint64))
+            # Where no candidate is left out, a word has its usual pieces.
+            varied = self._varied(which, own, *map(np.concatenate, zip(*candidates)))
+            own = own[varied]
+            more, ends = self._merge(words.dictionary, which[varied],
+                                     lambda word, start, pair: self._left_out(own[word], start, pair))
+            which[varied] = len(words.dictionary) + np.arange(len(varied))
+            ids, places = np.concatenate([ids, more]), np.concatenate([places, places[-1] + ends[1:]])
         counts = np.diff(places)[which]
         after = np.cumsum(counts)
         out = ids[np.repeat(places[:-1][which] - after + counts, counts) + np.arange(counts.sum())]
         return np.split(out, np.concatenate([[0], after])[np.cumsum(per_text)][:-1])
 
-    def _merge(self, words: pa.LargeBinaryArray, rows: np.ndarray, variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _left_out(self, keys: np.ndarray, start: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        return mixed(keys ^ (start.astype(np.uint64) << np.uint64(32)) ^ pair.astype(np.uint64)) < self.below
+
+    def _varied(self, which: np.ndarray, keys: np.ndarray, word: np.ndarray, start: np.ndarray,
+                pair: np.ndarray) -> np.ndarray:
+        """The occurrences (of words ``which``) that leave out a candidate of their word."""
+        order = np.argsort(word, kind="stable")
+        start, pair = start[order], pair[order]
+        firsts = np.searchsorted(word[order], np.arange(which.max() + 2))
+        counts = np.diff(firsts)[which]
+        ends, found, begin = np.cumsum(counts), np.zeros(len(which), bool), 0
+        while begin < len(which):
+            done = ends[begin] - counts[begin]
+            end = max(begin + 1, int(np.searchsorted(ends, done + TOGETHER, side="right")))
+            n = counts[begin:end]
+            at = np.repeat(firsts[which[begin:end]] - (ends[begin:end] - n - done), n) + np.arange(n.sum())
+            occurrence = np.repeat(np.arange(begin, end), n)
+            found[occurrence[self._left_out(keys[occurrence], start[at], pair[at])]] = True
+            begin = end
+        return np.flatnonzero(found)
+
+    def _merge(self, words: pa.LargeBinaryArray, rows: np.ndarray, skip: Callable | None) -> tuple[np.ndarray, np.ndarray]:
         own = words.take(pa.array(rows)).to_pylist()
         symbols = self.letters[np.frombuffer(b"".join(own), np.uint32)]
-        offsets = np.concatenate([[0], np.cumsum([len(w) // 4 for w in own])])
-        skip = None
-        if self.below:
-            keys = np.array([xxhash.xxh3_64_intdigest(w, self.seed % 2**64) for w in own], np.uint64)
-            keys = mixed(keys + variants.astype(np.uint64))
-
-            def skip(word, start, pair):
-                return mixed(keys[word] ^ (start.astype(np.uint64) << np.uint64(32)) ^ pair.astype(np.uint64)) < self.below
-
+        offsets = np.concatenate([[0], np.cumsum([len(w) // 4 for w in own], dtype=np.int64)])
         ids, places = self.merger.merge(symbols, offsets, skip)
         odd = np.flatnonzero(ids >= self.size)
         if len(odd):  # letters without a piece are written as their bytes

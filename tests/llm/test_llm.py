@@ -78,6 +78,15 @@ def test_pieces_match_the_library_and_decode(spark):
     assert all(restored[i].text == (text or "") for i, text in enumerate(texts))
 
 
+def test_each_occurrence_of_a_word_varies():
+    text = " ".join(["something"] * 400)
+    encoder = piece_encoding.PieceEncoder(PIECE_FILE, 0.1, 1)
+    first, second = (ids.tolist() for ids in encoder.encode([text, text], [1, 2]))
+    assert first != second and encoder.decode(first) == encoder.decode(second) == text
+    words = "".join(f"|{encoder.bytes[i].decode()}" for i in first).split("| ")
+    assert len(set(words)) > 8
+
+
 def test_packing_keeps_every_token(spark):
     texts = odd_texts()
     library = Tokenizer.from_file(WORD_FILE)
