@@ -89,14 +89,13 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
 def candidates(text: str, strict: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Spans that resemble personal data and overlap no strict one."""
     out = []
-    if "at" in text or " @ " in text:
-        for sign in SPELLED.finditer(text):
-            start = sign.start()
-            while start > 0 and sign.start() - start < 64 and text[start - 1] in LOCAL:
-                start -= 1
-            end = SPELLED_DOMAIN.match(text, sign.end())
-            if start < sign.start() and end:
-                out.append(("email", start, end.end()))
+    for sign in SPELLED.finditer(text):
+        start = sign.start()
+        while start > 0 and sign.start() - start < 64 and text[start - 1] in LOCAL:
+            start -= 1
+        end = SPELLED_DOMAIN.match(text, sign.end())
+        if start < sign.start() and end:
+            out.append(("email", start, end.end()))
     for found in LOOSE.finditer(text):
         digits = sum(c.isdigit() for c in found[0])
         if 7 <= digits <= 19:
@@ -113,9 +112,9 @@ def votes_and_features(text: str, kind: str, start: int, end: int) -> tuple[tupl
     before = re.findall(r"[^\W\d_]+(?:-[^\W\d_]+)?", text[max(0, start - 40):start].lower())[-3:]
     context = 1 if any(word in CONTEXT[kind] for word in before) else 0
     if kind == "email":
-        shape = 1 if re.search(r"dot|\.", span) else -1
+        shape = 1 if re.search(r"dot|\.", span, re.I) else -1
         known = 1 if span.lower().rstrip(")]}").endswith(DOMAINS) else -1
-        check = -1 if " @ " in span else 1
+        check = -1 if re.search(r"\s@\s", span) else 1
     elif kind == "card":
         shape = 1 if re.fullmatch(r"[0-9]{4}([ -][0-9]{4}){3}", span) else 0 if span.isdigit() else -1
         known = 1 if digits.startswith(ISSUERS) else -1

@@ -191,6 +191,13 @@ def test_personal_data(spark):
     assert masked[6].text == "é <IP>" and masked[3].text is None and masked[6].keep_id == "x"
 
 
+@pytest.mark.parametrize("text", ["WRITE TO JOHN (AT) EXAMPLE.COM", "WRITE TO JOHN\t@\nEXAMPLE (DOT) COM"])
+def test_spelled_addresses_in_capitals(text):
+    # The addresses are made up for the test.
+    assert personal_data.candidates(text, []) == [("email", 9, len(text))]
+    assert personal_data.votes_and_features(text, "email", 9, len(text))[0][0] == 1
+
+
 def test_nearest_vectors(spark):
     own = np.random.default_rng(1)
     vectors = own.normal(size=(900, 8)).round(2)
