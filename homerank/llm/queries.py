@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homerank.llm import (exact_dedup, graph_search, lattice_score, line_dedup, ngram_join, packing,
+from homerank.llm import (exact_dedup, graph_search, lattice_score, line_dedup, near_vectors, ngram_join, packing,
                           personal_data, piece_encoding, repeats, toxicity)
 
 #: Texts with this toxicity score or more count as toxic.
@@ -75,6 +75,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_search.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate embeddings of the same label and their groups."""
+    return near_vectors.link_vectors(spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet"), threshold=0.98)
+
+
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probabilities of every document; a seventh is held out of training."""
     docs, held_out = documents(spark, data_dir), share(7) == 2
