@@ -15,8 +15,8 @@ from homerank import schemas
 from homerank.functions.numeric import coerce_whole, divide_or_infinity
 from homerank.operators import nearest_point
 from homerank.operators.joins import broadcast_if_small
-from homerank.plans import (extract, listings, notifications, reports, score, search, seen, source_format,
-                            versions)
+from homerank.plans import (extract, houses, listings, notifications, price_check as prices, reports, score, search,
+                            seen, source_format, versions)
 from homerank.plans import refresh as R
 from homerank.session import checkpoint_root, configure, scratch_path, stage
 from homerank.sources.store import SnapshotStore
@@ -564,6 +564,27 @@ def profile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("profile_notifications", notifications.NOTIFICATIONS)
 
 
+def _latest(t: Tables, fields: list[str], extra: list[str] | None = None) -> DataFrame:
+    """The rows of ``upsert_listings`` with only some fields, in one pass."""
+    walked = listings.walked(t, fields=[*fields, *(extra or [])])
+    return R.latest_per_key(extract.kept_of(walked, t.crawl_runs, t.property_kinds, extra), t.crawl_runs)
+
+
+def price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar listings of each one on offer, and the price they suggest."""
+    t, refresher, _ = _refreshed(spark, data_dir)
+    known = _latest(t, ["ouId", "price", "latitude", "longitude", "m2", "built"])
+    return prices.price_check(refresher.raw_snapshot(), stage(known, "known-listings"))
+
+
+def relisted_houses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings of the same house under other keys, and whether the user has seen it."""
+    t = _tables(spark, data_dir)
+    known = _latest(t, ["ouId", "zip_code", "latitude", "longitude"], extra=["_street"])
+    known = stage(known.where("ouId <> 0").withColumnRenamed("_street", "street"), "known-listings")
+    return houses.relisted_houses(known, _seen_table(t))
+
+
 def new_listing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default-search hits of the snapshot that the previous finished crawl
     did not have, written as the alerts table."""
