@@ -55,6 +55,12 @@ def is_number(f: Column) -> Column:
     return F.coalesce(json_type(f).rlike(NUMBER_TYPE_PATTERN), F.lit(False))
 
 
+def as_number_text(f: Column) -> Column:
+    """Text of a value, whole numbers without decimals however they are written."""
+    whole, number = F.try_variant_get(f, "$", "bigint"), F.try_variant_get(f, "$", "double")
+    return F.when(is_number(f) & (whole == number), whole.cast("string")).otherwise(as_string(f))
+
+
 def as_string(f: Column) -> Column:
     """Text of a value: strings unescaped, numbers and booleans as written."""
     return F.try_variant_get(f, "$", "string")

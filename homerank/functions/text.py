@@ -61,12 +61,14 @@ def street_name(street: Column) -> Column:
     return strip_space(F.regexp_extract(street, "^([^0-9]*)", 1))
 
 
-def house_number(street: Column) -> Column:
-    """All ASCII digits from the first one on, joined ("12B 3" → 123).
-
-    A street without digits gets the fixed number 123.  A digit run that does
-    not fit a 32-bit integer gives null rather than a wrong number.
-    """
+def house_digits(street: Column) -> Column:
+    """All ASCII digits from the first one on, joined ("12B 3" → 123), as text
+    without leading zeros.  A street without digits gets the fixed number 123."""
     digits = F.regexp_replace(street, "[^0-9]", "")
-    return (F.when(digits == "", F.lit(NO_NUMBER_HOUSE_NUMBER))
-            .otherwise(digits.try_cast("int")))
+    return (F.when(digits == "", F.lit(str(NO_NUMBER_HOUSE_NUMBER)))
+            .otherwise(F.regexp_replace(digits, "^0+(?=[0-9])", "")))
+
+
+def house_number(street: Column) -> Column:
+    """:func:`house_digits` as a number, null where it needs more than 32 bits."""
+    return house_digits(street).try_cast("int")

@@ -184,7 +184,7 @@ def _primitives(with_details: bool = False) -> dict[str, Column]:
         "_ou": J.lenient_integer(_field("ouId")),
         "zip_code": (F.when(~J.present(_field("zipCode")), F.lit(""))
                      .when(J.is_null(_field("zipCode")), F.lit("None"))
-                     .otherwise(J.as_string(_field("zipCode")))),
+                     .otherwise(J.as_number_text(_field("zipCode")))),
         "m2_price": F.when(J.present(_field("squaremeterPrice")), J.as_int(_field("squaremeterPrice")))
                      .otherwise(F.lit(0)),
         "days_on_market": F.when(J.present(_field("daysForSale")), J.as_int(_field("daysForSale")))
@@ -232,6 +232,7 @@ def _finished() -> dict[str, Column]:
         "ouId": F.when(~bad, F.when(F.col("_ou_present"), F.col("_ou")).otherwise(F.lit(0).cast("bigint"))),
         "address_text": text.transliterate_danish(text.street_name(F.col("_s1"))),
         "house_number": F.when(F.col("address_ok"), text.house_number(F.col("_s1"))),
+        "house_digits": F.when(F.col("address_ok"), text.house_digits(F.col("_s1"))),
         "city": text.transliterate_danish(F.col("_c1")),
     }
     for col, _ in DOUBLE_FIELDS:
@@ -336,7 +337,7 @@ def listing_detail_fields() -> dict[str, Column]:
 # --------------------------------------------------------------------------
 
 LISTING_FIELDS = [
-    "ouId", "address_text", "house_number", "city", "zip_code", "price", "rooms", "m2",
+    "ouId", "address_text", "house_number", "house_digits", "city", "zip_code", "price", "rooms", "m2",
     "built", "m2_price", "days_on_market", "latitude", "longitude", "energy_class",
     "lot_size", "price_change_percent", "is_foreclosure", "basement_size", "open_house",
     "image_urls",

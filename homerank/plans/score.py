@@ -57,8 +57,9 @@ def energy_points(normalized: Column) -> Column:
     return F.coalesce(mapping[normalized], F.lit(ENERGY_POINTS[UNKNOWN]))
 
 
-def full_address(address_text: Column, house_number: Column, city: Column) -> Column:
-    return F.concat(address_text, F.lit(" "), house_number.cast("string"), F.lit(" "), city)
+def full_address() -> Column:
+    """Street, house number of any length and town."""
+    return F.concat("address_text", F.lit(" "), "house_digits", F.lit(" "), "city")
 
 
 def postal_towns(postal_areas: DataFrame, transliterate: bool = False) -> DataFrame:
@@ -141,7 +142,7 @@ def prepare(extracted: DataFrame, postal_areas: DataFrame, transit_stops: DataFr
     df = with_city_match(extracted, postal_areas)
     coerced = {c: numeric.coerce_whole(F.col(c)) for c in COERCED}
     df = df.withColumns({
-        "full_address": full_address(F.col("address_text"), F.col("house_number"), F.col("city")),
+        "full_address": full_address(),
         "raw_energy_class": F.col("energy_class"),
         **coerced,
     })

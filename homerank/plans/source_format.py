@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homerank.functions import json_values as J
@@ -11,21 +11,34 @@ from homerank.plans import extract
 from homerank.session import stage
 
 
+def json_type(value: Column) -> Column:
+    """string, number, boolean, null, object or array."""
+    kind = J.json_type(value)
+    return (F.when(kind == "VOID", "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+            .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
+
+
 def field_types(pages: DataFrame) -> DataFrame:
     """Per crawl, field and JSON type: the number of listing elements that have
     it (``hits``).  The row without a field counts the crawl's elements."""
     elements = extract.element_rows(pages, ("page_id", "crawl_id")).select(
         "crawl_id", F.try_variant_get("e", "$", "map<string,variant>").alias("values"), J.json_type(F.col("e")).alias("type"))
-    kind = J.json_type(F.col("value"))
-    json_type = (F.when(kind == "VOID", "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
-                 .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
     objects = elements.where(F.col("type").startswith("OBJECT"))
     fields = objects.select("crawl_id", F.explode("values").alias("field", "value")).select(
-        "crawl_id", "field", json_type.alias("json_type"))
+        "crawl_id", "field", json_type(F.col("value")).alias("json_type"))
     total = objects.select("crawl_id", F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("json_type"))
     return fields.unionByName(total).groupBy("crawl_id", "field", "json_type").agg(F.count("*").alias("hits"))
 
 
+def source_fields(objects: DataFrame) -> DataFrame:
+    """One row per listing and field of its source object (ouId, ``source`` as VARIANT):
+    the field's name, JSON type and value, texts as they are and others as JSON."""
+    fields = objects.select("ouId", F.explode(F.try_variant_get("source", "$", "map<string,variant>")).alias("field", "item"))
+    typed = fields.withColumn("json_type", json_type(F.col("item")))
+    value = F.when(F.col("json_type") == "string", J.as_string(F.col("item"))).when(F.col("json_type") != "null", F.to_json("item"))
+    return typed.select("ouId", "field", "json_type", value.alias("value"))
+
+
 def format_changes(pages: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """Per crawl, every field and type of its listing elements or of those of
     the crawl before, and whether it ``appeared`` or ``vanished`` since."""

@@ -15,12 +15,14 @@ from homerank import schemas
 from homerank.functions.numeric import coerce_whole, divide_or_infinity
 from homerank.operators import nearest_point
 from homerank.operators.joins import broadcast_if_small
-from homerank.plans import (extract, houses, listings, notifications, price_check as prices, reports, score, search,
-                            seen, source_format, versions)
+from homerank.plans import (drift, extract, houses, listings, market, notifications, price_index, reports, score,
+                            search, seen, source_format, versions)
+from homerank.plans import price_check as prices
 from homerank.plans import refresh as R
 from homerank.session import checkpoint_root, configure, scratch_path, stage
 from homerank.sources.store import SnapshotStore
 from homerank.sources.tables import Tables
+from homerank.streaming import delays
 from homerank.streaming.ingest import IncrementalIngest
 from homerank.plans.ranking import top_per_group
 
@@ -154,9 +156,8 @@ def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display address of each extracted listing."""
-    rows = listings.extracted(_tables(spark, data_dir), fields=["ouId", "address_text", "house_number", "city"])
-    return rows.select(*SOURCE, score.full_address(
-        F.col("address_text"), F.col("house_number"), F.col("city")).alias("full_address"))
+    rows = listings.extracted(_tables(spark, data_dir), fields=["ouId", "address_text", "house_digits", "city"])
+    return rows.select(*SOURCE, score.full_address().alias("full_address"))
 
 
 def zip_city_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,14 +436,54 @@ def zip_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each listing's fields, merged into the stored history a
     part of the crawls at a time."""
-    t = _tables(spark, data_dir)
+    return _versions(spark, _tables(spark, data_dir)).drop("house_digits", "sightings")
+
+
+def _versions(spark: SparkSession, t: Tables) -> DataFrame:
     store = _store(spark, "versions")
     new = stage(versions.sightings(listings.extracted(t), t.crawl_runs), "sightings")
     for part in range(2):
         stored = store.read("listing_versions", versions.VERSIONS)
         merged = versions.merge_versions(stored, new.where(F.pmod("crawl_id", F.lit(2)) == part))
         store.publish("listing_versions", merged, versions.VERSIONS)
-    return store.read("listing_versions", versions.VERSIONS).drop("sightings")
+    return store.read("listing_versions", versions.VERSIONS)
+
+
+def seen_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address and price of each house when it was marked as seen, and its price now."""
+    t = _tables(spark, data_dir)
+    return versions.at_marking(_seen_table(t), _versions(spark, t)).select(
+        "ouId", "seen_at", "version", "full_address", "price_then", "price_now", "change_pct")
+
+
+def zip_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price level of each zip code by crawl, from listings priced more than once."""
+    t = _tables(spark, data_dir)
+    return price_index.zip_price_index(listings.extracted(t, fields=["ouId", "zip_code", "price"]), t.crawl_runs)
+
+
+def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings on offer, new, gone and cut in price each week, with subtotals."""
+    t = _tables(spark, data_dir)
+    return market.weekly_report(listings.extracted(t, fields=["ouId", "zip_code", "price"]), t.crawl_runs)
+
+
+def value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distribution of each numeric field moved from crawl to crawl; the
+    crawls' sketches are written as a table."""
+    t = _tables(spark, data_dir)
+    store = _store(spark, "sketches")
+    path = store.publish("value_sketches", drift.value_sketches(listings.extracted(t, fields=["ouId", *drift.FIELDS]), t.crawl_runs))
+    return drift.value_drift(spark.read.parquet(path))
+
+
+def listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source field of each listing, read from a published table that holds
+    the source objects as they are."""
+    t = _tables(spark, data_dir)
+    store = _store(spark, "fields")
+    path = store.publish("listing_objects", _latest(t, ["ouId"], extra=["e"]).select("ouId", F.col("e").alias("source")))
+    return source_format.source_fields(spark.read.parquet(path))
 
 
 def source_format_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -572,9 +613,10 @@ def _latest(t: Tables, fields: list[str], extra: list[str] | None = None) -> Dat
 
 def price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most similar listings of each one on offer, and the price they suggest."""
-    t, refresher, _ = _refreshed(spark, data_dir)
-    known = _latest(t, ["ouId", "price", "latitude", "longitude", "m2", "built"])
-    return prices.price_check(refresher.raw_snapshot(), stage(known, "known-listings"))
+    t = _tables(spark, data_dir)
+    rows = listings.extracted(t, fields=["ouId", "price", "latitude", "longitude", "m2", "built"])
+    offered = R.snapshot_rows(rows.where(F.col("crawl_id") == F.lit(R.snapshot_crawl(t.crawl_runs)).cast("long")))
+    return prices.price_check(stage(offered, "offered-listings"), stage(R.latest_per_key(rows, t.crawl_runs), "known-listings"))
 
 
 def relisted_houses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -612,6 +654,14 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.scored()
 
 
+def page_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages fetched per hour and their delay, each hour reported once it is final."""
+    t = _tables(spark, data_dir)
+    root = scratch_path(spark, "page-delays")
+    pages = IncrementalIngest(t, root).stream(t.path("listing_pages"))
+    return delays.report(pages, f"{root}/hours", f"{root}/checkpoint")
+
+
 def incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming ingest stopped inside its second micro-batch, between its
     two tables, and resumed from its checkpoint; returns the final scored table."""

@@ -42,7 +42,7 @@ class IngestStopped(RuntimeError):
 
 
 RAW_COLUMNS = (schemas.names(schemas.LISTING)
-               + ["crawl_id", "page_id", "pos", "fetched_at", "crawl_zip_code"])
+               + ["crawl_id", "page_id", "pos", "fetched_at", "crawl_zip_code", "house_digits"])
 SCORED_COLUMNS = schemas.names(schemas.SCORED) + ["crawl_id"]
 
 
@@ -167,7 +167,7 @@ def _raw_schema():
     return T.StructType(schemas.LISTING.fields + [
         T.StructField("crawl_id", T.LongType()), T.StructField("page_id", T.LongType()),
         T.StructField("pos", T.IntegerType()), T.StructField("fetched_at", T.TimestampNTZType()),
-        T.StructField("crawl_zip_code", T.StringType())])
+        T.StructField("crawl_zip_code", T.StringType()), T.StructField("house_digits", T.StringType())])
 
 
 def _scored_schema():

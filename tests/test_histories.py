@@ -107,7 +107,7 @@ def test_versions_do_not_depend_on_the_order_of_loading(spark):
 
     def seen(crawl, price):
         return spark.range(1).selectExpr("7L as ouId", f"timestamp_ntz'2026-01-0{crawl} 00:00:00' as started_at",
-                                         f"{crawl}L as crawl_id", state(price))
+                                         f"{crawl}L as crawl_id", "'1' as house_digits", state(price))
 
     loads, results = [seen(1, 5), seen(2, 6), seen(3, 5), seen(4, 5)], []
     for order in ([0, 1, 2, 3], [3, 0, 2, 1], [2, 0, 0, 1, 3, 2]):
