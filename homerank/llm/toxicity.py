@@ -1,161 +1,179 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over all words of the examples and the
-beginnings of these words.  Words that tell the labels apart weigh more, but
-every word counts.  The nearest examples by cosine vote, closer ones more, and
-the votes of the examples on each other calibrate the score.  Search is exact:
-products with the most frequent features are one dense matrix product for many
-texts, the others come from an inverted index.
+Examples and texts are TF-IDF vectors over the words that two examples or more have.
+Words that tell the labels apart weigh more.  The nearest examples by cosine vote,
+closer ones more, and the votes of the examples on each other calibrate the score.
+
+Search is exact.  Examples that resemble each other stand in one block, and an
+inverted index has each word's largest weight in each block.  From it follows the most
+that a block can reach, so only blocks that may hold one of the nearest examples are
+compared with a text.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homerank.llm.words import batches
+from homerank.session import stage
 
 #: Everything in ASCII but letters separates words.
 SEPARATORS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
-#: Beginnings of so many letters are features, next to whole words.
-BEGINNINGS = (5, 6, 7)
-#: So many of the most frequent features are held as a dense matrix.
-DENSE = 384
-#: Texts that are compared with all examples at once.
-TOGETHER = 64
+#: Labelled documents that are learnt from at most.
+EXAMPLES = 4000
+#: Examples of one block.
+BLOCK = 32
+#: Examples around which the others are gathered into blocks.
+CENTRES = 128
+#: Blocks that are looked at first.
+FIRST = 8
+#: Examples that vote.
+NEIGHBOURS = 25
 
 
 def words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(SEPARATORS).split()
 
 
-def features(word: bytes) -> list[str]:
-    """The word and its beginnings."""
-    word = word.decode()
-    return [word, *(f"{word[:n]}-" for n in BEGINNINGS if len(word) >= n)]
+def word_hash(word: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(word)
 
 
-class FeatureNumbers(dict):
-    """Numbers of the known features of a word, remembered for the words met lately."""
+def text_hash(text: str | None) -> int:
+    return xxhash.xxh3_64_intdigest((text or "").encode())
 
-    def __init__(self, numbers: dict[str, int], most: int = 200_000):
+
+def places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all runs, one after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
+def nearest_centres(vectors: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+    """Which of some vectors each one is most like."""
+    chosen = vectors[::max(1, len(vectors) // CENTRES)][:CENTRES]
+    centres = np.zeros((size, len(chosen)), np.float32)
+    for i, (at, weights) in enumerate(chosen):
+        centres[at, i] = weights
+    return np.array([int((weights @ centres[at]).argmax()) for at, weights in vectors], np.int64)
+
+
+class Vocabulary(dict):
+    """Numbers of known words, -1 for others, remembered for the words met lately, and
+    how much each known word weighs."""
+
+    def __init__(self, known: np.ndarray, weights: np.ndarray | None = None, most: int = 300_000):
+        """``known``: rising hashes of the words."""
         super().__init__()
-        self.numbers, self.most = numbers, most
+        self.known, self.weights, self.most = known, weights, most
+        self.numbers = {own: i for i, own in enumerate(known.tolist())}
 
-    def __missing__(self, word: bytes) -> list[int]:
+    def __reduce__(self) -> tuple:
+        return Vocabulary, (self.known, self.weights, self.most)
+
+    def __missing__(self, word: bytes) -> int:
         if len(self) >= self.most:
             self.clear()
-        value = self[word] = [self.numbers[f] for f in features(word) if f in self.numbers]
+        value = self[word] = self.numbers.get(word_hash(word), -1)
         return value
 
     def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the text's features, rising, and how often each occurs."""
+        """Numbers of the known words of a text, and how often each occurs."""
         found = Counter(words(text))
-        own = list(map(self.__getitem__, found))
-        at = np.fromiter(chain.from_iterable(own), np.int64)
-        times = np.repeat(np.fromiter(found.values(), np.int64, len(found)), np.fromiter(map(len, own), np.int64, len(own)))
-        at, which = np.unique(at, return_inverse=True)
-        return at, np.bincount(which, times, len(at))
-
-    def vector(self, text: str | None, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Feature numbers and their weights, of length 1 together."""
+        at = np.fromiter(map(self.__getitem__, found), np.int64, len(found))
+        return at[at >= 0], np.fromiter(found.values(), np.int64, len(found))[at >= 0]
+
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the known words and their weights, of length 1 together."""
         at, times = self.counts(text)
-        own = (1 + np.log(times)) * weights[at]
-        return at, own / np.sqrt((own ** 2).sum()) if len(at) else own
+        own = (1 + np.log(times)) * self.weights[at]
+        return at, (own / np.sqrt((own ** 2).sum()) if len(at) else own).astype(np.float32)
 
 
-class NearestExamples:
-    """Exact nearest examples by cosine."""
+class ExampleIndex:
+    """Labelled examples in blocks: an inverted index whose entries go by word and block,
+    with the largest weight of each word in each block."""
 
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
-                 ids: np.ndarray, size: int, neighbours: int = 25):
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, ids: np.ndarray,
+                 texts: np.ndarray, size: int, block: int = BLOCK):
+        """``texts`` are hashes of the examples' texts, ``size`` is the number of known words."""
         has = np.array([len(at) > 0 for at, _ in vectors], bool)
-        order = np.flatnonzero(has)
-        self.labels, self.ids, self.neighbours = labels[order], ids[order], neighbours
-        counts = np.zeros(size, np.int64)
-        for i in order:
-            counts[vectors[i][0]] += 1
-        frequent = np.argsort(-counts, kind="stable")[:DENSE]
-        #: Place of each frequent feature in the dense matrix, -1 for the others.
-        self.places = np.full(size, -1, np.int32)
-        self.places[frequent] = np.arange(len(frequent))
-        self.dense = np.zeros((len(frequent), len(order)), np.float32)
-        counts[frequent] = 0
-        self.starts = np.concatenate([[0], np.cumsum(counts)])
-        self.rows = np.empty(self.starts[-1], np.int32)
-        self.weights = np.empty(self.starts[-1], np.float32)
-        free = self.starts[:-1].copy()
-        for row, i in enumerate(order):  # one by one, which needs no copy of all vectors
-            at, weights = vectors[i]
-            columns = self.places[at]
-            inside = columns >= 0
-            self.dense[columns[inside], row] = weights[inside]
-            rare = at[~inside]
-            self.rows[free[rare]], self.weights[free[rare]] = row, weights[~inside]
-            free[rare] += 1
-        silent = labels[~has]
-        self.overall = float((labels.sum() + 1) / (len(labels) + 2))
-        #: Share among the examples without words.
+        silent = toxic[~has]
+        self.overall = float((toxic.sum() + 1) / (len(toxic) + 2))
+        #: Share of toxic ones among the examples without words.
         self.silent = float((silent.sum() + self.overall) / (len(silent) + 1))
+        order = np.flatnonzero(has)
+        order = order[np.lexsort((ids[order], nearest_centres([vectors[i] for i in order], size)))]
+        self.toxic, self.ids, self.block = toxic[order], ids[order], block
+        self.by_text = np.argsort(texts[order], kind="stable")
+        self.texts = texts[order][self.by_text]
+
+        examples = np.repeat(np.arange(len(order), dtype=np.int32), [len(vectors[i][0]) for i in order])
+        found = np.concatenate([vectors[i][0] for i in order] or [np.empty(0, np.int64)])
+        by_word = np.lexsort((examples, found))
+        self.examples, found = examples[by_word], found[by_word]
+        self.weights = np.concatenate([vectors[i][1] for i in order] or [np.empty(0, np.float32)])[by_word]
+        # A run of entries is one word in one block.
+        self.number = -(-len(order) // block)
+        runs = np.flatnonzero(np.diff(found * max(1, self.number) + self.examples // block, prepend=-1))
+        self.run_starts = np.append(runs, len(found)).astype(np.int32)
+        self.run_blocks = self.examples[runs] // block
+        self.run_most = np.maximum.reduceat(self.weights, runs) if len(runs) else self.weights
+        self.word_runs = np.searchsorted(found[runs], np.arange(size + 1)).astype(np.int32)
+
+    def search(self, at: np.ndarray, weights: np.ndarray, text: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the nearest examples, ties in order of place.  One example
+        with the same text is passed over."""
+        starts = self.word_runs[at]
+        lengths = self.word_runs[at + 1] - starts
+        runs, weights = places(starts, lengths), np.repeat(weights, lengths)
+        blocks = self.run_blocks[runs]
+        # The most that an example of each block can reach; rounding may add a little.
+        bounds = np.bincount(blocks, self.run_most[runs] * weights, self.number) + 1e-5
+        same = np.searchsorted(self.texts, np.uint64(text))
+        passed = self.by_text[same] if same < len(self.texts) and self.texts[same] == text else -1
 
-    def search(self, at: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples, ties in index order."""
-        return next(self.search_all([(at, weights)]))
-
-    def search_all(self, vectors: list[tuple[np.ndarray, np.ndarray]], leave: list[int] | None = None,
-                   ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The same for each vector; ``leave`` has the id of an example to pass over for each."""
-        for start in range(0, len(vectors), TOGETHER):
-            part = vectors[start:start + TOGETHER]
-            own = np.zeros((len(part), len(self.dense)), np.float32)
-            for row, (at, weights) in zip(own, part):
-                columns = self.places[at]
-                row[columns[columns >= 0]] = weights[columns >= 0]
-            for i, (total, (at, weights)) in enumerate(zip(own @ self.dense, part), start):
-                self._add_rare(total, at, weights)
-                if leave is not None:
-                    total[self.ids == leave[i]] = 0
-                yield self._best(total)
-
-    def _add_rare(self, total: np.ndarray, at: np.ndarray, weights: np.ndarray) -> None:
-        begins, ends = self.starts[at], self.starts[at + 1]
-        has = ends > begins
-        slices = list(map(slice, begins[has].tolist(), ends[has].tolist()))
-        if slices:
-            products = np.concatenate([self.weights[s] for s in slices])
-            products *= np.repeat(weights[has].astype(np.float32), (ends - begins)[has])
-            total += np.bincount(np.concatenate([self.rows[s] for s in slices]), products, len(total))
-
-    def _best(self, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # The k-th largest of the maxima of groups is no more than the k-th largest value.
-        groups = len(total) // 64
         least = 0.0
-        if groups > self.neighbours:
-            most = total[:groups * 64].reshape(64, groups).max(axis=0)
-            least = np.partition(most, groups - self.neighbours)[groups - self.neighbours]
-        places = np.flatnonzero((total >= least) & (total > 0))
-        places = places[np.argsort(-total[places], kind="stable")[:self.neighbours]]
-        return places, total[places].astype(float)
-
-    def vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
-        """Share of toxic examples, weighted by nearness."""
-        nearness = 1 / (1.02 - np.minimum(cosines, 1))
-        return float((nearness * self.labels[places]).sum() / nearness.sum())
-
-    def votes(self, vectors: list[tuple[np.ndarray, np.ndarray]], leave: list[int] | None = None,
+        if self.number > 2 * FIRST:
+            # The nearest examples of the most promising blocks say what the others have to reach.
+            promising = np.zeros(self.number, bool)
+            promising[np.argpartition(-bounds, FIRST)[:FIRST]] = True
+            _, cosines = self._compare(runs, weights, promising[blocks], passed)
+            least = cosines[NEIGHBOURS - 1] if len(cosines) == NEIGHBOURS else 0.0
+        return self._compare(runs, weights, (bounds >= least)[blocks], passed)
+
+    def _compare(self, runs: np.ndarray, weights: np.ndarray, use: np.ndarray, passed: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples among those that the runs in ``use`` lead to."""
+        runs, weights = runs[use], weights[use]
+        lengths = self.run_starts[runs + 1] - self.run_starts[runs]
+        entries = places(self.run_starts[runs], lengths)
+        cosines = np.bincount(self.examples[entries], self.weights[entries] * np.repeat(weights, lengths), len(self.ids))
+        if passed >= 0:
+            cosines[passed] = 0
+        if len(cosines) > NEIGHBOURS:
+            least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS]
+            found = np.flatnonzero((cosines >= least) & (cosines > 0))
+        else:
+            found = np.flatnonzero(cosines > 0)
+        found = found[np.argsort(-cosines[found], kind="stable")[:NEIGHBOURS]]
+        return found, cosines[found]
+
+    def votes(self, vectors: list[tuple[np.ndarray, np.ndarray]], texts: list[int],
               ) -> Iterator[tuple[float | None, list[int]]]:
-        """Vote on each vector, None if it shares no word with any example, and
-        the ids of the examples it rests on."""
-        for places, cosines in self.search_all(vectors, leave):
-            yield self.vote(places, cosines) if len(places) else None, self.ids[places[:5]].tolist()
+        """Share of toxic examples near each vector, closer ones counting more, None if it
+        shares no word with any; and the ids of the examples it rests on most."""
+        for (at, weights), text in zip(vectors, texts):
+            nearest, cosines = self.search(at, weights, text)
+            nearness = 1 / (1.02 - np.minimum(cosines, 1))
+            yield (float((nearness * self.toxic[nearest]).sum() / nearness.sum()) if len(nearest) else None,
+                   self.ids[nearest[:5]].tolist())
 
 
 class Calibration:
@@ -173,7 +191,8 @@ class Calibration:
                 pools[-1][2] += number
         if pools:
             self.cuts = np.array([p[0] for p in pools])
-            self.shares = np.array([(p[1] + 0.1) / (p[2] + 0.5) for p in pools])
+            # Few examples say less than all together.
+            self.shares = np.array([(p[1] + 2 * overall) / (p[2] + 2) for p in pools])
 
     def score(self, vote: float | None) -> float:
         if vote is None:
@@ -183,142 +202,135 @@ class Calibration:
         return float(np.clip(0.98 * share + 0.02 * vote, 0, 1))
 
 
-def feature_counts(examples: DataFrame) -> DataFrame:
-    """feature, texts with it, and toxic texts with it."""
+def apart_from_chance(texts: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """How far each word's number of toxic texts is from what the overall ``share`` lets
+    expect, in standard deviations."""
+    expected = texts * share
+    return np.abs(toxic - expected) / np.sqrt(expected * (1 - share) + 1)
 
-    def count(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, toxic = Counter(), Counter()
 
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(list(texts), pa.string()), pa.array(list(texts.values()), pa.int64()),
-                 pa.array([toxic[f] for f in texts], pa.int64())], ["feature", "texts", "toxic"])
+def word_weights(frequencies: np.ndarray, total: int, apart: np.ndarray) -> np.ndarray:
+    """Weight of each word by the ``total`` documents and those with it.  Words that tell
+    the labels apart weigh more, but only beyond what chance explains."""
+    rarity = 1 + np.log((total + 1) / (frequencies + 1))
+    return (rarity * (1 + np.maximum(apart - 4, 0)) ** 1.5).astype(np.float32)
+
 
+def word_counts(examples: DataFrame) -> DataFrame:
+    """word (hash), texts with it, and toxic texts with it."""
+
+    def count(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic = Counter(), Counter()
         for part in batches(source):
             for text, label in zip(part["text"].to_pylist(), part["toxic"].to_pylist()):
-                own = {f for word in set(words(text)) for f in features(word)}
+                own = set(words(text))
                 texts.update(own)
                 if label:
                     toxic.update(own)
-                if len(texts) > 500_000:
-                    yield rows()
-                    texts.clear()
-                    toxic.clear()
-        yield rows()
-
-    return (examples.select("text", "toxic").mapInArrow(count, "feature string, texts long, toxic long")
-            .groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")))
+        hashes = np.fromiter(map(word_hash, texts), np.uint64, len(texts)).view(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hashes), pa.array(list(texts.values()), pa.int64()), pa.array([toxic[w] for w in texts], pa.int64())],
+            ["word", "texts", "toxic"])
 
-
-def telling(texts: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
-    """Factor of each feature's weight, 1 or more: how far its number of toxic
-    texts is from what the overall ``share`` lets expect, in either direction."""
-    expected = texts * share
-    return (1 + np.abs(toxic - expected) / np.sqrt(expected * (1 - share) + 1)) ** 1.5
+    return (examples.select("text", "toxic").mapInArrow(count, "word long, texts long, toxic long")
+            .groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")))
 
 
-def document_frequencies(docs: DataFrame, numbers: Broadcast) -> tuple[np.ndarray, int]:
-    """In how many of all documents each feature occurs, and their number."""
-    size = len(numbers.value)
+def document_frequencies(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, int]:
+    """In how many of all documents each known word occurs, and their number."""
+    size, vocabulary = len(known), docs.sparkSession.sparkContext.broadcast(Vocabulary(known))
 
     def count(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, found = FeatureNumbers(numbers.value), np.zeros(size + 1, np.int64)
+        own, found = vocabulary.value, np.zeros(size + 1, np.int64)
         for part in batches(source):
             for text in part["text"].to_pylist():
-                found[known.counts(text)[0]] += 1
+                found[own.counts(text)[0]] += 1
                 found[size] += 1
         at = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["feature", "texts"])
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["word", "texts"])
 
-    rows = (docs.select("text").mapInArrow(count, "feature long, texts long")
-            .groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow())
+    rows = (docs.select("text").mapInArrow(count, "word long, texts long")
+            .groupBy("word").agg(F.sum("texts").alias("texts")).toArrow())
+    vocabulary.destroy()
     counts = np.zeros(size + 1, np.int64)
-    counts[rows["feature"].to_numpy()] = rows["texts"].to_numpy()
+    counts[rows["word"].to_numpy()] = rows["texts"].to_numpy()
     return counts[:size], int(counts[size])
 
 
-def learn(docs: DataFrame, labels: DataFrame, examples: int = 20_000,
-          ) -> Callable[[], Callable[[list[str | None]], Iterator[tuple[float, list[int]]]]]:
-    """Learn from at most ``examples`` labelled documents, spread evenly by a
-    hash of their id; labels (doc_id, toxic) that are null, and doc_ids without
-    a document, are left out.  Document frequencies come from all ``docs``.
+def index_examples(examples: DataFrame, vocabulary: Vocabulary) -> ExampleIndex:
+    """The index over all ``examples`` (doc_id, text, toxic)."""
 
-    Each task calls the result once, for a function that gives the score and
-    the nearest examples of each text."""
+    def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches(source):
+            texts = part["text"].to_pylist()
+            vectors = [vocabulary.vector(text) for text in texts]
+            hashes = np.array([text_hash(text) for text in texts], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"].cast(pa.int64()), part["toxic"].cast(pa.int64()), pa.array(hashes),
+                 pa.array([at.astype(np.int32).tobytes() for at, _ in vectors], pa.binary()),
+                 pa.array([weights.tobytes() for _, weights in vectors], pa.binary())],
+                ["doc_id", "toxic", "text", "at", "weights"])
+
+    rows = examples.mapInArrow(read, "doc_id long, toxic long, text long, at binary, weights binary").toArrow().sort_by(
+        [("doc_id", "ascending"), ("text", "ascending")])
+    vectors = [(np.frombuffer(at, np.int32).astype(np.int64), np.frombuffer(weights, np.float32))
+               for at, weights in zip(rows["at"].to_pylist(), rows["weights"].to_pylist())]
+    return ExampleIndex(vectors, (rows["toxic"].to_numpy() > 0).astype(float), rows["doc_id"].to_numpy(),
+                        rows["text"].to_numpy().view(np.uint64), len(vocabulary.known))
+
+
+def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES):
+    """Learn from at most ``examples`` labelled documents, spread evenly by a hash of
+    their id; labels (doc_id, toxic) that are null, and doc_ids without a document,
+    are left out.  Document frequencies come from all ``docs``.
+
+    The result gives score and nearest examples of each of a list of texts; tasks
+    share one copy of the index."""
     context = docs.sparkSession.sparkContext
     chosen = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
     # At most ``examples`` rows of two numbers, whatever the input's size.
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    labelled = stage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "examples")
     number, toxic = labelled.agg(F.count("*"), F.count_if(F.col("toxic") > 0)).first()
-    counts = feature_counts(labelled).toArrow().sort_by("feature")
-    numbers = context.broadcast({name: i for i, name in enumerate(counts["feature"].to_pylist())})
-    frequencies, total = document_frequencies(docs, numbers)
-    weights = context.broadcast((1 + np.log((total + 1) / (frequencies + 1))) * telling(
-        counts["texts"].to_numpy(), counts["toxic"].to_numpy(), toxic / max(1, number)))
-
-    def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = FeatureNumbers(numbers.value)
-        for part in batches(source):
-            found = [known.vector(text, weights.value) for text in part["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].cast(pa.int64()), part["toxic"].cast(pa.int64()),
-                 pa.array([at.astype(np.int32) for at, _ in found], pa.list_(pa.int32())),
-                 pa.array([w.astype(np.float32) for _, w in found], pa.list_(pa.float32()))],
-                ["doc_id", "toxic", "at", "weights"])
-
-    rows = labelled.mapInArrow(read, "doc_id long, toxic long, at array<int>, weights array<float>").toArrow()
-    vectors = []
-    for at, own in zip(rows["at"].chunks, rows["weights"].chunks):
-        ends = np.cumsum(pc.list_value_length(at).to_numpy())[:-1]
-        vectors += zip(np.split(at.flatten().to_numpy(), ends), np.split(own.flatten().to_numpy(), ends)) if len(at) else []
-    ids = rows["doc_id"].to_numpy()
-    order = np.argsort(ids, kind="stable")
-    found = NearestExamples([vectors[i] for i in order], (rows["toxic"].to_numpy()[order] > 0).astype(float),
-                            ids[order], len(frequencies))
-    overall, silent = found.overall, found.silent
-    index = context.broadcast(found)
-    del rows, vectors, found, counts
+    counts = word_counts(labelled).where("texts > 1").toArrow()
+    hashes = counts["word"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    frequencies, total = document_frequencies(docs, hashes[order])
+    apart = apart_from_chance(*[counts[name].to_numpy()[order] for name in ("texts", "toxic")], toxic / max(1, number))
+    vocabulary = Vocabulary(hashes[order], word_weights(frequencies, total, apart))
+    index = index_examples(labelled, vocabulary)
+    model = context.broadcast((vocabulary, index))
+
+    def votes(texts: list[str | None]) -> Iterator[tuple[float | None, list[int]]]:
+        vocabulary, index = model.value
+        return index.votes([vocabulary.vector(text) for text in texts], [text_hash(text) for text in texts])
 
     def vote(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = FeatureNumbers(numbers.value)
         for part in batches(source):
-            vectors = [known.vector(text, weights.value) for text in part["text"].to_pylist()]
-            votes = [v for v, _ in index.value.votes(vectors, part["doc_id"].to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(votes, pa.float64()), part["toxic"].cast(pa.int64())], ["vote", "toxic"])
+                [pa.array([v for v, _ in votes(part["text"].to_pylist())], pa.float64()), part["toxic"].cast(pa.int64())],
+                ["vote", "toxic"])
 
     # Examples vote on each other.
     seen = labelled.mapInArrow(vote, "vote double, toxic long").where("vote IS NOT NULL").collect()
-    calibration = Calibration([(row.vote, float(row.toxic > 0)) for row in seen], overall, silent)
-
-    def scorer() -> Callable[[list[str | None]], Iterator[tuple[float, list[int]]]]:
-        known = FeatureNumbers(numbers.value)
-
-        def scores(texts: list[str | None]) -> Iterator[tuple[float, list[int]]]:
-            vectors = [known.vector(text, weights.value) for text in texts]
-            return ((calibration.score(v), evidence) for v, evidence in index.value.votes(vectors))
-
-        return scores
-
-    return scorer
+    calibration = Calibration([(row.vote, float(row.toxic > 0)) for row in seen], index.overall, index.silent)
+    return lambda texts: [(calibration.score(v), evidence) for v, evidence in votes(texts)]
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 20_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
     """doc_id, score (0 to 1) and evidence (doc_ids of the nearest examples)
     for each row of ``docs`` (doc_id, text; other columns are ignored).
 
     Null and empty texts, and texts that share no word with any example, get
     the share of toxic ones among examples without words.  Without labels every
-    score is 0.5.
+    score is 0.5.  A labelled document does not vote on its own text.
     """
-    scorer = learn(docs, labels, examples)
+    scores = learn(docs, labels, examples)
 
     def score(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = scorer()
         for part in batches(source):
-            found = list(scores(part["text"].to_pylist()))
+            found = scores(part["text"].to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"].cast(pa.int64()), pa.array([s for s, _ in found], pa.float64()),
                  pa.array([e for _, e in found], pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
@@ -326,12 +338,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 20_000) -
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double, evidence array<long>")
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float, examples: int = 20_000) -> DataFrame:
-    """The rows of ``docs``, with all columns, whose text scores below ``threshold``."""
-    scorer = learn(docs, labels, examples)
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float, examples: int = EXAMPLES) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text scores below ``threshold``.
+    Null and empty texts are scored as in :func:`score_toxicity`."""
+    scores = learn(docs, labels, examples)
 
     def select(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = scorer()
         for part in batches(source):
             keep = [score < threshold for score, _ in scores(part["text"].to_pylist())]
             yield part.filter(pa.array(keep, pa.bool_()))

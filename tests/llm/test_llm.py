@@ -161,21 +161,37 @@ def test_toxicity_with_many_toxic_or_few_labels(spark, every, number):
     assert all((found[i].score >= 0.3) == (i % every == 0) and found[i].evidence for i in range(number, number + 40))
 
 
-def test_nearest_examples_are_exact():
+def test_labels_do_not_echo(spark):
+    """Made-up labels that follow from nothing: examples score like other texts."""
+    own = random.Random(8)
+    texts = [prose(i, 60) for i in range(400)]
+    labels = [(i, int(own.random() < 0.2)) for i in range(300)]
+    found = by_id(toxicity.score_toxicity(table(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int")))
+    toxic = np.mean([found[i].score for i, label in labels if label])
+    other = np.mean([found[i].score for i, label in labels if not label])
+    assert abs(toxic - other) < 0.05 and all(i not in found[i].evidence for i in range(300))
+
+
+@pytest.mark.parametrize("block", [2, 8, 1000])
+def test_nearest_examples_are_exact(block):
     own = np.random.default_rng(3)
     vectors = []
-    for _ in range(500):
-        at = np.sort(own.choice(40, own.integers(0, 6), replace=False))
-        weights = own.random(len(at)) + 0.1
+    for i in range(600):
+        at = np.sort(own.choice(60, own.integers(0, 8), replace=False)) if i % 9 else vectors[i // 2][0] if i else np.empty(0, int)
+        weights = (own.random(len(at)) + 0.1).astype(np.float32)
         vectors.append((at, weights / np.sqrt((weights ** 2).sum()) if len(at) else weights))
-    index = toxicity.NearestExamples(vectors, own.integers(0, 2, 500).astype(float), np.arange(500), 40, neighbours=9)
-    dense = np.zeros((500, 40))
+    ids, texts = np.arange(600) + 1000, (np.arange(600) // 3 * 7).astype(np.uint64)
+    index = toxicity.ExampleIndex(vectors, own.integers(0, 2, 600).astype(float), ids, texts, 60, block)
+    dense = np.zeros((600, 60))
     for row, (at, weights) in zip(dense, vectors):
         row[at] = weights
-    for i, (at, weights) in enumerate(vectors[:60]):
-        if len(at):
-            best = np.sort(dense @ dense[i])[::-1][:9]
-            assert np.allclose(index.search(at, weights)[1], best[best > 0])
+    for i, (at, weights) in enumerate(vectors):
+        nearest, cosines = index.search(at, weights, int(texts[i]))
+        same = [j for j in range(600) if texts[j] == texts[i] and len(vectors[j][0])]
+        # One example with this text is passed over.
+        choices = [np.sort(np.delete(dense @ dense[i], j))[::-1][:toxicity.NEIGHBOURS] for j in same] or [np.empty(0)]
+        assert any(len(cosines) == (best > 0).sum() and np.allclose(cosines, best[best > 0], atol=1e-5) for best in choices)
+        assert np.allclose(dense[index.ids[nearest] - 1000] @ dense[i], cosines, atol=1e-5)
 
 
 def test_personal_data(spark):
