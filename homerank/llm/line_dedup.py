@@ -17,7 +17,7 @@ DOUBT = 0.1
 
 def text_lines(docs: DataFrame, site: str) -> DataFrame:
     """doc_id, pos, site and two hashes of each line that isn't blank."""
-    line = F.btrim("line")
+    line = F.btrim("line", F.lit(" \t\r\f\v"))
     return (docs.select("doc_id", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
                         F.posexplode(F.split("text", "\n")).alias("pos", "line"))
             .where(line != "")
@@ -63,16 +63,18 @@ def remove_common_lines(docs: DataFrame, min_sites: int = 10, site: str = "sourc
     ``min_sites`` sites is kept only where it stands first (smallest doc_id,
     then position), and an added column ``lines_removed``.
 
-    Lines are compared without surrounding spaces; blank lines stay.  A null
+    Lines are compared without surrounding white space; blank lines stay.  A null
     site counts as one site.  Null and empty texts don't change.  Rows that
     repeat a doc_id are treated as one document.
     """
     common = stage(common_lines(docs, min_sites, site), "common-lines")
+    spare = "_" * max(map(len, docs.columns))  # begins names that no column has
+    doc, places = f"{spare}doc", f"{spare}places"
     lines = text_lines(docs, site)
     dropped = (lines.join(broadcast_if_small(common), ["k1", "k2"])
                .where(F.struct("doc_id", "pos") != F.col("first"))
-               .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("pos").alias("_dropped")))
-    joined = docs.drop("lines_removed").join(dropped, F.col("doc_id") == F.col("_doc"), "left")
-    removed = F.greatest(F.size("_dropped"), F.lit(0)).cast("long")
-    return (joined.withColumns({"text": without_lines("text", "_dropped"), "lines_removed": removed})
-            .drop("_doc", "_dropped"))
+               .groupBy(F.col("doc_id").alias(doc)).agg(F.collect_set("pos").alias(places)))
+    joined = docs.drop("lines_removed").join(dropped, F.col("doc_id") == F.col(doc), "left")
+    removed = F.greatest(F.size(places), F.lit(0)).cast("long")
+    return (joined.withColumns({"text": without_lines("text", places), "lines_removed": removed})
+            .drop(doc, places))
