@@ -25,7 +25,8 @@ from homerank.llm.words import batches
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Only a run's first digit can begin an address, so that long runs cost nothing.
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -91,7 +92,7 @@ def candidates(text: str, strict: list[tuple[str, int, int]]) -> list[tuple[str,
     out = []
     for sign in SPELLED.finditer(text):
         start = sign.start()
-        while start > 0 and sign.start() - start < 64 and text[start - 1] in LOCAL:
+        while start > 0 and text[start - 1] in LOCAL:
             start -= 1
         end = SPELLED_DOMAIN.match(text, sign.end())
         if start < sign.start() and end:
@@ -100,8 +101,12 @@ def candidates(text: str, strict: list[tuple[str, int, int]]) -> list[tuple[str,
         digits = sum(c.isdigit() for c in found[0])
         if 7 <= digits <= 19:
             out.append(("card" if digits >= 13 else "phone", *found.span()))
-    taken = sorted((start, end) for _, start, end in strict)
-    return [c for c in out if not any(start < c[2] and c[1] < end for start, end in taken)] if taken else out
+    if strict and out:
+        taken = bytearray(len(text))
+        for _, start, end in strict:
+            taken[start:end] = b"x" * (end - start)
+        out = [c for c in out if taken.find(b"x", c[1], c[2]) < 0]
+    return out
 
 
 def votes_and_features(text: str, kind: str, start: int, end: int) -> tuple[tuple[int, ...], tuple[str, ...]]:
