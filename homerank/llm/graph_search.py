@@ -204,9 +204,10 @@ def search_block(row: dict, k: int, width: int) -> pa.RecordBatch:
     out = []
     for query, places, distances in zip(ids, beam, exact):
         near = []
-        for at in np.argsort(distances, kind="stable")[:k + 2]:
-            if np.isfinite(distances[at]):
-                near += [(float(distances[at]), i) for i in row["ids"][places[at]] if i != query]
+        # Each place has an id at least, one of which may be the query's own; ties all count.
+        far = np.partition(distances, k)[k] if k < len(distances) else np.inf
+        for at in np.flatnonzero((distances <= far) & np.isfinite(distances)):
+            near += [(float(distances[at]), i) for i in row["ids"][places[at]] if i != query]
         out += [(query, i, distance) for distance, i in sorted(near)[:k]]
     columns = list(zip(*out)) or [[], [], []]
     return pa.RecordBatch.from_arrays(
