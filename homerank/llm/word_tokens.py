@@ -56,7 +56,8 @@ class WordTokens:
         self.lower = np.arange(256, dtype=np.uint8)
         self.lower[65:91] += 32
         self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True  # their names in a text are ordinary text
+        #: Names that stand for one id wherever a text has them.
+        self.special = [token["content"].encode() for token in spec["added_tokens"]]
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each UTF-8 text."""
@@ -64,13 +65,14 @@ class WordTokens:
         data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)  # white space ends each text
         kinds, data, hard = self._kinds(data)
         ends = np.cumsum(lengths)
-        if len(hard):
-            odd = np.unique(np.searchsorted(ends, hard, side="right"))
+        named = [i for i, text in enumerate(texts) if any(name in text for name in self.special)]
+        odd = np.union1d(np.searchsorted(ends, hard, side="right"), named).astype(int)
+        if len(odd):
             for i in odd:
                 kinds[ends[i] - lengths[i]:ends[i]] = SPACE
         ids, places = self._pieces(data, kinds, ends)
         out = np.split(ids, places[:-1])
-        if len(hard):
+        if len(odd):
             again = self.library.encode_batch([texts[i].decode() for i in odd], add_special_tokens=False)
             for i, found in zip(odd, again):
                 out[i] = np.array(found.ids, np.int32)
