@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -36,7 +37,8 @@ def odd_texts() -> list:
     near = [prose(2, 120)[:-k or None] for k in range(6)]
     shared = prose(3, 60)
     return [None, "", " \n", "Ab c", "abc", "aB c ", long, long + " end", *near, *near,
-            f"{prose(4, 30)} {shared}", f"{prose(5, 30)}\n{shared} {shared}", "x y", "X Y", "don't 12 é ☃ ▁ ''s"]
+            f"{prose(4, 30)} {shared}", f"{prose(5, 30)}\n{shared} {shared}", "x y", "X Y", "don't 12 é ☃ ▁ ''s",
+            "hello <|endoftext|> world <|startoftext|>"]
 
 
 def by_id(df):
@@ -64,6 +66,29 @@ def test_common_lines(spark):
     assert out[12].text is None and out[13].text == ""
 
 
+def test_blank_lines_stay_and_names_may_clash(spark):
+    texts = [f"own {i}\r\n\r\n \t\r\nshared\r\n" for i in range(12)]
+    docs = spark.createDataFrame([(i, t, str(i), i, i) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, source string, _doc long, _dropped long")
+    out = by_id(line_dedup.remove_common_lines(docs, min_sites=10))
+    assert out[0].text == texts[0] and all(out[i].text == f"own {i}\r\n\r\n \t\r\n" and out[i]._doc == i for i in range(1, 12))
+
+
+def test_common_lines_of_many_texts(spark):
+    """Every line on four sites or more goes, except where it stands first."""
+    own = random.Random(6)
+    rows = [(i, "\n".join(own.choice([f"line {own.randint(0, 40)}", " line 3 ", ""]) for _ in range(own.randint(1, 9))),
+             own.choice("abcdefg")) for i in range(120)]
+    lines = [(i, pos, line.strip(), site) for i, text, site in rows for pos, line in enumerate(text.split("\n"))]
+    sites = {line: {s for *_, x, s in lines if x == line} for *_, line, _ in lines}
+    first = {line: min((i, pos) for i, pos, x, _ in lines if x == line) for line in sites}
+    out = by_id(line_dedup.remove_common_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=4))
+    for i, text, _ in rows:
+        kept = [line for pos, line in enumerate(text.split("\n"))
+                if not line.strip() or len(sites[line.strip()]) < 4 or first[line.strip()] == (i, pos)]
+        assert out[i].text == "\n".join(kept)
+
+
 def test_pieces_match_the_library_and_decode(spark):
     texts = odd_texts()
     library = sentencepiece.SentencePieceProcessor(model_file=PIECE_FILE)
@@ -207,6 +232,40 @@ def test_personal_data(spark):
     assert masked[6].text == "é <IP>" and masked[3].text is None and masked[6].keep_id == "x"
 
 
+def plain_strict(text: str) -> list[tuple[str, int, int]]:
+    """The strict patterns just as they are defined."""
+    def digits(found):
+        return "".join(c for c in found[0] if "0" <= c <= "9")
+
+    def luhn(number):
+        return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(number))) % 10 == 0
+
+    rules = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m[0].split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15)]
+    return [(kind, *m.span()) for kind, pattern, fits in rules for m in re.finditer(pattern, text) if fits(m)]
+
+
+def test_strict_spans():
+    """Texts put together at random from made-up parts of addresses and numbers."""
+    own = random.Random(9)
+    parts = ["a.b", "@", "x-y", ".", "com", " ", "1", "23", "255", "256", "007", "-", "+", "4111 1111 1111 1111", "4000-0000-0000-0002", "(", ")"]
+    for _ in range(3000):
+        text = "".join(own.choices(parts, k=own.randint(1, 25)))
+        assert personal_data.strict_spans(text) == plain_strict(text), text
+
+
+def test_long_runs_of_digits_and_names():
+    # The address is made up for the test.
+    started = time.perf_counter()
+    digits = "7" * 1_000_000
+    assert personal_data.candidates(digits, personal_data.strict_spans(digits)) is not None
+    assert time.perf_counter() - started < 5
+    name = "n" * 200
+    assert personal_data.candidates(f"to {name}(at)example.com", []) == [("email", 3, 218)]
+
+
 @pytest.mark.parametrize("text", ["WRITE TO JOHN (AT) EXAMPLE.COM", "WRITE TO JOHN\t@\nEXAMPLE (DOT) COM"])
 def test_spelled_addresses_in_capitals(text):
     # The addresses are made up for the test.
@@ -214,6 +273,13 @@ def test_spelled_addresses_in_capitals(text):
     assert personal_data.votes_and_features(text, "email", 9, len(text))[0][0] == 1
 
 
+def test_ties_go_to_smaller_ids(spark):
+    rows = [(int(i), [float(j == at) for j in range(64)]) for at, i in enumerate(np.random.default_rng(2).permutation(64))]
+    vectors = spark.createDataFrame([*rows, (100, [1.0] * 64)], "vec_id long, embedding array<float>")
+    found = graph_search.nearest_vectors(vectors, vectors.where("vec_id = 100"), k=10).orderBy("rank").collect()
+    assert [row.vec_id for row in found] == list(range(10))
+
+
 def test_nearest_vectors(spark):
     own = np.random.default_rng(1)
     vectors = own.normal(size=(900, 8)).round(2)
