@@ -136,12 +136,53 @@ def test_zip_city_match_normalized_is_weaker(spark):
     assert sum(norm.values()) > sum(exact.values())
 
 
-def test_legacy_scores_bounded(spark):
-    got = rows(q.score_v1(spark, data_dir("sf0.001")))
-    assert got
-    for r in got:
-        assert r["v1_total"] is None or r["v1_total"] <= 73.5
-        assert 0 <= r["v1_lot"] <= 10 and 0 <= r["v1_basement"] <= 5
+def steps(x, bounds, default=1.0):
+    return next((points for inside, points in bounds if inside(x)), default)
+
+
+def legacy(r):
+    """The earlier scoring of one row, by its written rules."""
+    points = (10.0, 8.0, 6.0, 4.0, 2.0)
+    least = lambda bounds: [(lambda x, b=b: x >= b, p) for b, p in zip(bounds, points)]
+    most = lambda bounds: [(lambda x, b=b: x <= b, p) for b, p in zip(bounds, points)]
+    lot, base, days = r["lot_size"], r["basement_size"], r["days_on_market"]
+    out = {
+        "v1_lot": lot / 100 if lot <= 500 else 5 + (lot - 500) / 200 if lot <= 1500 else 10.0,
+        "v1_house": steps(r["m2"], least((200, 150, 120, 100, 80))),
+        "v1_price": steps(r["price_per_m2"], most((25000, 35000, 45000, 55000, 70000))),
+        "v1_year": steps(r["built"], least((2010, 2000, 1990, 1980, 1960))),
+        "v1_basement": 2 * base / 50 if base <= 50 else 2 + 3 * (base - 50) / 50 if base <= 100 else 5.0,
+        "v1_days": None if days is None else steps(days, most((7, 30, 90, 180, 365)))}
+    parts = [1.5 * r["score_energy"], 1.5 * r["score_train_distance"], out["v1_lot"], out["v1_house"], out["v1_price"],
+             0.8 * out["v1_year"], 0.5 * out["v1_basement"], None if days is None else 0.3 * out["v1_days"]]
+    return out | {"v1_total": None if days is None else B.rint2(B.sum_in_order(parts))}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_legacy_scores(spark, folder):
+    d = data_dir(folder)
+    model = B.Model(d)
+    expected = {(r["page_id"], r["pos"]): legacy(r) for r in B.score_rows(model.extracted(), model.postal, model.stops)}
+    got = {(r["page_id"], r["pos"]): r for r in rows(q.score_v1(spark, d))}
+    assert got.keys() == expected.keys()
+    for key, e in expected.items():
+        assert {c: got[key][c] for c in e} == e, key
+        assert got[key]["v1_total"] is None or got[key]["v1_total"] <= 73.5
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_weighted_transit_score(spark, folder):
+    d = data_dir(folder)
+    model = B.Model(d)
+    weights = {"rail": 1.0, "light_rail": 0.8}
+    got = {(r["page_id"], r["pos"]): r["score_weighted_transit"] for r in rows(q.weighted_station_score(spark, d))}
+    extracted = model.extracted()
+    assert len(got) == len(extracted)
+    for r in extracted:
+        lat, lon = r["latitude"], r["longitude"]
+        best = max([0.0] + [weights.get(s["kind"], 1.0) * 10 * (1 - min(25.0, B.haversine(lat, lon, s["lat"], s["lon"])) / 25)
+                            for s in model.stops if lat and lon])
+        assert abs(got[(r["page_id"], r["pos"])] - best) <= 0.005 + 1e-9
 
 
 def test_split_ranking_of_big_groups_is_exact(spark):
