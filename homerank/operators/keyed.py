@@ -1,4 +1,4 @@
-"""Keyed reductions: first row per key, and keyed upsert by rewrite.
+"""Keyed reductions: first or latest row per key.
 
 Both are aggregates (``min_by`` over a struct of the whole row), so partial
 aggregation collapses each key inside every map task before the shuffle: a
@@ -28,30 +28,3 @@ def latest_by_key(df: DataFrame, keys: list[str], precedence: list[Column]) -> D
     row = F.struct(*[F.col(c) for c in others])
     picked = df.groupBy(*keys).agg(F.max_by(row, F.struct(*precedence)).alias("_row"))
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
-
-
-def upsert(stored: DataFrame, incoming: DataFrame, keys: list[str],
-           precedence: list[str] | None = None, keep_stored: list[str] | None = None) -> DataFrame:
-    """Merge ``incoming`` into ``stored`` by key.
-
-    Without ``precedence`` an incoming row replaces the stored row of its key
-    (``incoming`` must already hold one row per key).  With ``precedence``
-    the row with the larger precedence wins, whichever side it is on, so a
-    late-arriving older batch cannot undo newer data.  Columns named in
-    ``keep_stored`` keep the stored value when a key exists on both sides
-    (e.g. the time a listing was first marked seen).
-    """
-    cols = stored.columns
-    side = F.col("_side")
-    union = (stored.select(*cols).withColumn("_side", F.lit(0))
-             .unionByName(incoming.select(*cols).withColumn("_side", F.lit(1))))
-    order = [F.col(c) for c in (precedence or [])] + [side]
-    merged = latest_by_key(union, keys, order)
-    if keep_stored:
-        kept = (union.where(side == 0)
-                .select(*keys, *[F.col(c).alias(f"_old_{c}") for c in keep_stored]))
-        merged = merged.join(kept, keys, "left").withColumns({
-            c: F.when(F.col(f"_old_{c}").isNotNull(), F.col(f"_old_{c}")).otherwise(F.col(c))
-            for c in keep_stored
-        }).drop(*[f"_old_{c}" for c in keep_stored])
-    return merged.drop("_side").select(*cols)

@@ -155,6 +155,11 @@ class Refresher:
     def raw_snapshot(self) -> DataFrame:
         return self.store.read(RAW_TABLE, schemas.LISTING)
 
+    def clear(self) -> None:
+        """Empty the raw and scored snapshots; other tables stay."""
+        for table, schema in ((RAW_TABLE, schemas.LISTING), (SCORED_TABLE, schemas.SCORED)):
+            self.store.publish(table, self.spark.createDataFrame([], schema), schema)
+
     def scheduled(self) -> list[RefreshResult]:
         """One refresh per finished crawl in started_at order; a failed one
         leaves the previous snapshots published."""

@@ -20,6 +20,7 @@ from homerank.plans import (drift, extract, houses, listings, market, notificati
 from homerank.plans import price_check as prices
 from homerank.plans import refresh as R
 from homerank.session import checkpoint_root, configure, scratch_path, stage
+from homerank.sources.change_log import ChangeLog
 from homerank.sources.store import SnapshotStore
 from homerank.sources.tables import Tables
 from homerank.streaming import delays
@@ -378,20 +379,17 @@ def top_listings_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
         "zip_code", "ouId", "total_score", F.col("rank").alias("zip_rank"))
 
 
-def _merged_by_parts(spark: SparkSession, rows: DataFrame, crawl_runs: DataFrame, table: str,
+def _merged_by_parts(spark: SparkSession, rows: DataFrame, crawl_runs: DataFrame,
                      columns: list[str], parts: int = 2) -> DataFrame:
     """Merge the crawls into one stored table by listing key, a part of them at
-    a time: each merge meets the rows that the parts before it left."""
-    store = _store(spark, "upsert")
+    a time: each merge writes only the listings of its own crawls."""
     order = ["fetched_at", "page_id", "pos"]
-    columns = columns + [c for c in order if c not in columns]
-    rows = stage(rows.select(*columns), "upsert-rows")
+    rows = stage(rows.select(*columns, *[c for c in order if c not in columns]), "upsert-rows")
+    table = ChangeLog(spark, scratch_path(spark, "upsert"), rows.schema, lambda log: R.latest_per_key(log, crawl_runs))
     for part in range(parts):
-        new = rows.where(F.pmod("crawl_id", F.lit(parts)) == part)
-        if store.exists(table):
-            new = store.read(table, rows.schema).unionByName(new)
-        store.publish(table, R.latest_per_key(new, crawl_runs).select(*columns))
-    return store.read(table, rows.schema)
+        table.merge(R.latest_per_key(rows.where(F.pmod("crawl_id", F.lit(parts)) == part), crawl_runs), part)
+        table.fold()
+    return table.read()
 
 
 def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,14 +397,14 @@ def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     replacing earlier rows."""
     t = _tables(spark, data_dir)
     cols = schemas.names(schemas.LISTING) + ["crawl_id", "page_id", "pos"]
-    return _merged_by_parts(spark, listings.extracted(t), t.crawl_runs, R.RAW_TABLE, cols).select(*cols)
+    return _merged_by_parts(spark, listings.extracted(t), t.crawl_runs, cols).select(*cols)
 
 
 def upsert_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crawl's scored rows merged into one scored table by key."""
     t = _tables(spark, data_dir)
     cols = schemas.names(schemas.SCORED) + ["crawl_id"]
-    return _merged_by_parts(spark, listings.scored(t), t.crawl_runs, R.SCORED_TABLE, cols).select(*cols)
+    return _merged_by_parts(spark, listings.scored(t), t.crawl_runs, cols).select(*cols)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,21 +509,14 @@ def mark_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clear_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty the raw and scored snapshots, keep the seen list; row counts."""
-    t = _tables(spark, data_dir)
-    store = _store(spark, "clear")
+    """Fill the snapshots by a refresh, then empty them and keep the seen list; row counts."""
+    t, refresher, _ = _refreshed(spark, data_dir)
+    store = refresher.store
     store.publish(R.SEEN_TABLE, _seen_table(t), schemas.SEEN)
-    store.publish(R.RAW_TABLE, spark.createDataFrame([], schemas.LISTING), schemas.LISTING)
-    store.publish(R.SCORED_TABLE, spark.createDataFrame([], schemas.SCORED), schemas.SCORED)
-    counts = [store.read(name, sch).select(F.lit(name).alias("table_name"),
-                                           F.count(F.lit(1)).alias("row_count")).groupBy("table_name")
-              .agg(F.sum("row_count").alias("row_count"))
-              for name, sch in ((R.RAW_TABLE, schemas.LISTING), (R.SCORED_TABLE, schemas.SCORED),
-                                (R.SEEN_TABLE, schemas.SEEN))]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.select("table_name", F.col("row_count").cast("bigint"))
+    refresher.clear()
+    counts = [store.read(name, schema).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+              for name, schema in ((R.RAW_TABLE, schemas.LISTING), (R.SCORED_TABLE, schemas.SCORED), (R.SEEN_TABLE, schemas.SEEN))]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
 def listings_with_seen_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -663,12 +654,15 @@ def page_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming ingest stopped inside its second micro-batch, between its
-    two tables, and resumed from its checkpoint; returns the final scored table."""
+    """The streaming ingest stopped while its second micro-batch is being written,
+    and resumed from its checkpoint after more pages have landed; returns the final
+    scored table."""
     t = _tables(spark, data_dir)
     landing, root = scratch_path(spark, "landing"), scratch_path(spark, "ingest-restart")
-    t.listing_pages.repartition(3, "page_id").write.parquet(landing)
+    late = F.pmod("page_id", F.lit(3)) == 0
+    t.listing_pages.where(~late).repartition(2, "page_id").write.parquet(landing)
     IncrementalIngest(t, root, max_files_per_trigger=1).run_available(landing, max_batches=1)
+    t.listing_pages.where(late).write.mode("append").parquet(landing)
     resumed = IncrementalIngest(t, root)
     resumed.run_available(landing)
     return resumed.scored()

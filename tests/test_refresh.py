@@ -105,12 +105,11 @@ def test_upsert_listings_takes_latest_crawl(spark, model):
         assert (got[k]["crawl_id"], got[k]["page_id"], got[k]["pos"]) == (r["crawl_id"], r["page_id"], r["pos"])
 
 
-def test_upsert_merges_later_batches(spark):
-    from homerank.operators.keyed import upsert
-    stored = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "k int, v string, p int")
-    incoming = spark.createDataFrame([(2, "c", 2), (3, "d", 0)], "k int, v string, p int")
-    got = {r["k"]: r["v"] for r in upsert(stored, incoming, ["k"]).collect()}
-    assert got == {1: "a", 2: "c", 3: "d"}
-    late = spark.createDataFrame([(2, "old", 0)], "k int, v string, p int")
-    merged = upsert(upsert(stored, incoming, ["k"], ["p"]), late, ["k"], ["p"])
-    assert {r["k"]: r["v"] for r in merged.collect()}[2] == "c"
+def test_clearing_empties_full_tables(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    refresher = R.Refresher(t, SnapshotStore(spark, scratch_path(spark, "store")))
+    refresher.refresh()
+    assert refresher.raw_snapshot().count() > 0 and refresher.scored_snapshot().count() > 0
+    refresher.clear()
+    assert refresher.raw_snapshot().count() == refresher.scored_snapshot().count() == 0
+    assert refresher.refresh().ok and refresher.scored_snapshot().count() > 0

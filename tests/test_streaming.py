@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from homerank import schemas
 from homerank.plans import listings, refresh, score
 from homerank.session import scratch_path
+from homerank.operators.keyed import latest_by_key
+from homerank.sources.change_log import ChangeLog
 from homerank.sources.tables import Tables
 from homerank.streaming.ingest import IncrementalIngest
 
@@ -81,3 +83,23 @@ def test_replayed_batch_changes_nothing(spark, setup):
     batch = spark.read.schema(schemas.LISTING_PAGES).parquet(f"{landing}/part-002")
     ingest.process_batch(batch, 1)
     check(ingest, raw_exp, scored_exp)
+
+
+def test_a_merge_writes_only_its_own_rows(spark):
+    schema = "k int, v string"
+    table = ChangeLog(spark, scratch_path(spark, "log"), spark.createDataFrame([], schema).schema,
+                      lambda log: latest_by_key(log, ["k"], [F.col("batch")]))
+    assert table.read().count() == 0
+    table.merge(spark.range(2000).selectExpr("int(id) as k", "sha2(string(id), 256) as v"), 0)
+    expected = {r.k: r.v for r in table.read().collect()}
+    for batch in range(1, 9):
+        new = {batch: f"new {batch}", 5000 + batch: "added", 1999: f"again {batch}"}
+        expected |= new
+        table.merge(spark.createDataFrame(list(new.items()), schema), batch)
+        assert table.changes(batch).count() == 3
+        folded = table.fold()
+        assert folded == (batch == 3)        # four changes and no base; later ones weigh less than it
+        assert {r.k: r.v for r in table.read().collect()} == expected
+    table.merge(spark.createDataFrame([(1999, "a replay changes nothing")], schema), 8)
+    assert {r.k: r.v for r in table.read().collect()} == expected
+    assert table.logged().count() == 2003 + 5 * 3
