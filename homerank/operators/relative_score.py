@@ -111,27 +111,36 @@ def dense_ranks(distinct: DataFrame, keys: list[str], value: str,
     return small_part.unionByName(big_part)
 
 
-def score_table(df: DataFrame, groups: list[str], factors: list[Factor],
-                max_window_values: int = MAX_WINDOW_VALUES) -> DataFrame:
+def value_counts(df: DataFrame, groups: list[str], factors: list[Factor]) -> DataFrame:
     """One row per (group, factor index ``f``, directed value ``k``) with its
-    score; ``k`` is null for the null value of a factor."""
+    number of rows; ``k`` is null for the null value of a factor."""
     items = F.array(*[
         F.struct(F.lit(i).alias("f"), _directed(F.col(f.column), f.higher_is_better).alias("k"))
         for i, f in enumerate(factors)
     ])
+    return (df.select(*groups, F.inline(items))
+            .groupBy(*groups, "f", "k")
+            .agg(F.count(F.lit(1)).alias("_rows")))
+
+
+def scores_of_counts(counts: DataFrame, groups: list[str], max_window_values: int = MAX_WINDOW_VALUES) -> DataFrame:
+    """The rows of ``value_counts`` with the ``score`` of each value."""
     keys = [*groups, "f"]
-    distinct = (df.select(*groups, F.inline(items))
-                .groupBy(*keys, "k")
-                .agg(F.count(F.lit(1)).alias("_rows")))
-    stats = distinct.groupBy(*keys).agg(F.sum("_rows").alias("_n"), F.count("k").alias("_m"))
-    ranked = dense_ranks(distinct.where(F.col("k").isNotNull()).select(*keys, "k"), keys, "k",
-                         max_window_values)
-    nulls = distinct.where(F.col("k").isNull()).select(*keys, "k", F.lit(None).cast("int").alias("_r"))
+    stats = counts.groupBy(*keys).agg(F.sum("_rows").alias("_n"), F.count("k").alias("_m"))
+    ranked = dense_ranks(counts.where(F.col("k").isNotNull()), keys, "k", max_window_values)
+    nulls = counts.where(F.col("k").isNull()).withColumn("_r", F.lit(None).cast("int"))
     st = stats.select(*[F.col(k).alias(f"_s{j}") for j, k in enumerate(keys)], "_n", "_m")
     cond = [F.col(k).eqNullSafe(F.col(f"_s{j}")) for j, k in enumerate(keys)]
     return (ranked.unionByName(nulls)
             .join(st, cond, "inner")
-            .select(*keys, "k", _score(F.col("_n"), F.col("_m"), F.col("_r"), F.col("k")).alias("score")))
+            .select(*keys, "k", "_rows", _score(F.col("_n"), F.col("_m"), F.col("_r"), F.col("k")).alias("score")))
+
+
+def score_table(df: DataFrame, groups: list[str], factors: list[Factor],
+                max_window_values: int = MAX_WINDOW_VALUES) -> DataFrame:
+    """One row per (group, factor index ``f``, directed value ``k``) with its
+    score; ``k`` is null for the null value of a factor."""
+    return scores_of_counts(value_counts(df, groups, factors), groups, max_window_values).drop("_rows")
 
 
 def relative_scores_distinct(df: DataFrame, groups: list[str], factors: list[Factor],

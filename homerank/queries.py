@@ -16,7 +16,7 @@ from homerank.functions.numeric import coerce_whole, divide_or_infinity
 from homerank.operators import nearest_point
 from homerank.operators.joins import broadcast_if_small
 from homerank.plans import (drift, extract, houses, listings, market, notifications, price_index, reports, score,
-                            search, seen, source_format, versions)
+                            search, seen, source_format, versions, zip_scales)
 from homerank.plans import price_check as prices
 from homerank.plans import refresh as R
 from homerank.session import checkpoint_root, configure, scratch_path, stage
@@ -256,6 +256,17 @@ def zip_rank_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.zip_rank_stats(listings.prepared(_tables(spark, data_dir)))
 
 
+def zip_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score that each value of a factor has in each zip code now, from counts
+    into which the crawls are merged a part at a time."""
+    t = _tables(spark, data_dir)
+    rows = stage(zip_scales.measures(listings.extracted(t, fields=zip_scales.FIELDS)), "measures")
+    scales = zip_scales.ZipScales(spark, scratch_path(spark, "zip-scales"), rows, t.crawl_runs)
+    for part in range(3):
+        scales.merge(rows.where(F.pmod("crawl_id", F.lit(3)) == part), part)
+    return scales.scores()
+
+
 def total_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of the eight factor scores, rounded to two decimals."""
     return listings.scored(_tables(spark, data_dir)).select(*SOURCE, "total_score")
