@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from homerank import schemas
@@ -47,6 +47,7 @@ class RefreshResult:
     ok: bool
     crawl_id: int | None
     kept: int = 0
+    rejected: int = 0
     message: str = ""
     top5: list = field(default_factory=list)
 
@@ -119,11 +120,15 @@ class Refresher:
         if crawl_id is None:
             return RefreshResult(False, None, message="no finished crawl")
         staged = self._stage_elements(crawl_id)
-        self.store.publish(REJECTS_TABLE, extract.rejects_of(staged), schemas.REJECTS)
-        kept = extract.kept_of(staged, self.tables.crawl_runs, self.tables.property_kinds)
-        n_kept = kept.count()
+        # Both kinds of rows are counted while the rejects are written, without a further job.
+        counts = Observation("elements")
+        observed = staged.observe(counts, F.count_if(F.col("used") & F.col("kept")).alias("kept"),
+                                  F.count_if(F.col("walked") & ~F.col("kept")).alias("rejected"))
+        self.store.publish(REJECTS_TABLE, extract.rejects_of(observed), schemas.REJECTS)
+        n_kept, rejected = counts.get["kept"], counts.get["rejected"]
         if n_kept == 0:
-            return RefreshResult(False, crawl_id, 0, "no listing kept; snapshots left as they were")
+            return RefreshResult(False, crawl_id, 0, rejected, "no listing kept; snapshots left as they were")
+        kept = extract.kept_of(staged, self.tables.crawl_runs, self.tables.property_kinds)
         if stop_after == "extracted":
             raise RefreshStopped(stop_after)
 
@@ -147,7 +152,7 @@ class Refresher:
         self.store.publish(SCORED_TABLE, snapshot, schemas.SCORED)
         top5 = [r.asDict() for r in top_rows(scored_rows).select(
             "rank", "ouId", "full_address", "total_score", "price").collect()]
-        return RefreshResult(True, crawl_id, n_kept, "published", top5)
+        return RefreshResult(True, crawl_id, n_kept, rejected, "published", top5)
 
     def scored_snapshot(self) -> DataFrame:
         return self.store.read(SCORED_TABLE, schemas.SCORED)

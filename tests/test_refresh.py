@@ -45,7 +45,9 @@ def test_restart_publishes_what_one_run_publishes(spark, model, stage):
         refresher.refresh(stop_after=stage)
     assert store.current_path(R.SCORED_TABLE) is None        # nothing half-written is visible
     result = refresher.refresh()
-    assert result.ok
+    assert result.ok and result.kept == len(B.snapshot(model)[1])
+    assert result.rejected == refresher.store.read(R.REJECTS_TABLE, schemas.REJECTS).count() == sum(
+        r["crawl_id"] == result.crawl_id for r in model.rejects())
     got = as_map(rows(refresher.scored_snapshot()))
     exp = as_map(B.snapshot(model)[2])
     assert got.keys() == exp.keys()
@@ -65,7 +67,9 @@ def test_failed_refresh_keeps_previous_snapshots(spark):
     store.publish(R.SCORED_TABLE, before, schemas.SCORED)
     first = store.current_path(R.SCORED_TABLE)
     result = R.Refresher(t, store).refresh(crawl_id=5)
-    assert not result.ok and result.kept == 0
+    assert not result.ok and (result.kept, result.rejected) == (0, 1)
+    nothing = R.Refresher(t, store).refresh(crawl_id=-1)     # no page at all
+    assert not nothing.ok and (nothing.kept, nothing.rejected) == (0, 0)
     assert store.current_path(R.SCORED_TABLE) == first
 
 
