@@ -9,14 +9,18 @@ one are missing in the other, so the first ones of both must agree somewhere:
   indexed in pairs of one class, and the prefix is extended by one n-gram per
   class, because a class needs two survivors for a common pair.
 
-Sets that share an index entry form clusters, and inside a cluster every pair
-is compared exactly, in blocks of bounded size.
+Common phrases bring together many sets that have little else in common.  So sets
+with a common entry are first compared by sketches, which never rule out a similar
+pair.  What may still be similar forms clusters, and inside a cluster every pair is
+compared exactly, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -106,8 +110,56 @@ def signed(x: np.ndarray) -> pa.Array:
     return pa.array(np.asarray(x, np.uint64).view(np.int64))
 
 
+def sketch(members: np.ndarray) -> bytes:
+    """A row of bits, a power of two and more than there are members.  Each member
+    turns one over, so two rows differ in no more bits than the sets in members."""
+    width = max(64, 1 << len(members).bit_length())
+    turned = np.bincount((members % np.uint64(width)).astype(np.int64), minlength=width) % 2
+    return np.packbits(turned.astype(bool)).tobytes()
+
+
+def folded(sketches: list[bytes], width: int) -> np.ndarray:
+    """Sketches of one length as rows of 64-bit numbers, shortened to ``width`` bytes."""
+    rows = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sketches), -1)
+    while rows.shape[1] * 8 > width:
+        half = rows.shape[1] // 2
+        rows = rows[:, :half] ^ rows[:, half:]
+    return rows
+
+
+def maybe_linked(left: tuple[list[int], list[bytes]], right: tuple[list[int], list[bytes]], percent: int) -> np.ndarray:
+    """Which sets of ``left`` and ``right``, given by sizes and sketches, may be
+    similar: false only if they differ in too many members."""
+    (n, wide), (m, broad) = ((np.array(sizes), np.array([*map(len, sketches)])) for sizes, sketches in (left, right))
+    found = np.zeros((len(n), len(m)), bool)
+    for one in np.unique(wide):
+        for other in np.unique(broad):
+            i, j = np.flatnonzero(wide == one), np.flatnonzero(broad == other)
+            if n[i].max() * 100 < m[j].min() * percent or m[j].max() * 100 < n[i].min() * percent:
+                continue
+            x, y = (folded([side[1][k] for k in at], min(one, other)) for side, at in ((left, i), (right, j)))
+            differ = np.abs(n[i][:, None] - m[j][None, :])
+            bits = np.zeros_like(differ)
+            for word in range(x.shape[1]):
+                bits += np.bitwise_count(x[:, word][:, None] ^ y[:, word][None, :])
+            found[np.ix_(i, j)] = (100 + percent) * np.maximum(differ, bits) <= (100 - percent) * (n[i][:, None] + m[j][None, :])
+    return found
+
+
+def least_reachable(a: np.ndarray, b: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the documents ``a`` of the rows and ``b`` of the columns, the smallest
+    one that the links ``found`` lead to."""
+    most = np.iinfo(np.int64).max
+    while True:
+        right = np.minimum(b, np.where(found, a[:, None], most).min(axis=0, initial=most))
+        left = np.minimum(a, np.where(found, right[None, :], most).min(axis=1, initial=most))
+        if (left == a).all() and (right == b).all():
+            return left, right
+        a, b = left, right
+
+
 def document_sets(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n (members), counted (members that come first) and a hash of each set."""
+    """doc_id, n (members), counted (members that come first), a hash and a sketch of each set."""
 
     def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -116,10 +168,10 @@ def document_sets(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"].cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([int(np.searchsorted(s, COUNTED_BELOW)) for s in sets], pa.int64()),
-                 signed([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets])],
-                ["doc_id", "n", "counted", "key"])
+                 signed([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets]), pa.array(map(sketch, sets), pa.binary())],
+                ["doc_id", "n", "counted", "key", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n long, counted long, key long")
+    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n long, counted long, key long, sketch binary")
 
 
 def first_members(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -147,15 +199,24 @@ def first_members(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(read, "token long, key long")
 
 
-def candidates(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+def in_blocks(members: DataFrame, keys: list[str]) -> DataFrame:
+    """Each document of a group once for every pair (i, j) of the group's ``blocks``
+    that its own block is in, and on which side."""
+    own = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    return (own.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+            .select("doc_id", *keys, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                    (F.col("block") > F.col("other")).cast("int").alias("side")))
+
+
+def candidates(docs: DataFrame, sets: DataFrame, distinct: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs (a, b) of sets, by their first document, that connect all sets
-    with a common index entry."""
+    which have a common index entry and may be similar."""
     shared = stage(first_members(docs, size, percent).groupBy("token")
                    .agg(F.count("*").alias("sets"), F.min("key").alias("low"), F.max("key").alias("high"))
                    .where("low < high").select("token", "sets"), "shared-ngrams")
     found = (first_members(docs, size, percent).join(shared, "token")
              .groupBy("key").agg(F.collect_set(F.struct("sets", "token")).alias("shared"))
-             .join(sets.select("key", "n", "counted", "doc_id"), "key"))
+             .join(distinct, "key"))
 
     def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches(source):
@@ -167,8 +228,36 @@ def candidates(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> Dat
             yield pa.RecordBatch.from_arrays([signed(np.array(entries, np.uint64)), pa.array(ids, pa.int64())], ["entry", "doc_id"])
 
     entries = stage(found.select("n", "counted", "doc_id", "shared").mapInArrow(read, "entry long, doc_id long"), "index")
-    first = entries.groupBy("entry").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    return entries.join(first, "entry").select(F.col("doc_id").alias("a"), "b").where("a <> b").distinct()
+    # Near copies share many entries: of those with the same documents one is enough.
+    same = ["size", "low", "high", "x", "y"]
+    groups = (entries.groupBy("entry").agg(
+        F.count("*").alias("size"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"))
+        .where("low < high").groupBy(*same).agg(F.min("entry").alias("entry"))
+        .select("entry", F.ceil(F.col("size") / BLOCK).alias("blocks")))
+    members = in_blocks(entries.join(groups, "entry"), ["entry"])
+    order = ["entry", "i", "j"]
+
+    def compare(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for part in source for row in zip(*(column.to_pylist() for column in part.columns)))
+        a, b = [], []
+        for _, group in groupby(rows, itemgetter(0, 1, 2)):
+            sides = [[], []]
+            for row in group:
+                sides[row[3]].append(row[4:])
+            left, right = ([*zip(*(side or other))] for side, other in (sides, sides[::-1]))
+            ids = [np.array(side[0]) for side in (left, right)]
+            for own, least in zip(ids, least_reachable(*ids, maybe_linked(left[1:], right[1:], percent))):
+                a += own[own != least].tolist()
+                b += least[own != least].tolist()
+            if len(a) > 100_000:
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+                a, b = [], []
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return (members.join(sets.select("doc_id", "n", "sketch"), "doc_id")
+            .select(*order, "side", "doc_id", "n", "sketch")
+            .repartition(*order).sortWithinPartitions(*order).mapInArrow(compare, "a long, b long").distinct())
 
 
 def linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
@@ -195,7 +284,7 @@ def linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.
 
 def compare_block(block: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links among the sets of one block, or between two: each document with
-    its number of links and the smallest document it is linked to."""
+    its number of links and the smallest document that links lead to."""
     sides = [block[block.side == side] for side in (0, 1)]
     left = sides[0]
     right = sides[1] if len(sides[1]) else left
@@ -203,33 +292,9 @@ def compare_block(block: pd.DataFrame, percent: int) -> pd.DataFrame:
     found = linked(*members, percent)
     a, b = left.doc_id.to_numpy(), right.doc_id.to_numpy()
     found &= a[:, None] != b[None, :]
-    out = []
-    for own, others, links in ((a, b, found), (b, a, found.T))[:1 + (right is not left)]:
-        has = links.any(axis=1)
-        least = np.where(links, others[None, :], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
-        out.append(pd.DataFrame({"a": own[has], "b": least[has], "links": links.sum(axis=1)[has]}))
-    # The smallest neighbour alone may not connect a component: add a link for
-    # each further part, found by following the links inside the block.
-    return pd.concat([*out, spanning(a, b, found)])
-
-
-def spanning(a: np.ndarray, b: np.ndarray, found: np.ndarray) -> pd.DataFrame:
-    """Links that connect all that the block connects, at most one per document."""
-    parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while parent.setdefault(x, x) != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    rows = []
-    for i, j in zip(*np.nonzero(found)):
-        x, y = root(int(a[i])), root(int(b[j]))
-        if x != y:
-            parent[max(x, y)] = min(x, y)
-            rows.append((int(a[i]), int(b[j]), 0))
-    return pd.DataFrame(rows, columns=["a", "b", "links"]).astype("int64")
+    least = least_reachable(a, b, found)
+    sides = [(a, least[0], found.sum(axis=1)), (b, least[1], found.sum(axis=0))][:1 + (right is not left)]
+    return pd.concat([pd.DataFrame({"a": own, "b": to, "links": links})[links > 0] for own, to, links in sides])
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -246,7 +311,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     sets = stage(document_sets(docs, size), "sets")
     distinct = stage(sets.where("n > 0").groupBy("key", "n").agg(
         F.min("doc_id").alias("doc_id"), F.first("counted").alias("counted")), "distinct-sets")
-    clusters = stage(connected_components(candidates(docs, distinct, size, percent)), "clusters")
+    clusters = stage(connected_components(candidates(docs, sets, distinct, size, percent)), "clusters")
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = clusters.join(blocks, "component").withColumnRenamed("node", "doc_id")
 
@@ -260,20 +325,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
     loaded = (docs.select("doc_id", "text").join(broadcast_if_small(members, 1_000_000), "doc_id")
               .select("doc_id", "component", "blocks", "text")
-              .mapInArrow(read, "doc_id long, component long, blocks long, members binary")
-              .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    pairs = (loaded.select("*", other)
-             .select("doc_id", "component", "members", F.least("block", "other").alias("i"),
-                     F.greatest("block", "other").alias("j"), (F.col("block") > F.col("other")).cast("int").alias("side")))
-    compared = stage(pairs.groupBy("component", "i", "j").applyInPandas(
+              .mapInArrow(read, "doc_id long, component long, blocks long, members binary"))
+    compared = stage(in_blocks(loaded, ["component", "members"]).groupBy("component", "i", "j").applyInPandas(
         lambda block: compare_block(block, percent), "a long, b long, links long"), "links")
     links = compared.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("n_links"))
     components = connected_components(compared.select("a", "b"))
     result = (distinct.select("key", "n", F.col("doc_id").alias("first"))
               .join(links, "first", "left")
               .join(components.withColumnRenamed("node", "first"), "first", "left"))
-    return (sets.join(result, ["key", "n"], "left")
+    return (sets.drop("sketch").join(result, ["key", "n"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.coalesce("component", "first", "doc_id").alias("component_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
