@@ -152,6 +152,15 @@ def test_similar_documents(spark, size, percent):
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_common_phrases_do_not_make_clusters(spark):
+    phrase = prose(1, 12)
+    texts = [f"{prose(100 + i, 10)} {phrase}" for i in range(80)] + [f"{prose(3, 60)} {prose(300 + i, 1)}" for i in range(5)]
+    docs = table(spark, texts)
+    sets = ngram_join.document_sets(docs, 4)
+    pairs = ngram_join.candidates(docs, sets, sets.select("key", "n", "counted", "doc_id"), 4, 85)
+    assert {(row.a, row.b) for row in pairs.collect()} == {(i, 80) for i in range(81, 85)}
+
+
 def test_repeated_passages(spark):
     texts, seen = odd_texts(), set()
     found = by_id(repeats.remove_repeats(table(spark, texts), window=20))
