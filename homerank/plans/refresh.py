@@ -33,6 +33,7 @@ SEEN_TABLE = "seen_houses"
 REJECTS_TABLE = "listing_rejects"
 
 FINISHED = "finished"
+NOTHING_KEPT = "no listing kept; snapshots left as they were"
 
 # Stages after which a refresh can be stopped on purpose (for restart tests).
 STAGES = ("extracted", "raw_published", "scored_written")
@@ -127,7 +128,7 @@ class Refresher:
         self.store.publish(REJECTS_TABLE, extract.rejects_of(observed), schemas.REJECTS)
         n_kept, rejected = counts.get["kept"], counts.get["rejected"]
         if n_kept == 0:
-            return RefreshResult(False, crawl_id, 0, rejected, "no listing kept; snapshots left as they were")
+            return RefreshResult(False, crawl_id, 0, rejected, NOTHING_KEPT)
         kept = extract.kept_of(staged, self.tables.crawl_runs, self.tables.property_kinds)
         if stop_after == "extracted":
             raise RefreshStopped(stop_after)
@@ -167,9 +168,44 @@ class Refresher:
 
     def scheduled(self) -> list[RefreshResult]:
         """One refresh per finished crawl in started_at order; a failed one
-        leaves the previous snapshots published."""
+        leaves the previous snapshots published.
+
+        The crawls are extracted and scored together, each by itself as in
+        ``refresh``, and every one gets its own version of the tables.  So the
+        number of jobs does not grow with the number of crawls."""
         order = [int(r["crawl_id"]) for r in finished_crawls(self.tables.crawl_runs).collect()]
-        return [self.refresh(c) for c in order]
+        if not order:
+            return []
+        turns = F.broadcast(self.spark.createDataFrame(
+            list({crawl: turn for turn, crawl in enumerate(order)}.items()), "crawl_id long, turn int"))
+        staged = extract.apply_walk_rule(extract.page_elements(pages_of(self.tables, order)), ("crawl_id", "page_id"))
+        counts = {r["crawl_id"]: r for r in staged.groupBy("crawl_id").agg(
+            F.count_if(F.col("used") & F.col("kept")).alias("kept"),
+            F.count_if(F.col("walked") & ~F.col("kept")).alias("rejected")).collect()}
+        n_kept, rejected = ({c: counts[c][name] if c in counts else 0 for c in order} for name in ("kept", "rejected"))
+        rejects = extract.rejects_of(staged)
+        self.store.publish_each(REJECTS_TABLE, rejects.join(turns, "crawl_id"), "turn", schemas.REJECTS)
+        if not rejected[order[-1]]:
+            self.store.publish(REJECTS_TABLE, self.spark.createDataFrame([], schemas.REJECTS), schemas.REJECTS)
+
+        top5: dict[int, list] = {}
+        if any(n_kept.values()):
+            kept = extract.kept_of(staged, self.tables.crawl_runs, self.tables.property_kinds)
+            raw = first_by_key(kept, ["crawl_id", "ouId"], extraction_order())
+            self.store.publish_each(RAW_TABLE, raw.join(turns, "crawl_id"), "turn", schemas.LISTING)
+            scored_rows = stage(score.score(kept, self.tables.postal_areas, self.tables.transit_stops)
+                                .select("crawl_id", *schemas.names(schemas.SCORED), *EXTRACTION_ORDER), "scored-rows")
+            snapshots = first_by_key(scored_rows, ["crawl_id", "ouId"], extraction_order())
+            self.store.publish_each(SCORED_TABLE, snapshots.join(turns, "crawl_id"), "turn", schemas.SCORED)
+            best = Window.partitionBy("crawl_id").orderBy(F.col("total_score").desc(), *extraction_order())
+            top = (scored_rows.where(F.col("total_score").isNotNull())
+                   .select("crawl_id", F.row_number().over(best).alias("rank"), "ouId", "full_address", "total_score", "price")
+                   .where(F.col("rank") <= 5).orderBy("crawl_id", "rank"))
+            for row in top.collect():
+                fields = row.asDict()
+                top5.setdefault(fields.pop("crawl_id"), []).append(fields)
+        return [RefreshResult(True, c, n_kept[c], rejected[c], "published", top5.get(c, [])) if n_kept[c] else
+                RefreshResult(False, c, 0, rejected[c], NOTHING_KEPT) for c in order]
 
 
 def latest_per_key(rows: DataFrame, crawl_runs: DataFrame) -> DataFrame:

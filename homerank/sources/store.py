@@ -5,7 +5,8 @@ with Spark's Parquet writer.  A version becomes visible only when Spark's
 commit protocol has written its ``_SUCCESS`` marker, and readers always take
 the newest visible version.  So a job stopped part-way never exposes a
 partial table: readers keep seeing the previous version in full, and a rerun
-simply publishes a new version.  Works on any Hadoop-compatible file system
+simply publishes a new version.  Many versions can be written at once, as numbered
+parts of one folder.  Works on any Hadoop-compatible file system
 (the listing goes through the Hadoop ``FileSystem`` API).
 """
 
@@ -14,9 +15,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUCCESS = "_SUCCESS"
+PART = "version"
 
 
 class SnapshotStore:
@@ -35,13 +38,13 @@ class SnapshotStore:
         if not fs.exists(base):
             return []
         out = []
-        for st in fs.listStatus(base):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v-"):
-                marker, _ = self._fs(f"{self.root}/{table}/{name}/{SUCCESS}")
-                if fs.exists(marker):
-                    out.append(name)
-        return sorted(out)
+        for name in sorted(st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory()):
+            marker, _ = self._fs(f"{self.root}/{table}/{name}/{SUCCESS}")
+            if name.startswith("v-") and fs.exists(marker):
+                inside = [st.getPath().getName() for st in fs.listStatus(marker.getParent())]
+                parts = sorted(int(part.split("=")[1]) for part in inside if part.startswith(f"{PART}="))
+                out += [f"{name}/{PART}={part}" for part in parts] or [name]
+        return out
 
     def current_path(self, table: str) -> str | None:
         vs = self.versions(table)
@@ -65,6 +68,13 @@ class SnapshotStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def publish_each(self, table: str, df: DataFrame, number: str, schema: T.StructType) -> None:
+        """Write the rows of each value of the column ``number`` as a version of
+        their own, in ascending order; they all become visible together."""
+        path = f"{self.root}/{table}/{self._next_version(table)}"
+        (df.select(*schema.fieldNames(), F.col(number).alias(PART)).hint("rebalance", PART)
+         .write.mode("errorifexists").partitionBy(PART).parquet(path))
+
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """The newest visible version, or an empty table when none exists."""
         path = self.current_path(table)

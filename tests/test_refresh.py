@@ -73,6 +73,23 @@ def test_failed_refresh_keeps_previous_snapshots(spark):
     assert store.current_path(R.SCORED_TABLE) == first
 
 
+def test_scheduled_refreshes_equal_single_ones(spark):
+    tables = Tables(spark, data_dir("sf0.001"))
+    one, all_ = (R.Refresher(tables, SnapshotStore(spark, scratch_path(spark, name))) for name in ("single", "scheduled"))
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("scheduled", "all crawls")
+    results = all_.scheduled()
+    spark.sparkContext.setJobGroup("other", "single crawls")
+    crawls = [r.crawl_id for r in R.finished_crawls(tables.crawl_runs).collect()]
+    assert len(jobs.getJobIdsForGroup("scheduled")) < 100
+    assert [r.crawl_id for r in results] == crawls
+    assert len(all_.store.versions(R.SCORED_TABLE)) == sum(r.ok for r in results)
+    assert results[-1] == one.refresh(crawls[-1])
+    assert results[0] == one.refresh(crawls[0])
+    first = spark.read.parquet(f"{all_.store.root}/{R.SCORED_TABLE}/{all_.store.versions(R.SCORED_TABLE)[0]}")
+    assert as_map(rows(first)) == as_map(rows(one.scored_snapshot()))
+
+
 def test_scheduled_refresh_ends_on_latest_crawl(spark):
     d = data_dir("sf0.001")
     model = B.Model(d)
