@@ -41,6 +41,12 @@ class IngestStopped(RuntimeError):
     """Raised inside a micro-batch to stop the stream on purpose."""
 
 
+def land_pages(pages: DataFrame, folder: str) -> None:
+    """Write ``pages`` as a landing folder of two files or more.  There are as many as
+    the scan has parts, so that no task handles more pages when there are more in all."""
+    pages.repartition(max(2, pages.rdd.getNumPartitions()), "page_id").write.parquet(folder)
+
+
 def typed_elements(pages: DataFrame) -> DataFrame:
     """Typed element rows of pages with complete walk keys (no walk rule)."""
     return extract.page_elements(pages).drop("element")

@@ -13,7 +13,7 @@ from homerank.session import scratch_path
 from homerank.operators.keyed import latest_by_key
 from homerank.sources.change_log import ChangeLog
 from homerank.sources.tables import Tables
-from homerank.streaming.ingest import IncrementalIngest
+from homerank.streaming.ingest import IncrementalIngest, land_pages
 
 
 def land_in_files(spark, source_dir: str, parts: int) -> str:
@@ -103,3 +103,12 @@ def test_a_merge_writes_only_its_own_rows(spark):
     table.merge(spark.createDataFrame([(1999, "a replay changes nothing")], schema), 8)
     assert {r.k: r.v for r in table.read().collect()} == expected
     assert table.logged().count() == 2003 + 5 * 3
+
+
+def test_landed_files_grow_in_number_with_the_pages(spark):
+    for parts, files in ((1, 2), (6, 6)):
+        folder = scratch_path(spark, "landing")
+        land_pages(spark.range(0, 600, 1, parts).withColumnRenamed("id", "page_id"), folder)
+        landed = spark.read.parquet(folder)
+        assert landed.count() == 600
+        assert len(landed.inputFiles()) == files
