@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homerank.operators.components import connected_components
@@ -211,12 +211,13 @@ def in_blocks(members: DataFrame, keys: list[str]) -> DataFrame:
 def candidates(docs: DataFrame, sets: DataFrame, distinct: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs (a, b) of sets, by their first document, that connect all sets
     which have a common index entry and may be similar."""
-    shared = stage(first_members(docs, size, percent).groupBy("token")
-                   .agg(F.count("*").alias("sets"), F.min("key").alias("low"), F.max("key").alias("high"))
-                   .where("low < high").select("token", "sets"), "shared-ngrams")
-    found = (first_members(docs, size, percent).join(shared, "token")
-             .groupBy("key").agg(F.collect_set(F.struct("sets", "token")).alias("shared"))
-             .join(distinct, "key"))
+    # Counting within the sorted rows of a token reads and shuffles the n-grams only once.
+    same_token = Window.partitionBy("token")
+    shared = (first_members(docs, size, percent)
+              .select("token", "key", F.count("*").over(same_token).alias("sets"),
+                      F.min("key").over(same_token).alias("low"), F.max("key").over(same_token).alias("high"))
+              .where("low < high"))
+    found = shared.groupBy("key").agg(F.collect_set(F.struct("sets", "token")).alias("shared")).join(distinct, "key")
 
     def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches(source):

@@ -175,6 +175,19 @@ def test_repeated_passages(spark):
         assert (found[i].n_words, found[i].n_removed) == (len(words), len(gone))
 
 
+@pytest.mark.parametrize("job, times", [(ngram_join.similar_documents, 3)])
+def test_each_step_reads_the_texts_once(spark, job, times):
+    texts, read = odd_texts(), spark.sparkContext.accumulator(0)
+
+    def count(source):
+        for part in source:
+            read.add(part.num_rows)
+            yield part
+
+    job(table(spark, texts).select("doc_id", "text").mapInArrow(count, "doc_id long, text string")).collect()
+    assert read.value == times * len(texts)
+
+
 def test_toxicity_finds_held_out_texts(spark):
     # "nasty" and "horrid" are made up for the test as the words of toxic texts.
     texts = [prose(i, 40) + (" nasty horrid" if i % 5 == 0 else "") for i in range(400)] + [None, ""]
