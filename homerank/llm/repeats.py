@@ -13,11 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homerank.llm.words import WordHashes, batches, texts, window_hashes
-from homerank.session import stage
 
 ANCHOR_WORDS = 8
 
@@ -63,13 +62,14 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 found.append(np.unique(window_hashes(words, window)[at]))
             yield rows(found, part["doc_id"].to_pylist(), ["window", "doc_id"])
 
-    seeds = docs.mapInArrow(seed, "anchor long, doc_id long")
-    shared = seeds.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    per_doc = seeds.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    matches = stage(docs.join(per_doc, "doc_id").select("doc_id", "text", "anchors")
-                    .mapInArrow(extend, "window long, doc_id long"), "windows")
-    first = matches.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    return (matches.join(first, "window").where("doc_id > low")
+    # Each comparison sorts its rows by what they share, so they are made and shuffled once.
+    anchor, same = Window.partitionBy("anchor"), Window.partitionBy("window")
+    per_doc = (docs.mapInArrow(seed, "anchor long, doc_id long")
+               .select("*", F.min("doc_id").over(anchor).alias("low"), F.max("doc_id").over(anchor).alias("high"))
+               .where("low < high").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
+    matches = (docs.join(per_doc, "doc_id").select("doc_id", "text", "anchors")
+               .mapInArrow(extend, "window long, doc_id long"))
+    return (matches.withColumn("low", F.min("doc_id").over(same)).where("doc_id > low")
             .groupBy("doc_id").agg(F.collect_list("window").alias("windows")))
 
 

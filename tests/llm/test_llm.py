@@ -175,7 +175,7 @@ def test_repeated_passages(spark):
         assert (found[i].n_words, found[i].n_removed) == (len(words), len(gone))
 
 
-@pytest.mark.parametrize("job, times", [(ngram_join.similar_documents, 3)])
+@pytest.mark.parametrize("job, times", [(ngram_join.similar_documents, 3), (repeats.remove_repeats, 3)])
 def test_each_step_reads_the_texts_once(spark, job, times):
     texts, read = odd_texts(), spark.sparkContext.accumulator(0)
 
