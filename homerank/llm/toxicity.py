@@ -140,30 +140,37 @@ class ExampleIndex:
         same = np.searchsorted(self.texts, np.uint64(text))
         passed = self.by_text[same] if same < len(self.texts) and self.texts[same] == text else -1
 
-        least = 0.0
+        # The nearest examples of the most promising blocks say what the others have to reach.
+        first = np.ones(self.number, bool)
         if self.number > 2 * FIRST:
-            # The nearest examples of the most promising blocks say what the others have to reach.
-            promising = np.zeros(self.number, bool)
-            promising[np.argpartition(-bounds, FIRST)[:FIRST]] = True
-            _, cosines = self._compare(runs, weights, promising[blocks], passed)
-            least = cosines[NEIGHBOURS - 1] if len(cosines) == NEIGHBOURS else 0.0
-        return self._compare(runs, weights, (bounds >= least)[blocks], passed)
-
-    def _compare(self, runs: np.ndarray, weights: np.ndarray, use: np.ndarray, passed: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples among those that the runs in ``use`` lead to."""
+            first[np.argpartition(-bounds, FIRST)[FIRST:]] = False
+        cosines = self._cosines(runs, weights, first[blocks], passed)
+        nearest = self._nearest(cosines)
+        if not first.all():
+            least = cosines[nearest[-1]] if len(nearest) == NEIGHBOURS else 0.0
+            others = (bounds >= least) & ~first
+            if others.any():
+                cosines += self._cosines(runs, weights, others[blocks], passed)
+                nearest = self._nearest(cosines)
+        return nearest, cosines[nearest]
+
+    def _cosines(self, runs: np.ndarray, weights: np.ndarray, use: np.ndarray, passed: int) -> np.ndarray:
+        """Cosine of each example that the runs in ``use`` lead to, 0 for the others."""
+        use = np.flatnonzero(use)
         runs, weights = runs[use], weights[use]
         lengths = self.run_starts[runs + 1] - self.run_starts[runs]
         entries = places(self.run_starts[runs], lengths)
         cosines = np.bincount(self.examples[entries], self.weights[entries] * np.repeat(weights, lengths), len(self.ids))
         if passed >= 0:
             cosines[passed] = 0
-        if len(cosines) > NEIGHBOURS:
-            least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS]
-            found = np.flatnonzero((cosines >= least) & (cosines > 0))
-        else:
-            found = np.flatnonzero(cosines > 0)
-        found = found[np.argsort(-cosines[found], kind="stable")[:NEIGHBOURS]]
-        return found, cosines[found]
+        return cosines
+
+    @staticmethod
+    def _nearest(cosines: np.ndarray) -> np.ndarray:
+        """Places of the largest cosines, ties in order of place."""
+        least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0
+        found = np.flatnonzero((cosines >= least) & (cosines > 0))
+        return found[np.argsort(-cosines[found], kind="stable")[:NEIGHBOURS]]
 
     def votes(self, vectors: list[tuple[np.ndarray, np.ndarray]], texts: list[int],
               ) -> Iterator[tuple[float | None, list[int]]]:
