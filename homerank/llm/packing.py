@@ -209,7 +209,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, width: int = 4096, end_id: i
             if out:
                 yield batch(out)
 
-        for part in batches(source, 16 << 20):
+        # Encoding needs many times the memory of the texts, so it takes few at once.
+        for part in batches(source, 4 << 20):
             done = []
             for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(texts(part["text"]))):
                 kept[number] = doc_id, np.append(ids, end_id).astype(np.uint16 if ids.max(initial=end_id) < 1 << 16 else np.uint32)
