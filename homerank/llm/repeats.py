@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homerank.llm.words import WordHashes, batches, texts, window_hashes
+from homerank.session import stage
 
 ANCHOR_WORDS = 8
 
@@ -67,8 +68,9 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     per_doc = (docs.mapInArrow(seed, "anchor long, doc_id long")
                .select("*", F.min("doc_id").over(anchor).alias("low"), F.max("doc_id").over(anchor).alias("high"))
                .where("low < high").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
-    matches = (docs.join(per_doc, "doc_id").select("doc_id", "text", "anchors")
-               .mapInArrow(extend, "window long, doc_id long"))
+    # Written out, so that the shuffled texts can go before they are shuffled again.
+    matches = stage(docs.join(per_doc, "doc_id").select("doc_id", "text", "anchors")
+                    .mapInArrow(extend, "window long, doc_id long"), "windows")
     return (matches.withColumn("low", F.min("doc_id").over(same)).where("doc_id > low")
             .groupBy("doc_id").agg(F.collect_list("window").alias("windows")))
 
