@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from homerank.functions.geo import EARTH_RADIUS_KM, haversine_km
@@ -26,7 +26,8 @@ from homerank.session import stage
 # Largest point table attached to every row as an array.
 MAX_ATTACHED_POINTS = 10_000
 # Up to this many points the per-point expressions are written out one by
-# one (plain generated code); beyond it they run as array lambdas.
+# one (plain generated code); beyond it they run as array lambdas, which are
+# many times slower.
 MAX_UNROLLED_POINTS = 32
 # Points of a larger table that meet a row as one array.
 POINTS_PER_BLOCK = 1_000
@@ -54,9 +55,14 @@ class AttachedPoints:
         fields = [F.col(id_col).alias("id"), F.col(name_col).alias("name"),
                   F.col(lat_col).cast("double").alias("lat"), F.col(lon_col).cast("double").alias("lon")]
         fields += [c.alias(k) for k, c in (extra or {}).items()]
-        packed = points.select(F.array_sort(F.collect_list(F.struct(*fields))).alias("points"))
+        self._points = points.select(*fields)
+        packed = self._points.select(F.array_sort(F.collect_list(F.struct("*"))).alias("points"))
         self.column = packed.scalar()
 
+    def few(self) -> list[Row] | None:
+        """The points themselves when there are at most MAX_UNROLLED_POINTS."""
+        return self._points.collect() if self.count <= MAX_UNROLLED_POINTS else None
+
     def each(self, arr: Column, fn):
         """Apply ``fn(point)`` to every point: written out per point when
         there are few, else as an array lambda.  Returns a list of Columns
@@ -105,9 +111,8 @@ def _haversine_sql(lat: str, lon: str, p_lat: str, p_lon: str) -> str:
     return f"(2.0D * asin(sqrt({a})) * {EARTH_RADIUS_KM!r}D)"
 
 
-def _decay_sql(distance: str, max_km: float) -> str:
-    return (f"(CASE WHEN isnan({distance}) OR {distance} >= {max_km!r}D THEN 0.0D "
-            f"ELSE 10.0D * (1.0D - {distance} / {max_km!r}D) END)")
+def _double_sql(value: float | None) -> str:
+    return f"double('{value!r}')" if value is not None else "double(NULL)"
 
 
 def best_decayed_score(lat: str, lon: str, pts: AttachedPoints, arr: str, max_km: float,
@@ -116,17 +121,19 @@ def best_decayed_score(lat: str, lon: str, pts: AttachedPoints, arr: str, max_km
 
     ``lat``, ``lon`` and ``arr`` name columns (``arr`` holds the attached
     points); ``weight`` optionally names a point field that scales each
-    point's score.  With few points the expression is written out per point
-    as SQL text (plain generated code, built in one call); with many it runs
-    as an array lambda.
+    point's score.  Few points are written into the expression as numbers, as
+    SQL text built in one call, and each distance is read once, so that the
+    generated code stays short; many points run as an array lambda.
     """
-    if pts.count <= MAX_UNROLLED_POINTS:
+    few = pts.few()
+    if few is not None:
         terms = []
-        for i in range(pts.count):
-            p = f"{arr}[{i}]"
-            term = _decay_sql(_haversine_sql(lat, lon, f"{p}.lat", f"{p}.lon"), max_km)
-            terms.append(f"{p}.{weight} * {term}" if weight else term)
-        return F.expr(f"greatest(0.0D{''.join(', ' + t for t in terms)})")
+        for p in few:
+            distance = _haversine_sql(lat, lon, _double_sql(p.lat), _double_sql(p.lon))
+            # Beyond max_km the line is below 0, and a NaN distance scores 0.
+            term = f"nanvl(10.0D * (1.0D - {distance} / {max_km!r}D), 0.0D)"
+            terms.append(f"{_double_sql(p[weight])} * greatest(0.0D, {term})" if weight else term)
+        return F.expr(f"greatest(0.0D{''.join(', ' + t for t in terms)})") if terms else F.lit(0.0)
 
     def one(p):
         s = linear_decay(haversine_km(F.col(lat), F.col(lon), p["lat"], p["lon"]), max_km)

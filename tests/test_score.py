@@ -11,6 +11,7 @@ import brute_force as B
 from homerank import queries as q
 from homerank.operators.relative_score import Factor, relative_scores
 from homerank.plans import score as S
+from homerank.plans.reports import weighted_station_score
 
 FACTOR = [Factor("v", "s", True)]
 LOWER = [Factor("v", "s", False)]
@@ -83,6 +84,17 @@ def test_station_score_examples(spark):
     assert got[0] == 10.0 and got[1] == 0.0 and got[5] == 0.0
 
 
+def test_station_scores_run_as_generated_code(spark):
+    stops = spark.createDataFrame([(1, "Central", 55.4, 11.3, "rail"), (2, "Nowhere", None, None, "rail")],
+                                  "stop_id int, name string, lat double, lon double, kind string")
+    df = spark.createDataFrame([(1, 0, 55.5, 11.3)], "page_id bigint, pos int, latitude double, longitude double")
+    for scored in (S.with_station_score(df, stops), weighted_station_score(df, stops)):
+        assert rows(scored)[0].popitem()[1] == B.station_score(55.5, 11.3, [{"lat": 55.4, "lon": 11.3}])
+        # Lambdas are interpreted row by row, with the distances inside them.
+        assert "lambda" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    assert rows(S.with_station_score(df, stops.limit(0)))[0]["score_train_distance"] == 0.0
+
+
 def test_grid_plan_matches_attached_plan(spark):
     import random
     rng = random.Random(11)
