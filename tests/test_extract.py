@@ -4,10 +4,12 @@ plain-Python model."""
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from conftest import data_dir, rows
 from pages import MISSING, html_page, listing, page_row, pages_df
+from pyspark.sql import functions as F
 
 import brute_force as B
 from homerank import queries as q
@@ -149,6 +151,18 @@ def test_state_after_letters_outside_the_basic_plane(spark):
     assert [tuple(r) for r in found] == [('{"a": 1}', True), (None, False), (None, False)]
 
 
+def test_space_around_the_state_document(spark):
+    state = '{"search-service-perform":{"results":[{"images":["a",{"url":"u"},{"url":5},null]}]}}'.replace('"', "&q;")
+    html = f'<script id="app-state">\u00a0\n {state}\u2003\n</script>'
+    url = "https://x.test/r?zipCodes=1000&propertyType=1&page=1"
+    pages = spark.createDataFrame([(1, 1, url, html)], "page_id long, crawl_id long, url string, html string")
+    pages = pages.withColumn("fetched_at", F.lit("2026-03-01 08:00:00").cast("timestamp_ntz"))
+    elements = X.page_elements(pages)
+    assert [r["image_urls"] for r in rows(elements)] == [["u"]]
+    # Trimming the end of a whole page's text takes longer than cutting it out.
+    assert not re.search(r"\btrim\(substring_index", elements._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_only_numbers_and_flags_count(spark):
     from homerank.functions import json_values as J
     values = ['"12d"', "true", '" 12 "', "1.5", '"-3e2"', '"x"', "1", '""']
