@@ -7,11 +7,14 @@ from collections import Counter, defaultdict
 import pytest
 from conftest import data_dir, rows
 from pages import html_page, listing, page_row, pages_df
+from pyspark.sql import functions as F
 from test_search import profile_settings
 
 import brute_force as B
 from homerank import queries as q
 from homerank.plans import source_format, versions
+from homerank.plans.notifications import notifications
+from homerank.schemas import SEARCH_PROFILES
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -116,3 +119,24 @@ def test_versions_do_not_depend_on_the_order_of_loading(spark):
             table = versions.merge_versions(table, loads[i])
         results.append(sorted((r.version, r.crawl_id, r.price) for r in table.collect()))
     assert results == [[(1, 1, 5.0), (2, 2, 6.0), (3, 3, 5.0)]] * 3
+
+
+def test_first_match_is_found_among_bare_numbers(spark):
+    listing = "full_address string, zip_code string, price double, rooms int, m2 int, built int, energy_class string, " \
+              "lot_size int, basement_size int, is_in_zip_code_city boolean, total_score double"
+    house = ("6000", 1e6, 6, 200, 1990, "A", 0, 0, True)
+    scored = spark.createDataFrame(
+        [(7, crawl, f"in crawl {crawl}", *house, float(crawl), crawl, 0) for crawl in (4, 3, 2, 1)],
+        f"ouId long, crawl_id long, {listing}, page_id long, pos int").withColumn("fetched_at", F.col("page_id"))
+    # Crawls 2 and 3 start together; crawl 1 is older than the profile.
+    runs = spark.sql("SELECT crawl_id, CAST(started_at AS timestamp_ntz) AS started_at, 'finished' AS status FROM VALUES "
+                     "(4L, '2026-03-03'), (3L, '2026-03-02'), (2L, '2026-03-02'), (1L, '2026-03-01') t(crawl_id, started_at)")
+    profiles = spark.createDataFrame([(1,)], "profile_id long").select("profile_id", F.expr(
+        "timestamp_ntz'2026-03-01 12:00:00'").alias("created_at"), *[F.lit(None).cast(f.dataType).alias(f.name)
+                                                                   for f in SEARCH_PROFILES.fields[2:]])
+    seen = spark.createDataFrame([], "ouId long, seen_at timestamp_ntz")
+    areas = spark.createDataFrame([(6000, "X", True)], "zip_code int, city string, active boolean")
+    found = notifications(scored, runs, seen, areas, profiles)
+    assert [(r["crawl_id"], r["full_address"], r["total_score"]) for r in rows(found)] == [(2, "in crawl 2", 2.0)]
+    # Whole rows would have to be sorted to find the first of each.
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
