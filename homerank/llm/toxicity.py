@@ -127,16 +127,18 @@ class ExampleIndex:
         self.run_blocks = self.examples[runs] // block
         self.run_most = np.maximum.reduceat(self.weights, runs) if len(runs) else self.weights
         self.word_runs = np.searchsorted(found[runs], np.arange(size + 1)).astype(np.int32)
+        # Sums over examples and blocks need numbers of this type.
+        self.examples, self.run_blocks = self.examples.astype(np.intp), self.run_blocks.astype(np.intp)
 
     def search(self, at: np.ndarray, weights: np.ndarray, text: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the nearest examples, ties in order of place.  One example
         with the same text is passed over."""
         starts = self.word_runs[at]
         lengths = self.word_runs[at + 1] - starts
-        runs, weights = places(starts, lengths), np.repeat(weights, lengths)
+        runs, run_weights = places(starts, lengths), np.repeat(weights, lengths)
         blocks = self.run_blocks[runs]
         # The most that an example of each block can reach; rounding may add a little.
-        bounds = np.bincount(blocks, self.run_most[runs] * weights, self.number) + 1e-5
+        bounds = np.bincount(blocks, self.run_most[runs] * run_weights, self.number) + 1e-5
         same = np.searchsorted(self.texts, np.uint64(text))
         passed = self.by_text[same] if same < len(self.texts) and self.texts[same] == text else -1
 
@@ -144,22 +146,28 @@ class ExampleIndex:
         first = np.ones(self.number, bool)
         if self.number > 2 * FIRST:
             first[np.argpartition(-bounds, FIRST)[FIRST:]] = False
-        cosines = self._cosines(runs, weights, first[blocks], passed)
+        use = np.flatnonzero(first[blocks])
+        cosines = self._cosines(runs[use], runs[use] + 1, run_weights[use], passed)
         nearest = self._nearest(cosines)
         if not first.all():
             least = cosines[nearest[-1]] if len(nearest) == NEIGHBOURS else 0.0
             others = (bounds >= least) & ~first
-            if others.any():
-                cosines += self._cosines(runs, weights, others[blocks], passed)
+            if 3 * np.count_nonzero(others) > self.number:
+                # Whole words are read faster than many of their runs.
+                cosines = self._cosines(starts, starts + lengths, weights, passed)
+                nearest = self._nearest(cosines)
+            elif others.any():
+                use = np.flatnonzero(others[blocks])
+                cosines += self._cosines(runs[use], runs[use] + 1, run_weights[use], passed)
                 nearest = self._nearest(cosines)
         return nearest, cosines[nearest]
 
-    def _cosines(self, runs: np.ndarray, weights: np.ndarray, use: np.ndarray, passed: int) -> np.ndarray:
-        """Cosine of each example that the runs in ``use`` lead to, 0 for the others."""
-        use = np.flatnonzero(use)
-        runs, weights = runs[use], weights[use]
-        lengths = self.run_starts[runs + 1] - self.run_starts[runs]
-        entries = places(self.run_starts[runs], lengths)
+    def _cosines(self, runs: np.ndarray, ends: np.ndarray, weights: np.ndarray, passed: int) -> np.ndarray:
+        """Cosine of each example that stands between the starts of ``runs`` and those of
+        ``ends``, 0 for the others."""
+        starts = self.run_starts[runs]
+        lengths = self.run_starts[ends] - starts
+        entries = places(starts, lengths)
         cosines = np.bincount(self.examples[entries], self.weights[entries] * np.repeat(weights, lengths), len(self.ids))
         if passed >= 0:
             cosines[passed] = 0

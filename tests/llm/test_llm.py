@@ -241,6 +241,20 @@ def test_nearest_examples_are_exact(block):
         assert np.allclose(dense[index.ids[nearest] - 1000] @ dense[i], cosines, atol=1e-5)
 
 
+def test_examples_that_all_resemble_a_text_are_read_word_by_word(monkeypatch):
+    own = np.random.default_rng(1)
+    weights = own.uniform(1, 1.1, (1000, 20)).astype(np.float32)
+    weights /= np.sqrt((weights ** 2).sum(axis=1, keepdims=True))
+    at = np.arange(20)
+    index = toxicity.ExampleIndex([(at, w) for w in weights], np.ones(1000), np.arange(1000), np.arange(1000, dtype=np.uint64), 20)
+    read, places = [], toxicity.places
+    monkeypatch.setattr(toxicity, "places", lambda starts, lengths: read.append(len(starts)) or places(starts, lengths))
+    nearest, cosines = index.search(at, weights[7], 7)
+    assert read[-1] == 20 and 7 not in index.ids[nearest]
+    expected = np.sort(np.delete(weights @ weights[7], 7))[::-1][:toxicity.NEIGHBOURS]
+    assert np.allclose(cosines, expected, atol=1e-6)
+
+
 def test_personal_data(spark):
     # Addresses and numbers are made up for the test.
     texts = ["Mail ann.b+c@mail.example.com or x@y, 1.2.3.4 and 1.2.3.456.", "card 4111 1111 1111 1111, not 4111111111111112",
