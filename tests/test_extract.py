@@ -170,3 +170,11 @@ def test_only_numbers_and_flags_count(spark):
     found = df.select(J.as_double(df.v).alias("n"), J.truthy(df.v).alias("t")).collect()
     assert [r.n for r in found] == [None, None, 12.0, 1.5, -300.0, None, 1.0, None]
     assert [r.t for r in found] == [True, True, True, False, True, True, False, False]
+
+
+def test_typing_code_is_short_enough_to_be_compiled(spark, capsys):
+    """The JVM never compiles methods of more than 8,000 bytes."""
+    pages = pages_df(spark, [page_row(1, 100, "6000", 1, html_page([listing(1)]))])
+    X.page_elements(pages).explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
