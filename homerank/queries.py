@@ -94,7 +94,7 @@ def listing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected elements per crawl and reason."""
     t = _tables(spark, data_dir)
-    return reports.reject_summary(extract.rejects_of(listings.walked(t)))
+    return reports.reject_summary(extract.rejects_of(listings.walked(t, fields=[])))
 
 
 def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,3 +178,13 @@ def test_typing_code_is_short_enough_to_be_compiled(spark, capsys):
     X.page_elements(pages).explain(mode="codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000
+
+
+@pytest.mark.parametrize("query, kept", [(q.reject_summary, set())])
+def test_rejects_write_no_listing_fields(spark, monkeypatch, query, kept):
+    written = set()
+    stage = X.stage
+    monkeypatch.setattr(X, "stage", lambda df, name: written.update(df.columns) or stage(df, name))
+    query(spark, data_dir("sf0.001"))
+    assert "reason" in written
+    assert written & {*X.LISTING_FIELDS, "element"} == kept
