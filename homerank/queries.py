@@ -87,7 +87,8 @@ def listing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine table."""
     t = _tables(spark, data_dir)
     store = _store(spark, "rejects")
-    store.publish(R.REJECTS_TABLE, extract.rejects_of(listings.walked(t)), schemas.REJECTS)
+    walked = listings.walked(t, fields=["element"])
+    store.publish(R.REJECTS_TABLE, extract.rejects_of(walked), schemas.REJECTS)
     return store.read(R.REJECTS_TABLE, schemas.REJECTS)
 
 

@@ -180,7 +180,7 @@ def test_typing_code_is_short_enough_to_be_compiled(spark, capsys):
     assert sizes and max(sizes) <= 8000
 
 
-@pytest.mark.parametrize("query, kept", [(q.reject_summary, set())])
+@pytest.mark.parametrize("query, kept", [(q.reject_summary, set()), (q.listing_rejects, {"element"})])
 def test_rejects_write_no_listing_fields(spark, monkeypatch, query, kept):
     written = set()
     stage = X.stage
